@@ -44,8 +44,8 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     ``(file_name, line_no, line)``.  Each file is read whole by one task
     (line numbers need the file's order), so a file is the unit of
     parallelism; exports are split by month, which keeps files bounded."""
-    raw = spark.read.option("wholetext", True).text(path).select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"),
+    raw = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"),
         F.col("value"),
     )
     lines = raw.select(
