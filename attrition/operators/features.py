@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attrition.functions.columns import decimal_literal, ratio_or
-from attrition.operators.windows import label_rows, observation_rows
+from attrition.operators.windows import label_rows, observation_rows, window_anchors
 from attrition.schema import CHURN_FEATURE_COLUMNS
 
 DEFAULT_THRESHOLD = 0.2
@@ -72,18 +72,6 @@ def label_window_totals(lab_rows: DataFrame) -> DataFrame:
     )
 
 
-def anchors_from_totals(calendar: DataFrame, totals: DataFrame, label: DataFrame) -> DataFrame:
-    """One row per calendar window: the latest observation day over all
-    customers and the latest label day over all customers."""
-    obs_last = totals.groupBy("window_id").agg(F.max("last_day").alias("obs_last"))
-    label_last = label.groupBy("window_id").agg(F.max("last_label_day").alias("label_last"))
-    return (
-        calendar.select("window_id")
-        .join(obs_last, "window_id", "left")
-        .join(label_last, "window_id", "left")
-    )
-
-
 class ChurnFrames:
     """The intermediate tables of the feature build, defined once so every
     report uses the same plan pieces.
@@ -99,7 +87,7 @@ class ChurnFrames:
         self.label_rows = label_rows(daily, calendar)
         self.totals = customer_window_totals(self.obs_rows)
         self.label = label_window_totals(self.label_rows)
-        self.anchors = anchors_from_totals(calendar, self.totals, self.label)
+        self.anchors = window_anchors(daily, calendar)
 
     def labelled(self) -> DataFrame:
         """Totals joined to the anchors and to the label spend, with every

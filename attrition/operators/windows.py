@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CALENDAR_COLUMNS = ["window_id", "obs_ini", "obs_end", "churn_ini", "churn_end"]
 
@@ -84,17 +85,27 @@ def window_calendar(daily: DataFrame, windows: ChurnWindows = ChurnWindows()) ->
     return calendar_from_bounds(day_bounds(daily), windows)
 
 
+def literal_frame(spark, rows: list, schema: T.StructType) -> DataFrame:
+    """A small table held as literals in the plan (a local relation), so the
+    optimizer knows its exact size and broadcasts it."""
+    if not rows:
+        return spark.createDataFrame([], schema)
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r, schema.fields)]) for r in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def local_calendar(daily: DataFrame, windows: ChurnWindows = ChurnWindows()) -> DataFrame:
-    """The calendar computed once and held as a small local relation.
+    """The calendar computed once and held as a small literal relation.
 
     The calendar has one row per window (bounded by the date span, not the
     data volume), so it is collected and re-created from its rows: every
     later join then broadcasts a literal table instead of re-running the
     aggregate over the daily table in each plan branch.
     """
-    spark = daily.sparkSession
     cal = window_calendar(daily, windows)
-    return spark.createDataFrame(cal.collect(), schema=cal.schema)
+    return literal_frame(daily.sparkSession, [tuple(r) for r in cal.collect()], cal.schema)
 
 
 def observation_days(calendar: DataFrame) -> DataFrame:
@@ -134,17 +145,26 @@ def window_assignment(daily: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def window_anchors(daily: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Latest observed day over all customers per window, in the observation
-    rows (``obs_last``) and in the label rows (``label_last``).
-
-    Two small grouped aggregates (one row per window each) joined onto the
-    calendar; no window function over all rows of a window.
+    """One row per calendar window: the latest observation day over all
+    customers (``obs_last``) and the latest label day, a day with positive
+    net units (``label_last``); null when the window has no such rows.
+
+    Computed from a per-day summary of the daily table (one row per trading
+    day, so bounded by the date span), which keeps the anchors off the
+    customer-level aggregates and out of any window function over all rows
+    of a window.
     """
-    obs_last = observation_rows(daily, calendar).groupBy("window_id").agg(
-        F.max("InvoiceDate").alias("obs_last")
+    days = daily.groupBy("InvoiceDate").agg(F.max(F.col("Items_net") > 0).alias("has_purchase"))
+    obs_last = (
+        days.join(F.broadcast(observation_days(calendar)), "InvoiceDate")
+        .groupBy("window_id")
+        .agg(F.max("InvoiceDate").alias("obs_last"))
     )
-    label_last = label_rows(daily, calendar).groupBy("window_id").agg(
-        F.max("InvoiceDate").alias("label_last")
+    label_last = (
+        days.where("has_purchase")
+        .join(F.broadcast(label_days(calendar)), "InvoiceDate")
+        .groupBy("window_id")
+        .agg(F.max("InvoiceDate").alias("label_last"))
     )
     return (
         calendar.select("window_id")

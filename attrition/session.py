@@ -47,11 +47,16 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared checkpoint folder.
-
-    Used for tables that are read several times by later stages, so that a
-    lost executor never forces the whole upstream plan to be recomputed.
+def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared work folder and read it
+    back.
+
+    Used for tables that later stages read several times: the plan above is
+    computed once, a lost executor never forces it to be recomputed, and the
+    re-read table keeps column pruning, filter pushdown and real size
+    statistics (which a checkpointed RDD would lose).
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
