@@ -14,7 +14,9 @@ def has_customer(col_name: str = "CustomerID") -> F.Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
-def clean_transactions(lines: DataFrame, excluded: list[str] | None = None) -> DataFrame:
+def clean_transactions(
+    lines: DataFrame, excluded: list[str] | None = None, carry: list[str] | None = None
+) -> DataFrame:
     """Drop walk-in lines and excluded descriptions; canonical id; day grain.
 
     * lines without a customer (null or NaN ``CustomerID``) are dropped;
@@ -23,7 +25,8 @@ def clean_transactions(lines: DataFrame, excluded: list[str] | None = None) -> D
     * ``CustomerID`` becomes the text of its integer part;
     * ``InvoiceDate`` is cut to its calendar date.
 
-    Repeated lines stay repeated and every other column is copied as is.
+    Repeated lines stay repeated and every other column is copied as is;
+    ``carry`` names extra input columns to keep (such as a delivery key).
     The two filters are plain predicates, so Catalyst pushes the null test
     on ``CustomerID`` into the Parquet scan.
     """
@@ -38,6 +41,7 @@ def clean_transactions(lines: DataFrame, excluded: list[str] | None = None) -> D
         "Country",
         "IsCancelled",
         "TotalPrice",
+        *(carry or []),
     )
 
 

@@ -14,7 +14,6 @@ stored model instead of fitting it again.
 from __future__ import annotations
 
 import hashlib
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,7 @@ from attrition.plans import etl
 from attrition.plans.scores import metrics_document, read_metrics_json, write_metrics_json
 from attrition.session import cut_lineage, fresh_dir, shared_dir
 from attrition.sources import sinks
-from attrition.sources.tables import exists, local_path, read_invoice_lines, table_path
+from attrition.sources.tables import file_fingerprint, path_exists, read_invoice_lines, table_path
 
 
 @dataclass
@@ -37,22 +36,13 @@ class ModelInputs:
     period: tuple[str | None, str | None]
 
 
-def data_fingerprint(data_dir: str) -> str:
-    """Identity of the invoice data: its path and, for local files, size and
-    modification time."""
-    path = table_path(data_dir, "invoice_lines")
-    parts = [os.path.abspath(local_path(path)) if "://" not in path else path]
-    if exists(path):
-        p = local_path(path)
-        for root, _, files in os.walk(p) if os.path.isdir(p) else [(os.path.dirname(p), [], [os.path.basename(p)])]:
-            for f in sorted(files):
-                st = os.stat(os.path.join(root, f))
-                parts.append(f"{f}:{st.st_size}:{int(st.st_mtime)}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+def data_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Identity of the invoice data: its files' names, sizes and times."""
+    return hashlib.sha1(file_fingerprint(spark, table_path(data_dir, "invoice_lines")).encode()).hexdigest()[:16]
 
 
 def store_dir(spark: SparkSession, data_dir: str) -> str:
-    return f"{shared_dir(spark)}/model-store/{data_fingerprint(data_dir)}"
+    return f"{shared_dir(spark)}/model-store/{data_fingerprint(spark, data_dir)}"
 
 
 def build_inputs(spark: SparkSession, lines: DataFrame, work_dir: str) -> ModelInputs:
@@ -75,7 +65,7 @@ def fitted_model(spark: SparkSession, data_dir: str, name: str, inputs: ModelInp
     """Fit candidate ``name`` on the training split, or load it from the
     model store when this data has been fitted before."""
     path = f"{store_dir(spark, data_dir)}/{name}"
-    if exists(f"{path}/metadata/_SUCCESS"):
+    if path_exists(spark, f"{path}/metadata/_SUCCESS"):
         return models.load(name, path)
     model = models.fit(name, inputs.vectors.where(F.col("split") == "train"))
     model.write().overwrite().save(path)
