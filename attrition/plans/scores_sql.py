@@ -167,3 +167,30 @@ SELECT score_id, model, CustomerID, window_id, split, score,
   CASE WHEN score IS NULL THEN NULL ELSE CAST(score > 0.5 AS INTEGER) END AS prediction
 FROM (SELECT *, row_number() OVER (PARTITION BY score_id ORDER BY score_id) AS rn FROM churn_scores)
 WHERE rn = 1"""
+
+ROC_CURVE_SQL = (
+    "WITH"
+    + BASE_CTE
+    + """,
+c AS (
+  SELECT model, score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+  FROM base GROUP BY model, score
+),
+t AS (SELECT model, sum(pos) AS P, sum(neg) AS N FROM c GROUP BY model),
+cum AS (
+  SELECT c.*,
+    sum(pos) OVER (PARTITION BY model ORDER BY score DESC ROWS UNBOUNDED PRECEDING) AS tp,
+    sum(neg) OVER (PARTITION BY model ORDER BY score DESC ROWS UNBOUNDED PRECEDING) AS fp,
+    row_number() OVER (PARTITION BY model ORDER BY score DESC) AS rn,
+    lead(pos) OVER (PARTITION BY model ORDER BY score DESC) AS npos,
+    lead(neg) OVER (PARTITION BY model ORDER BY score DESC) AS nneg
+  FROM c
+),
+kept AS (
+  SELECT cum.*, t.P, t.N FROM cum JOIN t USING (model)
+  WHERE t.P > 0 AND t.N > 0 AND (rn = 1 OR npos IS NULL OR NOT (pos = npos AND neg = nneg))
+)
+SELECT model, 0 AS point, CAST(NULL AS DOUBLE) AS threshold, 0.0 AS fpr, 0.0 AS tpr FROM (SELECT DISTINCT model FROM kept)
+UNION ALL
+SELECT model, CAST(row_number() OVER (PARTITION BY model ORDER BY score DESC) AS INTEGER), score, fp / N, tp / P FROM kept"""
+)

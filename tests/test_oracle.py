@@ -6,7 +6,7 @@ import os
 import pytest
 
 import oracle
-from attrition.plans import churn, churn_sql, scores, scores_sql
+from attrition.plans import checks, churn, churn_sql, etl, etl_sql, prepare, prepare_sql, scores, scores_sql
 
 CASES = {
     "clean_transactions": (churn.clean_transactions_report, churn_sql.CLEAN_TRANSACTIONS_SQL),
@@ -39,6 +39,20 @@ CASES = {
     "best_model_choice": (scores.best_model_choice_report, scores_sql.BEST_MODEL_CHOICE_SQL),
     "best_model_confusion": (scores.best_model_confusion_report, scores_sql.BEST_MODEL_CONFUSION_SQL),
     "predict_classes": (scores.predict_classes_report, scores_sql.PREDICT_CLASSES_SQL),
+    "roc_curve": (scores.roc_curve_report, scores_sql.ROC_CURVE_SQL),
+    "tukey_bounds": (prepare.tukey_bounds_report, prepare_sql.TUKEY_BOUNDS_SQL),
+    "winsorize": (prepare.winsorize_report, prepare_sql.WINSORIZE_SQL),
+    "one_hot_vocabulary": (prepare.one_hot_vocabulary_report, prepare_sql.ONE_HOT_VOCABULARY_SQL),
+    "one_hot_encode": (prepare.one_hot_encode_report, prepare_sql.ONE_HOT_ENCODE_SQL),
+    "temporal_split": (prepare.temporal_split_report, prepare_sql.TEMPORAL_SPLIT_SQL),
+    "scaler_stats": (prepare.scaler_stats_report, prepare_sql.SCALER_STATS_SQL),
+    "standard_scale": (prepare.standard_scale_report, prepare_sql.STANDARD_SCALE_SQL),
+    "feature_vectors": (prepare.feature_vectors_report, prepare_sql.FEATURE_VECTORS_SQL),
+    "contract_check": (checks.contract_check_report, prepare_sql.CONTRACT_CHECK_SQL),
+    "etl_job": (etl.etl_job_output, prepare_sql.WINSORIZE_SQL),
+    "etl_job_encoded": (etl.etl_job_encoded_output, prepare_sql.ONE_HOT_ENCODE_SQL),
+    "csv_ingest": (etl.csv_ingest_output, etl_sql.CSV_INGEST_SQL),
+    "csv_quarantine_report": (etl.csv_quarantine_output, etl_sql.CSV_QUARANTINE_REPORT_SQL),
 }
 
 
