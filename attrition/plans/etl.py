@@ -3,9 +3,9 @@
 ``run_etl`` chains cleaning, the daily rollup, the window calendar, the
 feature build and Tukey clipping, and writes the result as a period-named
 Parquet data set.  The daily table and the feature table are each read by
-several later stages, so they are cut from their lineage once (checkpointed
-into the shared work folder); every other step is a lazy transformation that
-Catalyst plans end to end.  Only the period names, the calendar (one row per
+several later stages, so they are written once as Parquet in the shared work
+folder and read back (a lineage cut); every other step is a lazy
+transformation that Catalyst plans end to end.  Only the period names, the calendar (one row per
 window) and, with encoding, the month vocabulary reach the driver.
 """
 
@@ -101,10 +101,16 @@ def etl_job_from_frame_output(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(result.data_path)
 
 
+def classified_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every export line classified and parsed, written once to the shared
+    folder: the parsed rows, the quarantine and the per-file counts are all
+    read from it, so each line is parsed exactly once."""
+    return cut_lineage(csv_export.parse_export_lines(read_retail_export(spark, data_dir)), "exports")
+
+
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed CSV export rows as raw invoice lines (quarantine left out)."""
-    classified = csv_export.parse_export_lines(read_retail_export(spark, data_dir))
-    return csv_export.parsed_lines(classified).drop("file_name", "line_no")
+    return csv_export.parsed_lines(classified_exports(spark, data_dir)).drop("file_name", "line_no")
 
 
 def etl_job_csv_output(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +121,9 @@ def etl_job_csv_output(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_ingest_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed invoice lines parsed from the CSV exports."""
-    return csv_export.parsed_lines(csv_export.parse_export_lines(read_retail_export(spark, data_dir)))
+    return csv_export.parsed_lines(classified_exports(spark, data_dir))
 
 
 def csv_quarantine_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file: lines read, header, blank, parsed, quarantined."""
-    return csv_export.quarantine_report(csv_export.parse_export_lines(read_retail_export(spark, data_dir)))
+    return csv_export.quarantine_report(classified_exports(spark, data_dir))

@@ -55,44 +55,18 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 
 
-def parse_export_lines(lines: DataFrame) -> DataFrame:
-    """Classify and parse ``(file_name, line_no, line)`` rows.
-
-    Returns every input row with ``kind`` (``header``, ``blank``, ``parsed``
-    or ``quarantined``), ``reason`` for quarantined lines, and the ten typed
-    columns for parsed ones.
-    """
-    line = F.col("line")
-    tokens = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), F.lit(1))
-    df = lines.select(
-        "file_name",
-        "line_no",
-        "line",
-        line.rlike(LINE_PATTERN).alias("well_formed"),
-        tokens.alias("tokens"),
-    )
-    raw_fields = []
-    for i in range(len(LINE_COLUMNS)):
-        raw = F.get(F.col("tokens"), i)
-        raw_fields.append(raw.alias(f"r{i}"))
-    df = df.select("*", *raw_fields)
-    clean = []
-    for i in range(len(LINE_COLUMNS)):
-        r = F.col(f"r{i}")
-        quoted = r.startswith('"') & r.endswith('"') & (F.length(r) >= 2)
-        inner = F.regexp_replace(F.expr(f"substring(r{i}, 2, length(r{i}) - 2)"), '""', '"')
-        v = F.when(quoted, inner).otherwise(r)
-        clean.append(F.when(v.isin(NULL_TOKENS), F.lit(None).cast("string")).otherwise(v).alias(f"f{i}"))
-    df = df.select("file_name", "line_no", "line", "well_formed", F.size("tokens").alias("n_fields"), *clean)
-
+def _typed_fields() -> dict[str, F.Column]:
+    """Typed value of each cleaned text field ``f0..f9``; null when the text
+    is null or does not parse."""
     f = {name: F.col(f"f{i}") for i, name in enumerate(LINE_COLUMNS)}
-    typed = {
+    return {
         "InvoiceNo": f["InvoiceNo"],
         "StockCode": f["StockCode"],
         "Description": f["Description"],
         "Quantity": F.expr("try_cast(f3 as bigint)"),
         "InvoiceDate": F.when(
-            f["InvoiceDate"].rlike(TIMESTAMP_PATTERN), F.expr("try_cast(regexp_replace(f4, 'T', ' ') as timestamp_ntz)")
+            f["InvoiceDate"].rlike(TIMESTAMP_PATTERN),
+            F.expr("try_cast(regexp_replace(f4, 'T', ' ') as timestamp_ntz)"),
         ),
         "UnitPrice": F.expr("try_cast(f5 as decimal(18,3))"),
         "CustomerID": F.expr("try_cast(f6 as double)"),
@@ -100,10 +74,64 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         "IsCancelled": F.when(f["IsCancelled"] == "True", F.lit(True)).when(f["IsCancelled"] == "False", F.lit(False)),
         "TotalPrice": F.expr("try_cast(f9 as decimal(18,3))"),
     }
+
+
+def parse_export_lines(lines: DataFrame) -> DataFrame:
+    """Classify and parse ``(file_name, line_no, line)`` rows.
+
+    Returns every input row with ``kind`` (``header``, ``blank``, ``parsed``
+    or ``quarantined``), ``reason`` for quarantined lines, and the ten typed
+    columns for parsed ones.  The work is staged (tokens, cleaned fields,
+    typed values, then classification over plain columns) so each stage
+    compiles to compact generated code.  A filter on ``kind`` would be
+    pushed into the parsing and repeat it, so callers that derive several
+    outputs write the classified lines once and filter the stored table.
+    """
+    line = F.col("line")
+    tokens = lines.select(
+        "file_name",
+        "line_no",
+        "line",
+        line.rlike(LINE_PATTERN).alias("well_formed"),
+        F.regexp_extract_all(line, F.lit(FIELD_PATTERN), F.lit(1)).alias("tokens"),
+    )
+    def clean_token(t: F.Column) -> F.Column:
+        quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
+        v = F.when(quoted, F.regexp_replace(F.substring(t, 2, F.length(t) - 2), '""', '"')).otherwise(t)
+        return F.when(v.isin(NULL_TOKENS), F.lit(None).cast("string")).otherwise(v)
+
+    # One higher-order transform over the token array keeps the generated
+    # code small however many columns a record has.
+    cleaned_tokens = tokens.select(
+        "file_name",
+        "line_no",
+        "line",
+        "well_formed",
+        F.size("tokens").alias("n_fields"),
+        F.transform("tokens", clean_token).alias("values"),
+    )
+    cleaned = cleaned_tokens.select(
+        "file_name",
+        "line_no",
+        "line",
+        "well_formed",
+        "n_fields",
+        *[F.get(F.col("values"), i).alias(f"f{i}") for i in range(len(LINE_COLUMNS))],
+    )
+    typed = _typed_fields()
+    values = cleaned.select(
+        "file_name",
+        "line_no",
+        "line",
+        "well_formed",
+        "n_fields",
+        *[F.col(f"f{i}").isNotNull().alias(f"has{i}") for i in range(len(LINE_COLUMNS))],
+        *[typed[name].alias(name) for name in LINE_COLUMNS],
+    )
     # First column whose non-null text does not parse, if any.
     bad = F.lit(None).cast("string")
-    for name in reversed(LINE_COLUMNS):
-        bad = F.when(f[name].isNotNull() & typed[name].isNull(), F.lit(f"bad_{name}")).otherwise(bad)
+    for i, name in reversed(list(enumerate(LINE_COLUMNS))):
+        bad = F.when(F.col(f"has{i}") & F.col(name).isNull(), F.lit(f"bad_{name}")).otherwise(bad)
     is_header = F.col("line_no") == 1
     is_blank = F.col("line") == ""
     reason = (
@@ -112,19 +140,15 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("n_fields") != len(LINE_COLUMNS), F.lit("field_count"))
         .otherwise(bad)
     )
+    with_reason = values.select("*", reason.alias("reason"))
     kind = (
         F.when(is_header, F.lit("header"))
         .when(is_blank, F.lit("blank"))
-        .when(reason.isNull(), F.lit("parsed"))
+        .when(F.col("reason").isNull(), F.lit("parsed"))
         .otherwise(F.lit("quarantined"))
     )
-    return df.select(
-        "file_name",
-        "line_no",
-        "line",
-        kind.alias("kind"),
-        reason.alias("reason"),
-        *[typed[name].alias(name) for name in LINE_COLUMNS],
+    return with_reason.select(
+        "file_name", "line_no", "line", kind.alias("kind"), "reason", *LINE_COLUMNS
     )
 
 
