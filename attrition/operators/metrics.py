@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Number of ordered score buckets used for running sums.
-SCORE_BUCKETS = 1024
+SCORE_BUCKETS = 65_536
 # Number of score bins for the binned ROC-AUC.
 AUC_BINS = 10_000
 # Preferred order of the project's candidate models, used to break ties.

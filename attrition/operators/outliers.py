@@ -3,18 +3,17 @@
 The fences are computed on a long (unpivoted) view of the features, grouped
 by ``(window_id, feature)``: that gives 19 x windows independent groups, so
 the quantile work is spread over many tasks instead of one task per window.
-``percentile`` aggregates partially on the map side (value -> count maps), so
-only distinct values travel through the shuffle.  Its final buffer holds the
-distinct values of one (window, feature) group; for windows too large for
-that, :func:`tukey_bounds_approx` uses ``percentile_approx`` with a bounded
-rank error instead.
+Exact quartiles are found by refining an approximate answer (see
+:func:`exact_quartiles`), so no task ever holds all values of a group, even
+when one window holds a large share of the rows; :func:`tukey_bounds_approx`
+stops after the approximate step.
 
 The fence table has one row per window and is broadcast to clip the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrition.functions.columns import clip_to
@@ -41,6 +40,96 @@ def _fences(q1: F.Column, q3: F.Column, factor: float) -> list[F.Column]:
     ]
 
 
+def exact_quartiles(
+    long: DataFrame,
+    group_cols: list[str],
+    probabilities: tuple[float, ...] = (0.25, 0.75),
+    accuracy: int = APPROX_ACCURACY,
+) -> DataFrame:
+    """Exact linearly interpolated quantiles of ``value`` per group, with
+    memory bounded per group.
+
+    1. ``percentile_approx`` (rank error at most ``n / accuracy``) brackets
+       each target position ``p (n - 1)`` between two values ``lo`` and
+       ``hi`` asked at ``p -/+ 3 / accuracy``, so their ranks lie at least
+       ``2 n / accuracy`` below and above it.  Groups with at most
+       ``4 * accuracy`` values are not bracketed: all their values are
+       candidates, which is already a bounded set.
+    2. One pass counts the values below ``lo`` and aggregates the values
+       inside ``[lo, hi]`` to ``(value, count)`` pairs -- at most about
+       ``4 n / accuracy`` distinct values per group, whatever the group
+       size, since they lie between two order statistics.
+    3. Running counts over those few candidates give the order statistics at
+       ``floor`` and ``ceil`` of the position, which are interpolated.
+
+    Returns ``group_cols``, ``n`` (non-null values) and one column ``q<i>``
+    per probability; with ``n = 0`` the quantiles are null.
+    """
+    delta = 3.0 / accuracy
+    small = F.col("n") <= F.lit(4 * accuracy)
+    asks = []
+    for p in probabilities:
+        asks += [max(p - delta, 0.0), min(p + delta, 1.0)]
+    approx = long.groupBy(*group_cols).agg(
+        F.count("value").alias("n"),
+        F.percentile_approx("value", asks, accuracy).alias("_a"),
+    )
+    brackets = approx.select(
+        *group_cols,
+        "n",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("qi"),
+                        (F.lit(p) * (F.col("n") - 1)).alias("pos"),
+                        F.when(small | F.lit(p - delta <= 0), F.lit(None).cast("double"))
+                        .otherwise(F.col("_a")[2 * i])
+                        .alias("lo"),
+                        F.when(small | F.lit(p + delta >= 1), F.lit(None).cast("double"))
+                        .otherwise(F.col("_a")[2 * i + 1])
+                        .alias("hi"),
+                    )
+                    for i, p in enumerate(probabilities)
+                ]
+            )
+        ).alias("b"),
+    ).select(*group_cols, "n", "b.*")
+    # Brackets: one row per group and probability (groups x probabilities),
+    # joined to the values on the group key.
+    values = long.where(F.col("value").isNotNull()).join(F.broadcast(brackets), group_cols)
+    lo, hi, v = F.col("lo"), F.col("hi"), F.col("value")
+    below = values.groupBy(*group_cols, "qi").agg(F.count_if(lo.isNotNull() & (v < lo)).alias("below"))
+    inside = (
+        values.where((lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi)))
+        .groupBy(*group_cols, "qi", "pos", "value")
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    )
+    w = Window.partitionBy(*group_cols, "qi").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = inside.join(below, group_cols + ["qi"]).withColumn(
+        "start", F.col("below") + F.coalesce(F.sum("cnt").over(w), F.lit(0))
+    )
+    k_lo, k_hi = F.floor("pos"), F.ceil("pos")
+
+    def covers(k: F.Column) -> F.Column:
+        return (F.col("start") <= k) & (k < F.col("start") + F.col("cnt"))
+
+    picked = ranked.groupBy(*group_cols, "qi").agg(
+        F.first("pos").alias("pos"),
+        F.max(F.when(covers(k_lo), F.col("value"))).alias("v_lo"),
+        F.max(F.when(covers(k_hi), F.col("value"))).alias("v_hi"),
+    )
+    q = picked.select(
+        *group_cols,
+        "qi",
+        (F.col("v_lo") + (F.col("pos") - F.floor("pos")) * (F.col("v_hi") - F.col("v_lo"))).alias("q"),
+    )
+    wide = q.groupBy(*group_cols).agg(
+        *[F.max(F.when(F.col("qi") == i, F.col("q"))).alias(f"q{i}") for i in range(len(probabilities))]
+    )
+    return approx.select(*group_cols, "n").join(wide, group_cols, "left")
+
+
 def tukey_bounds(
     df: DataFrame,
     cols: list[str] | None = None,
@@ -49,22 +138,11 @@ def tukey_bounds(
 ) -> DataFrame:
     """Exact linearly interpolated quartiles and Tukey fences per group and
     feature.  Nulls are ignored; ``n`` counts non-null values, and with
-    ``n = 0`` all four values are null."""
+    ``n = 0`` all four values are null.  Memory per group is bounded (see
+    :func:`exact_quartiles`)."""
     cols = FEATURE_COLUMNS if cols is None else cols
-    q = (
-        long_features(df, cols, group_col)
-        .groupBy(group_col, "feature")
-        .agg(
-            F.count("value").alias("n"),
-            F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.75))).alias("q"),
-        )
-    )
-    return q.select(
-        F.col(group_col),
-        "feature",
-        "n",
-        *_fences(F.col("q")[0], F.col("q")[1], factor),
-    )
+    q = exact_quartiles(long_features(df, cols, group_col), [group_col, "feature"])
+    return q.select(F.col(group_col), "feature", "n", *_fences(F.col("q0"), F.col("q1"), factor))
 
 
 def tukey_bounds_approx(

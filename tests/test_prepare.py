@@ -72,3 +72,28 @@ def test_split_and_scaler(spark):
     r = scaled.where((F.col("CustomerID") == "a") & (F.col("window_id") == 5)).first()
     assert r.total_products == pytest.approx((5 - 2.25) / 0.6875 ** 0.5)
     assert r.month_onehot == [0.0]
+
+
+@pytest.mark.parametrize("kind", ["uniform", "ties", "constant", "skewed"])
+def test_exact_quartiles_with_brackets_match_numpy(spark, kind):
+    import numpy as np
+
+    rng = np.random.default_rng(11)
+    n = 6000
+    if kind == "uniform":
+        vals = rng.random(n) * 100
+    elif kind == "ties":
+        vals = rng.integers(0, 5, n).astype(float)
+    elif kind == "constant":
+        vals = np.full(n, 7.0)
+    else:
+        vals = np.concatenate([np.zeros(n - 50), rng.random(50) * 1e6])
+    rows = [(1, "x", float(v)) for v in vals] + [(1, "x", None), (2, "x", 3.0)]
+    long = spark.createDataFrame(rows, "window_id int, feature string, value double")
+    # accuracy 100: groups above 400 values go through the bracketed path.
+    got = {r.window_id: r for r in outliers.exact_quartiles(long, ["window_id", "feature"], accuracy=100).collect()}
+    q1, q3 = np.percentile(vals, [25, 75])
+    assert got[1].n == n
+    assert got[1].q0 == pytest.approx(q1, rel=1e-12, abs=1e-9)
+    assert got[1].q1 == pytest.approx(q3, rel=1e-12, abs=1e-9)
+    assert (got[2].q0, got[2].q1) == (3.0, 3.0)
