@@ -23,3 +23,19 @@ def test_clean_scan_is_pruned_and_filtered(spark, small_dir):
 def test_score_scan_pushes_split_filter(spark, small_dir):
     plan = _plan(scores.roc_auc_report(spark, small_dir))
     assert "EqualTo(split,test)" in plan
+
+
+def test_sample_limits_each_month_before_the_shuffle(spark, small_dir):
+    from attrition.plans import checks
+
+    plan = _plan(checks.stratified_sample_report(spark, small_dir))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_daily_rollup_expands_into_three_groups_only(spark, small_dir):
+    plan = _plan(churn.daily_rollup_report(spark, small_dir))
+    expand = [line for line in plan.split("\n") if "Expand [" in line]
+    assert len(expand) == 1
+    # "Expand [[p1], [p2], [p3]], [output]": three projections (sums,
+    # invoices, products) give three "], [" separators in all.
+    assert expand[0].count("], [") == 3
