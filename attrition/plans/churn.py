@@ -30,7 +30,7 @@ def churn_frames(
     label_months: int = 3,
     threshold: float = features.DEFAULT_THRESHOLD,
 ) -> ChurnFrames:
-    d = cut_lineage(daily_table(spark, data_dir))
+    d = cut_lineage(daily_table(spark, data_dir), "daily")
     cal = windows.local_calendar(d, ChurnWindows(obs_months, label_months))
     return ChurnFrames(d, cal, threshold)
 

@@ -40,7 +40,7 @@ def clipped_features(
     clip_columns: list[str] | None = None,
 ) -> DataFrame:
     """Cleaned lines -> daily rollup -> churn features -> winsorized."""
-    d = cut_lineage(daily.daily_rollup(clean))
+    d = cut_lineage(daily.daily_rollup(clean), "daily")
     cal = windows.local_calendar(d, ChurnWindows(obs_months, label_months))
     feats = cut_lineage(ChurnFrames(d, cal, threshold).features())
     return outliers.winsorize(feats, FEATURE_COLUMNS if clip_columns is None else clip_columns)
