@@ -257,3 +257,20 @@ def churn_rate_by_threshold(frames: ChurnFrames, thresholds: list[float] | None
         F.col("t.churned").cast("long").alias("churned"),
         (F.col("t.churned") / F.col("customers")).alias("churn_rate"),
     )
+
+
+def customer_churn_history(features: DataFrame) -> DataFrame:
+    """One row per customer across all windows of the feature table: how
+    many windows they were active (and bought), in how many they churned,
+    their first and last window, their net observed spend, churn rate and
+    the label of their latest window.  A customer has at most one row per
+    window, so each group is bounded by the number of windows."""
+    return features.groupBy("CustomerID").agg(
+        F.count(F.lit(1)).alias("windows"),
+        F.sum("churn").cast("long").alias("windows_churned"),
+        F.min("window_id").alias("first_window"),
+        F.max("window_id").alias("last_window"),
+        F.sum("total_value_obs").alias("total_value_obs"),
+        (F.sum("churn") / F.count(F.lit(1))).alias("churn_rate"),
+        F.max_by("churn", "window_id").alias("last_churn"),
+    )

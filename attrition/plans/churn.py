@@ -147,3 +147,8 @@ def churn_rate_by_window_report(spark: SparkSession, data_dir: str) -> DataFrame
 
 def churn_rate_by_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.churn_rate_by_threshold(churn_frames(spark, data_dir))
+
+
+def customer_churn_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer churn history across the 3-month windows."""
+    return features.customer_churn_history(churn_frames(spark, data_dir).features())

@@ -271,3 +271,12 @@ SELECT l.window_id, CAST(th.threshold AS DOUBLE) AS threshold, count(*) AS custo
 FROM labelled l, th WHERE l.total_products_buys > 0
 GROUP BY l.window_id, th.threshold"""
 )
+
+CUSTOMER_CHURN_HISTORY_SQL = (
+    _P33
+    + """SELECT CustomerID, count(*) AS windows, CAST(sum(churn) AS BIGINT) AS windows_churned,
+  min(window_id) AS first_window, max(window_id) AS last_window,
+  CAST(sum(total_value_obs) AS DECIMAL(38,3)) AS total_value_obs,
+  sum(churn) / count(*) AS churn_rate, arg_max(churn, window_id) AS last_churn
+FROM features GROUP BY CustomerID"""
+)

@@ -30,6 +30,7 @@ CASES = {
     "churn_features_yearly": (churn.churn_features_yearly_table, churn_sql.CHURN_FEATURES_YEARLY_SQL),
     "churn_rate_by_window": (churn.churn_rate_by_window_report, churn_sql.CHURN_RATE_BY_WINDOW_SQL),
     "churn_rate_by_threshold": (churn.churn_rate_by_threshold_report, churn_sql.CHURN_RATE_BY_THRESHOLD_SQL),
+    "customer_churn_history": (churn.customer_churn_history_report, churn_sql.CUSTOMER_CHURN_HISTORY_SQL),
     "roc_auc": (scores.roc_auc_report, scores_sql.ROC_AUC_SQL),
     "binary_metrics": (scores.binary_metrics_report, scores_sql.BINARY_METRICS_SQL),
     "threshold_metrics": (scores.threshold_metrics_report, scores_sql.THRESHOLD_METRICS_SQL),
