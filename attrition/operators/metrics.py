@@ -369,3 +369,30 @@ def best_model(scored_validation: DataFrame, order: list[str] | None = None) ->
         .limit(1)
         .select("model", F.col("auc").alias("validation_auc"))
     )
+
+
+def calibration_table(scored: DataFrame, bins: int = 10) -> DataFrame:
+    """Reliability table per model: scores cut into ``bins`` equal-width bins
+    of [0, 1] (a score of 1 falls in the top bin); per non-empty bin the row
+    count, mean score, observed churn rate and their gap.  A well-calibrated
+    model has observed rates close to its mean scores."""
+    b = _bucket(F.col("score"), bins)
+    return (
+        scored.withColumn("bin", b)
+        .groupBy("model", "bin")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg("score").alias("mean_score"),
+            F.avg(F.col("label").cast("double")).alias("churn_rate"),
+        )
+        .select(
+            "model",
+            F.col("bin").cast("int"),
+            (F.col("bin") / F.lit(float(bins))).alias("bin_low"),
+            ((F.col("bin") + 1) / F.lit(float(bins))).alias("bin_high"),
+            "rows",
+            "mean_score",
+            "churn_rate",
+            (F.col("churn_rate") - F.col("mean_score")).alias("gap"),
+        )
+    )

@@ -138,3 +138,8 @@ def metrics_json_report(spark: SparkSession, data_dir: str, model: str | None =
     path = path or f"{fresh_dir(spark, 'metrics')}/metrics.json"
     write_metrics_json(spark, metrics_document(test), path)
     return read_metrics_json(spark, path, model)
+
+
+def model_calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-split reliability table per model (score deciles)."""
+    return metrics.calibration_table(scored(spark, data_dir))

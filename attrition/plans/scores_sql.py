@@ -194,3 +194,14 @@ SELECT model, 0 AS point, CAST(NULL AS DOUBLE) AS threshold, 0.0 AS fpr, 0.0 AS
 UNION ALL
 SELECT model, CAST(row_number() OVER (PARTITION BY model ORDER BY score DESC) AS INTEGER), score, fp / N, tp / P FROM kept"""
 )
+
+MODEL_CALIBRATION_SQL = (
+    "WITH"
+    + BASE_CTE
+    + """
+SELECT model, CAST(bin AS INTEGER) AS bin, bin / 10.0 AS bin_low, (bin + 1) / 10.0 AS bin_high,
+  count(*) AS rows, avg(score) AS mean_score, avg(CAST(label AS DOUBLE)) AS churn_rate,
+  avg(CAST(label AS DOUBLE)) - avg(score) AS gap
+FROM (SELECT *, least(greatest(floor(score * 10), 0), 9) AS bin FROM base)
+GROUP BY model, bin"""
+)

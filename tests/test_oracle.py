@@ -41,6 +41,7 @@ CASES = {
     "best_model_confusion": (scores.best_model_confusion_report, scores_sql.BEST_MODEL_CONFUSION_SQL),
     "predict_classes": (scores.predict_classes_report, scores_sql.PREDICT_CLASSES_SQL),
     "roc_curve": (scores.roc_curve_report, scores_sql.ROC_CURVE_SQL),
+    "model_calibration": (scores.model_calibration_report, scores_sql.MODEL_CALIBRATION_SQL),
     "tukey_bounds": (prepare.tukey_bounds_report, prepare_sql.TUKEY_BOUNDS_SQL),
     "winsorize": (prepare.winsorize_report, prepare_sql.WINSORIZE_SQL),
     "one_hot_vocabulary": (prepare.one_hot_vocabulary_report, prepare_sql.ONE_HOT_VOCABULARY_SQL),
