@@ -6,7 +6,9 @@ training rows, scored on validation and test, and the winner is chosen on
 validation AUC only.
 
 Fitted models are kept in a model store under the shared work folder, keyed
-by the input data's fingerprint, the candidate and its settings; a later
+by the input data's fingerprint, the candidate and its estimator settings
+(the regularisation that follows the training-set size is derived from the
+same data, so it is covered by the data key); a later
 job on the same data (evaluation, scoring, a model round trip) loads the
 stored model instead of fitting it again.
 """
@@ -64,7 +66,7 @@ def model_inputs(spark: SparkSession, data_dir: str) -> ModelInputs:
 def fitted_model(spark: SparkSession, data_dir: str, name: str, inputs: ModelInputs):
     """Fit candidate ``name`` on the training split, or load it from the
     model store when this data has been fitted before."""
-    path = f"{store_dir(spark, data_dir)}/{name}"
+    path = f"{store_dir(spark, data_dir)}/{name}-{models.settings_key(name)}"
     if path_exists(spark, f"{path}/metadata/_SUCCESS"):
         return models.load(name, path)
     model = models.fit(name, inputs.vectors.where(F.col("split") == "train"))
