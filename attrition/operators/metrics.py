@@ -124,17 +124,37 @@ def roc_auc(scored: DataFrame, buckets: int = SCORE_BUCKETS) -> DataFrame:
     return _auc_from_counts(score_counts(scored), buckets)
 
 
-def roc_auc_binned(scored: DataFrame, bins: int = AUC_BINS) -> DataFrame:
+def roc_auc_binned(scored: DataFrame, bins: int = AUC_BINS, tolerance: float = 0.01) -> DataFrame:
     """ROC-AUC per model from scores cut into ``bins`` equal-width bins of
-    [0, 1]; pairs within a bin count as ties.  The work after the first
-    aggregate is over at most ``models x bins`` rows."""
-    binned = scored.withColumn("score", _bucket(F.col("score"), bins).cast("double"))
-    counts = score_counts(binned)
+    [0, 1], counting pairs within a bin as ties.
+
+    That shortcut is off by at most half the share of (positive, negative)
+    pairs that fall in one bin, which the same pass measures.  Models whose
+    bound exceeds ``tolerance`` (scores packed into a few bins) are
+    recomputed exactly, so every result is within ``tolerance`` of the exact
+    AUC.  The per-model bounds (one row per model) decide this on the
+    driver; the binned work is over at most ``models x bins`` rows.
+    """
+    binned = scored.withColumn("bin", _bucket(F.col("score"), bins))
+    per_bin = binned.groupBy("model", "bin").agg(
+        F.count_if(F.col("label") == 1).alias("pos"),
+        F.count_if(F.col("label") == 0).alias("neg"),
+    )
+    # The per-bin counts (at most models x bins rows) feed both the bound
+    # check and the result, so they are cached rather than recomputed.
+    per_bin = per_bin.persist()
+    counts = per_bin.select("model", F.col("bin").cast("double").alias("score"), "pos", "neg")
     auc = _auc_from_counts(counts, buckets=1)
-    exact_counts = scored.groupBy("model").agg(
-        F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives")
+    bound = per_bin.groupBy("model").agg(
+        (F.lit(0.5) * F.sum(F.col("pos") * F.col("neg"))
+         / (F.sum("pos").cast("double") * F.sum("neg"))).alias("bound")
     )
-    return exact_counts.join(auc.select("model", "auc"), "model").select("model", "positives", "negatives", "auc")
+    loose = [r["model"] for r in bound.where(F.col("bound") > F.lit(tolerance)).select("model").collect()]
+    result = auc.where(~F.col("model").isin(loose)) if loose else auc
+    if loose:
+        exact = roc_auc(scored.where(F.col("model").isin(loose)))
+        result = result.unionByName(exact)
+    return result.select("model", "positives", "negatives", "auc")
 
 
 def roc_curve(scored: DataFrame, buckets: int = SCORE_BUCKETS) -> DataFrame:

@@ -87,3 +87,11 @@ def test_leaderboard_ties_follow_model_order(spark):
     assert ranks == {"logistic_regression": 1, "random_forest": 2, "zeta": 3}
     best = metrics.best_model(df).first()
     assert best.model == "logistic_regression"
+
+
+def test_binned_auc_falls_back_when_scores_share_bins(spark):
+    # Made-up scores packed inside one bin: the binned shortcut alone would
+    # report 0.5; the bound forces the exact computation.
+    rows = [("m", l, 0.70001 + s * 1e-6) for l, s in ROWS]
+    df = spark.createDataFrame(rows, "model string, label int, score double")
+    assert metrics.roc_auc_binned(df).first().auc == pytest.approx(0.78125)
