@@ -20,7 +20,7 @@ partition, with no Python in the hot path.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attrition.schema import LINE_COLUMNS
@@ -41,18 +41,34 @@ EXPORT_LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Every file under ``path`` (local folder or object-store URI) as
-    ``(file_name, line_no, line)``.  Each file is read whole by one task
-    (line numbers need the file's order), so a file is the unit of
-    parallelism; exports are split by month, which keeps files bounded."""
-    raw = spark.read.text(path, wholetext=True).select(
+    ``(file_name, line_no, line)``.
+
+    Lines are read with the splittable text source, so a large file is read
+    by many tasks.  Each split's lines are numbered in read order (ids from
+    ``monotonically_increasing_id`` are consecutive within a partition), and
+    the line count of the earlier splits of the same file -- a table of one
+    row per (file, split), ordered by the split's byte offset -- is added as
+    an offset.
+    """
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias("file_name"),
-        F.col("value"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
+    )
+    splits = raw.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
-    lines = raw.select(
+    # One row per file split: small for ordinary folders, but it grows with
+    # the input, so the join strategy is left to adaptive execution.
+    return raw.join(offsets, ["_path", "_block"]).select(
         "file_name",
-        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")).alias("pos", "line"),
+        (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("long").alias("line_no"),
+        "line",
     )
-    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 
 
 def _typed_fields() -> dict[str, F.Column]:

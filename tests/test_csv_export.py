@@ -77,3 +77,25 @@ def test_read_files_round_trip(spark, tmp_path):
     assert got[("m1.csv", 2)] == LINES[1] and got[("m2.csv", 3)] == LINES[2]
     parsed = csv_export.parsed_lines(csv_export.parse_export_lines(lines))
     assert parsed.count() == 4 + 2
+
+
+def test_line_numbers_survive_file_splits(spark, tmp_path):
+    # Made-up lines; small split size forces several splits per file.
+    folder = tmp_path / "big"
+    folder.mkdir()
+    lines = [f"{i},X,item {i},1,2023-10-07 09:00:00,1.00,1.0,UK,False,1.00" for i in range(1, 4001)]
+    lines[10] = ""
+    (folder / "a.csv").write_text("\n".join([LINES[0]] + lines) + "\n")
+    (folder / "b.csv").write_text("\n".join([LINES[0]] + lines[:50]) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        got = csv_export.read_export_files(spark, str(folder))
+        assert got.rdd.getNumPartitions() > 2
+        rows = {(r.file_name, r.line_no): r.line for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(rows) == 1 + 4000 + 1 + 50
+    assert rows[("a.csv", 1)] == LINES[0]
+    assert all(rows[("a.csv", i + 2)] == lines[i] for i in range(4000))
+    assert all(rows[("b.csv", i + 2)] == lines[i] for i in range(50))
