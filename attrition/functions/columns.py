@@ -21,9 +21,16 @@ def canonical_customer_id(col: Column) -> Column:
 
     The integer part is taken (truncation toward zero) so that the float
     representation the export writes maps to the plain number.  NaN is
-    treated as missing.
+    treated as missing.  Values beyond the 64-bit range (where a cast would
+    fail the job under ANSI mode) are whole numbers as doubles, so they are
+    printed exactly with a ``%.0f`` format instead.
     """
-    return F.when(F.isnan(col), F.lit(None)).otherwise(col.cast("long").cast("string"))
+    in_range = F.abs(col) < F.lit(9.0e18)
+    return (
+        F.when(col.isNull() | F.isnan(col), F.lit(None).cast("string"))
+        .when(in_range, col.cast("long").cast("string"))
+        .otherwise(F.format_string("%.0f", col))
+    )
 
 
 def is_excluded_description(col: Column, excluded: list[str] | None = None) -> Column:

@@ -147,3 +147,11 @@ def test_calendar_empty_and_invalid(spark):
     assert windows.calendar_from_bounds(bounds, ChurnWindows(3, 3)).count() == 0
     with pytest.raises(ValueError):
         ChurnWindows(0, 3)
+
+
+def test_canonical_customer_id(spark):
+    from attrition.functions.columns import canonical_customer_id
+
+    df = spark.createDataFrame([(20007.0,), (17850.7,), (-3.9,), (1e20,), (float("nan"),), (None,)], "c double")
+    got = [r[0] for r in df.select(canonical_customer_id(F.col("c"))).collect()]
+    assert got == ["20007", "17850", "-3", "100000000000000000000", None, None]
