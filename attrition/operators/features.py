@@ -23,7 +23,7 @@ volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrition.functions.columns import decimal_literal, ratio_or
@@ -274,3 +274,27 @@ def customer_churn_history(features: DataFrame) -> DataFrame:
         (F.sum("churn") / F.count(F.lit(1))).alias("churn_rate"),
         F.max_by("churn", "window_id").alias("last_churn"),
     )
+
+
+def customer_window_trajectory(features: DataFrame) -> DataFrame:
+    """Each feature row with the same customer's previous active window:
+    its id, label and net spend, the change in net spend, whether the two
+    windows are consecutive, and the row's position in the customer's
+    history.  The window function partitions by customer and each customer
+    has at most one row per window, so every partition is bounded by the
+    number of windows."""
+    w = Window.partitionBy("CustomerID").orderBy("window_id")
+    prev_value = F.lag("total_value_obs").over(w)
+    prev_window = F.lag("window_id").over(w)
+    return features.select(
+        "CustomerID",
+        "window_id",
+        F.row_number().over(w).cast("int").alias("window_seq"),
+        "churn",
+        "total_value_obs",
+        prev_window.alias("prev_window_id"),
+        F.lag("churn").over(w).alias("prev_churn"),
+        prev_value.alias("prev_total_value_obs"),
+        (F.col("total_value_obs") - prev_value).alias("value_change"),
+        F.coalesce(prev_window == F.col("window_id") - 1, F.lit(False)).alias("consecutive"),
+    )

@@ -152,3 +152,8 @@ def churn_rate_by_threshold_report(spark: SparkSession, data_dir: str) -> DataFr
 def customer_churn_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer churn history across the 3-month windows."""
     return features.customer_churn_history(churn_frames(spark, data_dir).features())
+
+
+def customer_window_trajectory_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window-over-window change per customer across the 3-month windows."""
+    return features.customer_window_trajectory(churn_frames(spark, data_dir).features())

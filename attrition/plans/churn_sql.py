@@ -280,3 +280,15 @@ CUSTOMER_CHURN_HISTORY_SQL = (
   sum(churn) / count(*) AS churn_rate, arg_max(churn, window_id) AS last_churn
 FROM features GROUP BY CustomerID"""
 )
+
+CUSTOMER_WINDOW_TRAJECTORY_SQL = (
+    _P33
+    + """SELECT CustomerID, window_id,
+  CAST(row_number() OVER w AS INTEGER) AS window_seq, churn, total_value_obs,
+  lag(window_id) OVER w AS prev_window_id, lag(churn) OVER w AS prev_churn,
+  lag(total_value_obs) OVER w AS prev_total_value_obs,
+  total_value_obs - lag(total_value_obs) OVER w AS value_change,
+  coalesce(lag(window_id) OVER w = window_id - 1, false) AS consecutive
+FROM features
+WINDOW w AS (PARTITION BY CustomerID ORDER BY window_id)"""
+)
