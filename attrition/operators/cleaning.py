@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attrition.functions.columns import canonical_customer_id, is_excluded_description
-from attrition.schema import LINE_COLUMNS
 
 
 def has_customer(col_name: str = "CustomerID") -> F.Column:
@@ -120,4 +119,4 @@ def cleaning_report(lines: DataFrame, excluded: list[str] | None = None) -> Data
     )
 
 
-__all__ = ["LINE_COLUMNS", "clean_transactions", "cleaning_report", "period_bounds", "period_names"]
+__all__ = ["clean_transactions", "cleaning_report", "period_bounds", "period_names"]

@@ -11,7 +11,6 @@ late) or a revised window has no rows left, the whole table is rewritten.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attrition.operators import windows
