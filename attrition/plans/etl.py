@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from attrition.operators import cleaning, daily, features, outliers, prepare, windows
+from attrition.operators import cleaning, daily, features, outliers, prepare, quality, windows
 from attrition.operators.features import ChurnFrames
 from attrition.operators.windows import ChurnWindows
 from attrition.session import cut_lineage, fresh_dir
@@ -32,6 +32,21 @@ class EtlResult:
     period_end: str | None
 
 
+def feature_stages(
+    clean: DataFrame,
+    obs_months: int = 3,
+    label_months: int = 3,
+    threshold: float = features.DEFAULT_THRESHOLD,
+    clip_columns: list[str] | None = None,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Cleaned lines -> (daily rollup, churn features, winsorized features)."""
+    d = cut_lineage(daily.daily_rollup(clean), "daily")
+    cal = windows.local_calendar(d, ChurnWindows(obs_months, label_months))
+    feats = cut_lineage(ChurnFrames(d, cal, threshold).features(), "features")
+    clipped = outliers.winsorize(feats, FEATURE_COLUMNS if clip_columns is None else clip_columns)
+    return d, feats, clipped
+
+
 def clipped_features(
     clean: DataFrame,
     obs_months: int = 3,
@@ -40,10 +55,7 @@ def clipped_features(
     clip_columns: list[str] | None = None,
 ) -> DataFrame:
     """Cleaned lines -> daily rollup -> churn features -> winsorized."""
-    d = cut_lineage(daily.daily_rollup(clean), "daily")
-    cal = windows.local_calendar(d, ChurnWindows(obs_months, label_months))
-    feats = cut_lineage(ChurnFrames(d, cal, threshold).features())
-    return outliers.winsorize(feats, FEATURE_COLUMNS if clip_columns is None else clip_columns)
+    return feature_stages(clean, obs_months, label_months, threshold, clip_columns)[2]
 
 
 def run_etl(
@@ -54,6 +66,7 @@ def run_etl(
     threshold: float = features.DEFAULT_THRESHOLD,
     encode: bool = False,
     already_clean: bool = False,
+    enforce_contracts: bool = False,
 ) -> EtlResult:
     """Run the ETL and write ``<out_dir>/data_<start>_<end>.parquet``.
 
@@ -61,18 +74,23 @@ def run_etl(
     with the cleaned-line columns supplied by the caller (no cleaning is
     applied again).  With ``encode`` the month feature is one-hot encoded and
     the fitted vocabulary is written beside the data as
-    ``encoder_data_<start>_<end>``.
+    ``encoder_data_<start>_<end>``.  With ``enforce_contracts`` every stage
+    is checked against its data contract first and nothing is written when
+    a rule is violated.
     """
+    spark = lines.sparkSession
     clean = lines if already_clean else cleaning.clean_transactions(lines)
     start, end = cleaning.period_names(clean)
-    clipped = clipped_features(clean, obs_months, label_months, threshold)
+    d, feats, clipped = feature_stages(clean, obs_months, label_months, threshold)
+    if enforce_contracts:
+        quality.assert_contracts(quality.contract_check(spark, clean, d, feats, clipped))
     path = sinks.data_path(out_dir, start, end)
     vocab_path = None
     if encode:
-        clipped = cut_lineage(clipped)
+        clipped = cut_lineage(clipped, "clipped")
         vocab = prepare.fit_one_hot(clipped)
         vocab_path = sinks.encoder_path(out_dir, start, end)
-        sinks.write_parquet(vocab.to_frame(lines.sparkSession), vocab_path)
+        sinks.write_parquet(vocab.to_frame(spark), vocab_path)
         sinks.write_parquet(prepare.apply_one_hot(clipped, vocab), path)
     else:
         sinks.write_parquet(clipped, path)

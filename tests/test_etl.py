@@ -50,3 +50,18 @@ def test_etl_with_no_complete_window_writes_empty_schema(spark, tmp_path):
     res = etl.run_etl(lines_frame(spark, rows), str(tmp_path / "x"))
     back = spark.read.parquet(res.data_path)
     assert back.count() == 0 and len(back.columns) == 22
+
+
+def test_etl_can_enforce_contracts(spark, small_dir, tmp_path):
+    import pytest
+    from pyspark.sql import functions as F
+
+    lines = read_invoice_lines(spark, small_dir)
+    res = etl.run_etl(lines, str(tmp_path / "ok"), enforce_contracts=True)
+    assert spark.read.parquet(res.data_path).count() > 0
+    # Made-up broken input: no line has a customer, so the cleaned stage is
+    # empty and the "empty" rule stops the run before anything is written.
+    broken = lines.withColumn("CustomerID", F.lit(None).cast("double"))
+    with pytest.raises(ValueError, match="data contract violations"):
+        etl.run_etl(broken, str(tmp_path / "bad"), enforce_contracts=True)
+    assert not (tmp_path / "bad").exists()
