@@ -120,19 +120,59 @@ def _dealt(n: int, parts: int):
     return run
 
 
-def _shared(table: pa.Table) -> pa.Table:
-    """For each document its n-grams of this part that another document has,
-    as one number each: how frequent (2 to ``FREQUENT``), then the hash."""
-    docs, grams, told = gather(table)
-    starts = run_starts(grams)
-    counts = np.add.reduceat(np.where(told, FREQUENT, 1), starts)
-    counts = np.repeat(np.minimum(counts, FREQUENT), np.diff(np.append(starts, len(grams))))
-    keep = ~told & (counts > 1)
-    docs, keys = docs[keep], (counts[keep] - 1 << 60) | grams[keep]
-    order = np.argsort(docs, kind="stable")
-    docs, keys = docs[order], keys[order]
-    starts = run_starts(docs)
-    return pa.table({"id": docs[starts], "keys": pa.ListArray.from_arrays(pa.array(np.append(starts, len(docs)).astype(np.int32)), pa.array(keys))})
+def _part_of(ids: np.ndarray, parts: int) -> np.ndarray:
+    return (mix(ids.view(np.uint64)) % _U(parts)).astype(np.int64)
+
+
+def _shared(parts: int):
+    """The n-grams of a part that two documents or more have, dealt by document.
+    One number tells how frequent it is (2 to ``FREQUENT``), then its hash."""
+
+    def run(table: pa.Table) -> pa.Table:
+        docs, grams, told = gather(table)
+        starts = run_starts(grams)
+        counts = np.add.reduceat(np.where(told, FREQUENT, 1), starts)
+        counts = np.repeat(np.minimum(counts, FREQUENT), np.diff(np.append(starts, len(grams))))
+        keep = ~told & (counts > 1)
+        docs, keys = docs[keep], (counts[keep] - 1 << 60) | grams[keep]
+        order = np.argsort(docs, kind="stable")
+        docs, keys = docs[order], keys[order]
+        return pa.Table.from_batches([deal(_part_of(docs, parts), docs, keys, np.zeros(len(docs), bool))])
+
+    return run
+
+
+def _set_sizes(parts: int):
+    """(id, size) dealt like the output of ``_shared``, as marked entries."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                ids, sizes = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+                yield deal(_part_of(ids, parts), ids, sizes, np.ones(len(ids), bool))
+
+    return run
+
+
+def _with_partners(percent: int):
+    """Documents that have enough n-grams in common with others: (id, size, keys)."""
+
+    def run(table: pa.Table) -> pa.Table:
+        ids, values, sized = gather(table)
+        names, sizes = ids[sized], values[sized]
+        order = np.argsort(names)
+        names, sizes = names[order], sizes[order]
+        ids, keys = ids[~sized], values[~sized]
+        order = np.argsort(ids, kind="stable")  # keys stay in order within each document
+        ids, keys = ids[order], keys[order]
+        starts = np.searchsorted(ids, names)
+        counts = np.searchsorted(ids, names, side="right") - starts
+        found = np.flatnonzero(counts >= needed_overlap(sizes, percent))
+        own = np.concatenate([np.arange(0), *(np.arange(starts[i], starts[i] + counts[i]) for i in found.tolist())])
+        at = np.append(0, np.cumsum(counts[found])).astype(np.int32)
+        return pa.table({"id": names[found], "size": sizes[found], "keys": pa.ListArray.from_arrays(pa.array(at), pa.array(keys[own]))})
+
+    return run
 
 
 def needed_overlap(size: np.ndarray | int, percent: int):
@@ -225,17 +265,12 @@ def ngram_groups(
     total = all_docs.agg(F.sum("size")).first()[0] or 0
     parts = max(1, int(total * 7 // part_bytes))
     postings = pairs.where("id is not null").mapInArrow(_dealt(n, parts), SCHEMA)
-    shared = postings.groupBy("part").applyInArrow(_shared, "id long, keys array<long>")
-    needed = F.ceil(F.col("size") * percent / 100)
-    near = (
-        shared.groupBy("id")
-        .agg(F.flatten(F.collect_list("keys")).alias("keys"))
-        .join(equal.select(F.col("first").alias("id"), "size"), "id")
-        .where(F.size("keys") >= needed)
-        .withColumn("keys", F.sort_array("keys"))
-    )
+    shared = postings.groupBy("part").applyInArrow(_shared(parts), SCHEMA)
+    sizes = equal.select(F.col("first").alias("id"), "size").mapInArrow(_set_sizes(parts), SCHEMA)
+    near = shared.unionByName(sizes).groupBy("part").applyInArrow(_with_partners(percent), "id long, size long, keys array<long>")
     near = cut_lineage(near, "ngram-near")
 
+    needed = F.ceil(F.col("size") * percent / 100)
     meet = near.select("id", F.explode(F.slice("keys", F.lit(1), (F.size("keys") - needed + 1).cast("int"))).alias("key"))
     hubs = meet.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
     around = connected_components(meet.join(hubs, "key").where("id != hub").select("id", "hub").distinct(), "id", "hub")

@@ -33,12 +33,26 @@ def deal(part: np.ndarray, ids: np.ndarray, values: np.ndarray, marked: np.ndarr
 
 def gather(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(ids, values, marked) of a part, sorted by value."""
-    flat = {n: np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in table.column(n).chunks]) for n in ("ids", "lengths", "values")}
-    ids, marked = np.repeat(flat["ids"], np.abs(flat["lengths"])), np.repeat(flat["lengths"] < 0, np.abs(flat["lengths"]))
-    order = np.argsort(flat["values"], kind="stable")
-    return ids[order], flat["values"][order], marked[order]
+    lengths, values = flat(table, "lengths"), flat(table, "values")
+    ids, marked = np.repeat(flat(table, "ids"), np.abs(lengths)), np.repeat(lengths < 0, np.abs(lengths))
+    order = np.argsort(values, kind="stable")
+    return ids[order], values[order], marked[order]
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each stretch of equal values begins."""
     return np.flatnonzero(np.concatenate((np.ones(min(1, len(values)), bool), values[1:] != values[:-1])))
+
+
+def by_part(part: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:
+    """One row for each part, with a list of its entries in each column."""
+    order = np.argsort(part, kind="stable")
+    cuts = run_starts(part[order])
+    at = pa.array(np.append(cuts, len(part)).astype(np.int32))
+    lists = {name: pa.ListArray.from_arrays(at, pa.array(values[order])) for name, values in columns.items()}
+    return pa.table({"part": part[order][cuts].astype(np.int64)} | lists)
+
+
+def flat(table: pa.Table, name: str) -> np.ndarray:
+    """The entries of a list column, one after another."""
+    return np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in table.column(name).chunks])
