@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attrition.llm.postings import SCHEMA, deal, gather, run_starts
+from attrition.llm.postings import SCHEMA, by_part, deal, flat, gather, run_starts
 from attrition.llm.recurrent import END, SYMBOLS, Network
 from attrition.llm.text import Words, text_slices, words
 from attrition.session import cut_lineage
@@ -57,16 +57,24 @@ class Vocabulary(NamedTuple):
     types: int
     texts: int
 
+    def symbols_of(self, found: Words) -> np.ndarray:
+        """The symbol of each word."""
+        own = self.symbols > 0
+        hashes, symbols = self.common[own], self.by_ending[endings(found)]
+        if len(hashes):
+            at = np.minimum(np.searchsorted(hashes, found.hashes), len(hashes) - 1)
+            known = hashes[at] == found.hashes
+            symbols[known] = self.symbols[own][at[known]]
+        return symbols
+
     def look_up(self, found: Words) -> tuple[np.ndarray, np.ndarray]:
         """(symbol, count) of each word; the count is -1 if it isn't common."""
-        symbols, counts = self.by_ending[endings(found)], np.full(len(found.hashes), -1, np.int64)
+        counts = np.full(len(found.hashes), -1, np.int64)
         if len(self.common):
             at = np.minimum(np.searchsorted(self.common, found.hashes), len(self.common) - 1)
             known = self.common[at] == found.hashes
             counts[known] = self.counts[at[known]]
-            own = known & (self.symbols[at] > 0)
-            symbols[own] = self.symbols[at[own]]
-        return symbols, counts
+        return self.symbols_of(found), counts
 
 
 def _word_counts(parts: int):
@@ -150,7 +158,7 @@ def train_network(texts: DataFrame, vocabulary: Vocabulary, start: Network) -> N
         network, memory, seen = Network(vocabulary.sizes).load(before), {}, 0
         for batch in text_slices(batches, 4 << 20):
             found = words(batch.column(1))
-            stream, _ = symbol_stream(found, vocabulary.look_up(found)[0])
+            stream, _ = symbol_stream(found, vocabulary.symbols_of(found))
             network.learn(stream, memory=memory)
             seen += len(stream)
         if seen:
@@ -199,8 +207,8 @@ def _rare_words(vocabulary: Vocabulary, parts: int):
     return run
 
 
-def _rare_sums(unseen: float):
-    """Each text's sums over its words of one part, with the words' counts."""
+def _rare_sums(unseen: float, parts: int):
+    """Each text's sums over its words of one part, dealt by text."""
 
     def run(table: pa.Table) -> pa.Table:
         keys, hashes, held = gather(table)
@@ -208,11 +216,18 @@ def _rare_sums(unseen: float):
         counts = np.repeat(np.add.reduceat((~held).astype(np.int64), starts), np.diff(np.append(starts, len(hashes))))
         names, place = np.unique(keys, return_inverse=True)
         sums = [np.bincount(place, x) for x in (counts > 0, np.log10(counts + 0.1), np.log10(np.where(counts > 0, counts, unseen)))]
-        return pa.table([pa.array(names), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])], ["key", "n_known", "base", "score"])
+        part = (names.view(np.uint64) % _U(parts)).astype(np.int64)
+        return by_part(part, {"key": names, "n_known": sums[0].astype(np.int64), "base": sums[1], "score": sums[2]})
 
     return run
 
 
+def _text_sums(table: pa.Table) -> pa.Table:
+    names, place = np.unique(flat(table, "key"), return_inverse=True)
+    sums = {name: np.bincount(place, flat(table, name)) for name in ("n_known", "base", "score")}
+    return pa.table({"key": names} | {f"rare_{name}": values for name, values in sums.items()})
+
+
 def score_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", held_out: int = 10, common: int = 50_000, part_bytes: int = 16 << 20
 ) -> DataFrame:
@@ -237,8 +252,9 @@ def score_documents(
         network = train_network(share, vocabulary, network)
 
     texts = keyed.select("key", "text", "held")
-    rare = texts.mapInArrow(_rare_words(vocabulary, parts), SCHEMA).groupBy("part").applyInArrow(_rare_sums(vocabulary.unseen), "key long, n_known long, base double, score double")
-    rare = rare.groupBy("key").agg(*[F.sum(c).alias(f"rare_{c}") for c in ("n_known", "base", "score")])
+    rare = texts.mapInArrow(_rare_words(vocabulary, parts), SCHEMA).groupBy("part")
+    rare = rare.applyInArrow(_rare_sums(vocabulary.unseen, parts), "part long, key array<long>, n_known array<long>, base array<double>, score array<double>")
+    rare = rare.groupBy("part").applyInArrow(_text_sums, "key long, rare_n_known double, rare_base double, rare_score double")
     names = keyed.select("key", "id", "held")
     own = keyed.select("key", "text").mapInArrow(_scored(vocabulary, network.flat()), "key long, n_tokens long, n_known long, base double, score double")
     # Rows with equal id and text have one key: their rare words were summed together.
