@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from attrition.session import cut_lineage
+
 # Number of ordered score buckets used for running sums.
 SCORE_BUCKETS = 65_536
 # Number of score bins for the binned ROC-AUC.
@@ -141,13 +143,14 @@ def roc_auc_binned(scored: DataFrame, bins: int = AUC_BINS, tolerance: float = 0
         F.count_if(F.col("label") == 0).alias("neg"),
     )
     # The per-bin counts (at most models x bins rows) feed both the bound
-    # check and the result, so they are cached rather than recomputed.
-    per_bin = per_bin.persist()
+    # check and the result, so they are stored rather than recomputed.
+    per_bin = cut_lineage(per_bin, "score-bins")
     counts = per_bin.select("model", F.col("bin").cast("double").alias("score"), "pos", "neg")
     auc = _auc_from_counts(counts, buckets=1)
     bound = per_bin.groupBy("model").agg(
-        (F.lit(0.5) * F.sum(F.col("pos") * F.col("neg"))
-         / (F.sum("pos").cast("double") * F.sum("neg"))).alias("bound")
+        F.try_divide(
+            F.lit(0.5) * F.sum(F.col("pos") * F.col("neg")), F.sum("pos").cast("double") * F.sum("neg")
+        ).alias("bound")
     )
     loose = [r["model"] for r in bound.where(F.col("bound") > F.lit(tolerance)).select("model").collect()]
     result = auc.where(~F.col("model").isin(loose)) if loose else auc

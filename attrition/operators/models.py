@@ -23,7 +23,6 @@ the class-1 entry of MLlib's probability vector.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.ml.classification import (
@@ -113,26 +112,18 @@ ESTIMATORS: dict[str, Callable[[int], object]] = {
 }
 
 
-def settings_key(name: str) -> str:
-    """Short fingerprint of a candidate's estimator settings, so stored fits
-    are reused only for identical settings."""
-    est = ESTIMATORS[name](1)
-    params = sorted(
-        (p.name, repr(v)) for p, v in est.extractParamMap().items() if p.name not in ("regParam",)
-    )
-    return hashlib.sha1(repr((name, params)).encode()).hexdigest()[:10]
-
-
 def with_vector(vectors: DataFrame) -> DataFrame:
     """Add the MLlib vector column ``fv`` built from the ``features`` array."""
     return vectors.withColumn("fv", array_to_vector(F.col("features")))
 
 
-def fit(name: str, train: DataFrame):
-    """Fit candidate ``name`` on the training rows (with ``fv`` and
-    ``label``)."""
+def fit(name: str, train: DataFrame, estimator=None):
+    """Fit candidate ``name``, or the given ``estimator``, on the training rows
+    (with ``fv`` and ``label``)."""
     n_train = train.count()
-    return ESTIMATORS[name](n_train).fit(train)
+    if not n_train:
+        raise ValueError("no training rows: the history must cover three windows or more (train, validation, test)")
+    return (estimator or ESTIMATORS[name](n_train)).fit(train)
 
 
 def churn_probability(model, rows: DataFrame) -> DataFrame:

@@ -23,17 +23,27 @@ DAILY_TYPES = {
     **{c: T.DecimalType(28, 3) for c in DAILY_COLUMNS[10:]},
 }
 
+FEATURE_TYPES = {c: T.StringType() if c == "CustomerID" else T.NumericType() for c in CHURN_FEATURE_COLUMNS}
+
 REPORT_SCHEMA = "stage string, rule string, violations bigint, passed boolean"
 
 
 def missing_columns(df: DataFrame, expected: dict[str, T.DataType] | list[str]) -> int:
-    """Expected columns absent from ``df`` or present with another type."""
+    """Expected columns absent from ``df`` or present with another type;
+    ``NumericType`` stands for any numeric type."""
     actual = {f.name: f.dataType for f in df.schema.fields}
     if isinstance(expected, dict):
-        return sum(1 for name, dtype in expected.items() if actual.get(name) != dtype)
+        fits = lambda found, dtype: isinstance(found, T.NumericType) if dtype == T.NumericType() else found == dtype
+        return sum(1 for name, dtype in expected.items() if not fits(actual.get(name), dtype))
     return sum(1 for name in expected if name not in actual)
 
 
+def _column(df: DataFrame, name: str) -> F.Column:
+    """The column as a number, or nulls where the stage lacks it: that is told
+    by ``missing_columns`` and must not stop the other rules."""
+    return F.expr(f"try_cast({name} as double)") if name in df.columns else F.lit(None).cast("double")
+
+
 def _rule_rows(stage: str, counts: DataFrame, rules: list[str]) -> DataFrame:
     rows = F.array(
         *[
@@ -51,13 +61,13 @@ def contract_check(
     schema_rows = [
         ("lines", "missing_columns", missing_columns(lines, {f.name: f.dataType for f in CLEAN_LINE_SCHEMA.fields})),
         ("daily", "missing_columns", missing_columns(daily, DAILY_TYPES)),
-        ("features", "missing_columns", missing_columns(features, CHURN_FEATURE_COLUMNS)),
+        ("features", "missing_columns", missing_columns(features, FEATURE_TYPES)),
     ]
     parts = [spark.createDataFrame(schema_rows, "stage string, rule string, violations bigint")]
     parts.append(
         _rule_rows(
             "lines",
-            lines.agg(F.when(F.count(F.lit(1)) == 0, 1).otherwise(0).alias("empty")),
+            lines.limit(1).agg(F.when(F.count(F.lit(1)) == 0, 1).otherwise(0).alias("empty")),
             ["empty"],
         )
     )
@@ -65,8 +75,8 @@ def contract_check(
         _rule_rows(
             "daily",
             daily.agg(
-                F.count_if(F.col("Items_net") == 0).alias("zero_items_net"),
-                F.count_if(F.col("Total_value") == 0).alias("zero_total_value"),
+                F.count_if(_column(daily, "Items_net") == 0).alias("zero_items_net"),
+                F.count_if(_column(daily, "Total_value") == 0).alias("zero_total_value"),
             ),
             ["zero_items_net", "zero_total_value"],
         )
@@ -79,8 +89,8 @@ def contract_check(
         _rule_rows(
             "features",
             features.agg(
-                F.count_if(F.col("window_id") < 1).alias("window_id_below_1"),
-                F.count_if(~F.coalesce(F.col("churn").isin(0, 1), F.lit(False))).alias("churn_not_binary"),
+                F.count_if(_column(features, "window_id") < 1).alias("window_id_below_1"),
+                F.count_if(~F.coalesce(_column(features, "churn").isin(0, 1), F.lit(False))).alias("churn_not_binary"),
                 F.count_if(any_null).alias("unexpected_nulls"),
             ),
             ["window_id_below_1", "churn_not_binary", "unexpected_nulls"],

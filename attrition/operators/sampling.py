@@ -1,9 +1,8 @@
 """Per-month samples of cleaned lines.
 
-Both samplers rank or test each line by a seeded 64-bit hash of its whole
-content, so the sample depends only on the data and the seed, never on how
-the rows are partitioned.  Identical lines hash alike; choosing between
-copies of one line cannot change the result.
+The exact sampler ranks lines by a seeded 64-bit hash of their whole content, so
+it depends only on the data and the seed.  The sampler by fraction draws a seeded
+random number for each line, so copies of one line are kept independently.
 """
 
 from __future__ import annotations
@@ -42,12 +41,11 @@ def stratified_sample_fraction(
     broadcast) and a narrow filter, with no per-month sort."""
     cols = clean.columns
     with_month = clean.withColumn(SAMPLE_MONTH, F.trunc(F.col(date_col), "month"))
+    drawn = with_month.withColumn("_u", F.rand(seed))
     sizes = with_month.groupBy(SAMPLE_MONTH).agg(F.count(F.lit(1)).alias("_m"))
-    # Uniform in [0, 1) from the low 53 bits of the seeded hash.
-    u = F.pmod(_row_hash(clean, seed), F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
     p = F.least(F.lit(1.0), F.lit(float(n)) / F.col("_m"))
     return (
-        with_month.join(F.broadcast(sizes), SAMPLE_MONTH)
-        .where(u < p)
+        drawn.join(F.broadcast(sizes), SAMPLE_MONTH)
+        .where(F.col("_u") < p)
         .select(*cols, SAMPLE_MONTH)
     )

@@ -103,11 +103,15 @@ def metrics_document(scored_model: DataFrame) -> dict:
 
 
 def write_metrics_json(spark: SparkSession, document: dict, path: str) -> str:
-    """Write one JSON document to ``path`` (a folder with a single text
-    file), replacing what was there.  Storage-neutral: Spark's writer."""
-    spark.createDataFrame([(json.dumps(document),)], "value string").coalesce(1).write.mode(
-        "overwrite"
-    ).text(path)
+    """Write one JSON document as the file ``path``, replacing an earlier file.
+    Hadoop's file systems take the bytes, so any store works."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target, True)
+    try:
+        out.write(bytearray(json.dumps(document).encode()))
+    finally:
+        out.close()
     return path
 
 

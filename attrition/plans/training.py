@@ -5,17 +5,12 @@ on the training split only, scaled vectors.  Each candidate is fitted on the
 training rows, scored on validation and test, and the winner is chosen on
 validation AUC only.
 
-Fitted models are kept in a model store under the shared work folder, keyed
-by the input data's fingerprint, the candidate and its estimator settings
-(the regularisation that follows the training-set size is derived from the
-same data, so it is covered by the data key); a later
-job on the same data (evaluation, scoring, a model round trip) loads the
-stored model instead of fitting it again.
+Every job fits its own models, so a model always belongs to the features it
+scores.
 """
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +18,15 @@ from pyspark.sql import functions as F
 
 from attrition.operators import metrics, models, prepare
 from attrition.plans import etl
-from attrition.plans.scores import metrics_document, read_metrics_json, write_metrics_json
-from attrition.session import cut_lineage, fresh_dir, shared_dir
+from attrition.plans.scores import metrics_document, write_metrics_json
+from attrition.session import cut_lineage, fresh_dir
 from attrition.sources import sinks
-from attrition.sources.tables import file_fingerprint, path_exists, read_invoice_lines, table_path
+from attrition.sources.tables import read_invoice_lines
+
+
+#: Names of the library's own classifiers, or any MLlib classifiers by name.
+#: Those read the vector column ``fv`` and the label column ``label``.
+Candidates = list[str] | dict[str, object]
 
 
 @dataclass
@@ -38,42 +38,28 @@ class ModelInputs:
     period: tuple[str | None, str | None]
 
 
-def data_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """Identity of the invoice data: its files' names, sizes and times."""
-    return hashlib.sha1(file_fingerprint(spark, table_path(data_dir, "invoice_lines")).encode()).hexdigest()[:16]
-
-
-def store_dir(spark: SparkSession, data_dir: str) -> str:
-    return f"{shared_dir(spark)}/model-store/{data_fingerprint(spark, data_dir)}"
+def inputs_from_features(features: DataFrame, period: tuple[str | None, str | None] = (None, None)) -> ModelInputs:
+    """Clipped churn features -> time split -> vocabulary and scaler fitted on
+    the training split -> vectors."""
+    split = cut_lineage(prepare.temporal_split(features), "split")
+    vocab = prepare.fit_one_hot(split.where(F.col("split") == "train"))
+    encoded = prepare.apply_one_hot(split, vocab)
+    scaler = prepare.fit_scaler(encoded.where(F.col("split") == "train"), vocab)
+    scaled = prepare.apply_scaler(encoded, vocab, scaler)
+    vectors = cut_lineage(prepare.feature_vectors(scaled), "vectors")
+    return ModelInputs(models.with_vector(vectors), vocab, scaler, scaled, period)
 
 
 def build_inputs(spark: SparkSession, lines: DataFrame, work_dir: str) -> ModelInputs:
-    """Encoded ETL -> time split -> train-fitted scaler -> vectors."""
-    result = etl.run_etl(lines, f"{work_dir}/etl", encode=True)
-    encoded = spark.read.parquet(result.data_path)
-    vocab = prepare.Vocabulary.from_frame(spark.read.parquet(result.encoder_path))
-    split = cut_lineage(prepare.temporal_split(encoded), "split")
-    scaler = prepare.fit_scaler(split.where(F.col("split") == "train"), vocab)
-    scaled = prepare.apply_scaler(split, vocab, scaler)
-    vectors = cut_lineage(prepare.feature_vectors(scaled), "vectors")
-    return ModelInputs(models.with_vector(vectors), vocab, scaler, scaled, (result.period_start, result.period_end))
+    """The ETL on raw lines, then ``inputs_from_features`` on what it wrote."""
+    result = etl.run_etl(lines, f"{work_dir}/etl")
+    return inputs_from_features(spark.read.parquet(result.data_path), (result.period_start, result.period_end))
 
 
 def model_inputs(spark: SparkSession, data_dir: str) -> ModelInputs:
     return build_inputs(spark, read_invoice_lines(spark, data_dir), fresh_dir(spark, "training"))
 
 
-def fitted_model(spark: SparkSession, data_dir: str, name: str, inputs: ModelInputs):
-    """Fit candidate ``name`` on the training split, or load it from the
-    model store when this data has been fitted before."""
-    path = f"{store_dir(spark, data_dir)}/{name}-{models.settings_key(name)}"
-    if path_exists(spark, f"{path}/metadata/_SUCCESS"):
-        return models.load(name, path)
-    model = models.fit(name, inputs.vectors.where(F.col("split") == "train"))
-    model.write().overwrite().save(path)
-    return model
-
-
 def scored_split_rows(model, inputs: ModelInputs, splits=("validation", "test")) -> DataFrame:
     rows = inputs.vectors.where(F.col("split").isin(list(splits)))
     return models.churn_probability(model, rows).select("CustomerID", "window_id", "split", "label", "score")
@@ -82,7 +68,7 @@ def scored_split_rows(model, inputs: ModelInputs, splits=("validation", "test"))
 def train_candidate(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Fit one candidate and score its validation and test rows."""
     inputs = model_inputs(spark, data_dir)
-    return scored_split_rows(fitted_model(spark, data_dir, name, inputs), inputs)
+    return scored_split_rows(models.fit(name, inputs.vectors.where(F.col("split") == "train")), inputs)
 
 
 def train_logistic_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,10 +87,12 @@ def train_boosted_leafwise_report(spark: SparkSession, data_dir: str) -> DataFra
     return train_candidate(spark, data_dir, "boosted_leafwise")
 
 
-def all_scores(spark: SparkSession, data_dir: str, inputs: ModelInputs, candidates: list[str]) -> tuple[DataFrame, dict]:
-    """Validation and test scores of every candidate in one table
+def all_scores(inputs: ModelInputs, candidates: Candidates) -> tuple[DataFrame, dict]:
+    """Fit every candidate; its validation and test scores in one table
     ``(model, split, CustomerID, window_id, label, score)``."""
-    fitted = {name: fitted_model(spark, data_dir, name, inputs) for name in candidates}
+    train = inputs.vectors.where(F.col("split") == "train")
+    given = candidates if isinstance(candidates, dict) else dict.fromkeys(candidates)
+    fitted = {name: models.fit(name, train, estimator) for name, estimator in given.items()}
     parts = [scored_split_rows(m, inputs).withColumn("model", F.lit(name)) for name, m in fitted.items()]
     out = parts[0]
     for p in parts[1:]:
@@ -141,7 +129,7 @@ def train_models_report(spark: SparkSession, data_dir: str, candidates: list[str
     """Every candidate fitted on train and ranked on validation."""
     candidates = models.CANDIDATES if candidates is None else candidates
     inputs = model_inputs(spark, data_dir)
-    scores, _ = all_scores(spark, data_dir, inputs, candidates)
+    scores, _ = all_scores(inputs, candidates)
     return compare_candidates(scores, candidates).select(
         "model", "position", "validation_auc", F.col("chosen").alias("best")
     )
@@ -156,13 +144,18 @@ class TrainingResult:
     inputs: ModelInputs
 
 
-def run_training(spark: SparkSession, data_dir: str, out_dir: str, candidates: list[str] | None = None) -> TrainingResult:
+def run_training(spark: SparkSession, data_dir: str, out_dir: str, candidates: Candidates | None = None) -> TrainingResult:
+    """``train_and_choose`` on the features of the folder's invoice lines."""
+    return train_and_choose(spark, model_inputs(spark, data_dir), out_dir, candidates)
+
+
+def train_and_choose(spark: SparkSession, inputs: ModelInputs, out_dir: str, candidates: Candidates | None = None) -> TrainingResult:
     """Fit every candidate, choose on validation, save the chosen model with
-    its scaler and vocabulary, and write its test metrics as JSON."""
+    its scaler and vocabulary, and write its test metrics as JSON.  For a stored
+    feature table, pass ``inputs_from_features`` of it."""
     candidates = models.CANDIDATES if candidates is None else candidates
-    inputs = model_inputs(spark, data_dir)
-    scores, fitted = all_scores(spark, data_dir, inputs, candidates)
-    comparison = cut_lineage(compare_candidates(scores, candidates), "comparison")
+    scores, fitted = all_scores(inputs, candidates)
+    comparison = cut_lineage(compare_candidates(scores, list(candidates)), "comparison")
     row = comparison.where("chosen").select("model").first()
     if row is None:
         return TrainingResult(comparison, None, None, None, inputs)
@@ -221,7 +214,7 @@ def evaluation_job_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chosen_model(spark: SparkSession, data_dir: str):
     inputs = model_inputs(spark, data_dir)
-    scores, fitted = all_scores(spark, data_dir, inputs, models.CANDIDATES)
+    scores, fitted = all_scores(inputs, models.CANDIDATES)
     row = metrics.best_model(scores.where(F.col("split") == "validation")).first()
     return (row["model"], fitted[row["model"]], inputs) if row else (None, None, inputs)
 
@@ -248,6 +241,8 @@ def model_roundtrip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     both; the two scores must agree exactly."""
     name, model, inputs = chosen_model(spark, data_dir)
     test = inputs.vectors.where(F.col("split") == "test")
+    if model is None:
+        return test.select("CustomerID", "window_id", *[F.lit(None).cast("double").alias(c) for c in ("score_before", "score_after")])
     path = f"{fresh_dir(spark, 'roundtrip')}/model_{name}"
     model.write().overwrite().save(path)
     loaded = models.load(name, path)
@@ -276,7 +271,3 @@ def split_artifacts_report(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks.write_parquet(inputs.vocab.to_frame(spark), encoder_path)
     rows.append(("encoder", len(inputs.vocab.categories), encoder_path))
     return spark.createDataFrame(rows, "artifact string, rows bigint, path string")
-
-
-def metrics_from_file(spark: SparkSession, path: str, model: str) -> DataFrame:
-    return read_metrics_json(spark, path, model)

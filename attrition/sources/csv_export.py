@@ -33,9 +33,13 @@ HEADER = ",".join(LINE_COLUMNS)
 
 _FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
 LINE_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*$"
-FIELD_PATTERN = rf'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+# Applied to the line with a comma put before it, so that an empty first field
+# is found like any other.
+FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,"]*)'
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
 
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 EXPORT_LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
 
@@ -85,7 +89,7 @@ def _typed_fields() -> dict[str, F.Column]:
             F.expr("try_cast(regexp_replace(f4, 'T', ' ') as timestamp_ntz)"),
         ),
         "UnitPrice": F.expr("try_cast(f5 as decimal(18,3))"),
-        "CustomerID": F.expr("try_cast(f6 as double)"),
+        "CustomerID": F.when(f["CustomerID"].rlike(NUMBER_PATTERN), F.expr("try_cast(f6 as double)")),
         "Country": f["Country"],
         "IsCancelled": F.when(f["IsCancelled"] == "True", F.lit(True)).when(f["IsCancelled"] == "False", F.lit(False)),
         "TotalPrice": F.expr("try_cast(f9 as decimal(18,3))"),
@@ -109,7 +113,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         "line_no",
         "line",
         line.rlike(LINE_PATTERN).alias("well_formed"),
-        F.regexp_extract_all(line, F.lit(FIELD_PATTERN), F.lit(1)).alias("tokens"),
+        F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), F.lit(1)).alias("tokens"),
     )
     def clean_token(t: F.Column) -> F.Column:
         quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)

@@ -35,10 +35,6 @@ def read_retail_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "retail_export")
 
 
-def local_path(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through Hadoop's FileSystem API, so it works
     for local folders and object stores alike."""
@@ -46,18 +42,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
-
-
-def file_fingerprint(spark: SparkSession, path: str) -> str:
-    """Names, sizes and modification times of the files under ``path``."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return path
-    parts = [path]
-    it = fs.listFiles(jpath, True)
-    while it.hasNext():
-        st = it.next()
-        parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
-    return "|".join(sorted(parts))
