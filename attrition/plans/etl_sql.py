@@ -26,7 +26,7 @@ CLASSIFIED_CTE = f"""
 src AS (
   SELECT file_name, line_no, line,
     regexp_full_match(line, {_sql_str(LINE_PATTERN)}) AS well_formed,
-    regexp_extract_all(line, {_sql_str(FIELD_PATTERN)}, 1) AS toks
+    regexp_extract_all(',' || line, {_sql_str(FIELD_PATTERN)}, 1) AS toks
   FROM retail_export
 ),
 unq AS (SELECT file_name, line_no, line, well_formed, len(toks) AS n_fields, {_UNQUOTED} FROM src),
