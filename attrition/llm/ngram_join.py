@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attrition.llm.components import connected_components
-from attrition.llm.postings import SCHEMA, deal, gather, run_starts
+from attrition.llm.postings import PACKED, pack, run_starts, unpack
 from attrition.llm.text import mix, text_slices, words
 from attrition.session import cut_lineage
 
@@ -40,6 +40,12 @@ from attrition.session import cut_lineage
 FREQUENT = 8
 _U = np.uint64
 _LOW = _U((1 << 60) - 1)
+#: Kinds of packed rows: n-grams of the row's own part, which need only their
+#: low bytes; n-grams in full; and sizes of documents.
+_OWN, _FULL, _SIZES = range(3)
+_OWN_BYTES = 5
+_OWN_BITS = 8 * _OWN_BYTES
+_TOLD = 1 << 60
 
 
 def ngram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -100,56 +106,74 @@ def _dealt(n: int, parts: int):
             grams = np.concatenate([sets[i] for i in kept])
             docs = np.repeat(ids[kept], [len(sets[i]) for i in kept])
             del sets
-            order = np.argsort(grams, kind="stable")
-            ordered = grams[order]
+            part = (grams % _U(parts)).astype(np.int64)
+            keys = _key(part, grams.view(np.int64))
+            order = np.argsort(keys)
+            ordered = keys[order]
             starts = run_starts(ordered)
             counts = np.diff(np.append(starts, len(ordered)))
-            frequent = np.zeros(len(grams), bool)
+            frequent = np.zeros(len(keys), bool)
             frequent[order] = np.repeat(counts >= FREQUENT, counts)
+            yield pack(part[~frequent], docs[~frequent], keys[~frequent], _OWN, _OWN_BYTES)
             # A frequent n-gram's documents go to a part that differs by slice;
             # the n-gram's own part gets one marked entry that tells so.
-            told = ordered[starts[counts >= FREQUENT]]
-            part = (grams % _U(parts)).astype(np.int64)
-            part[frequent] = (mix(grams[frequent] + _U(int(ids[0]) & (2**63 - 1))) % _U(parts)).astype(np.int64)
-            part = np.concatenate([part, (told % _U(parts)).astype(np.int64)])
-            grams = np.concatenate([grams, told]).view(np.int64)
-            docs = np.concatenate([docs, np.zeros(len(told), np.int64)])
-            told_row = np.arange(len(grams)) >= len(frequent)
-            yield deal(part, docs, grams, told_row)
+            if frequent.any():
+                told = order[starts[counts >= FREQUENT]]
+                away = mix(keys[frequent].view(np.uint64) + _U(int(ids[0]) & (2**63 - 1))) % _U(parts)
+                yield pack(
+                    np.concatenate([away.astype(np.int64), part[told]]),
+                    np.concatenate([docs[frequent], np.zeros(len(told), np.int64)]),
+                    np.concatenate([keys[frequent], keys[told] | _TOLD]),
+                    _FULL,
+                    8,
+                )
 
     return run
 
 
+def _key(part: np.ndarray | int, gram: np.ndarray) -> np.ndarray:
+    """60 bits that stand for an n-gram: its part, then the low bits of its hash."""
+    return (part & (1 << 60 - _OWN_BITS) - 1) << _OWN_BITS | gram & (1 << _OWN_BITS) - 1
+
+
 def _part_of(ids: np.ndarray, parts: int) -> np.ndarray:
-    return (mix(ids.view(np.uint64)) % _U(parts)).astype(np.int64)
+    """Documents with ids near each other share a part."""
+    return (mix((ids >> 8).view(np.uint64)) % _U(parts)).astype(np.int64)
 
 
 def _shared(parts: int):
     """The n-grams of a part that two documents or more have, dealt by document.
-    One number tells how frequent it is (2 to ``FREQUENT``), then its hash."""
+    One number tells how frequent it is (2 to ``FREQUENT``), then its key."""
 
     def run(table: pa.Table) -> pa.Table:
-        docs, grams, told = gather(table)
-        starts = run_starts(grams)
+        docs, low = unpack(table, _OWN, _OWN_BYTES)
+        more_docs, full = unpack(table, _FULL, 8)
+        docs = np.concatenate([docs, more_docs])
+        keys = np.concatenate([_key(table.column("part")[0].as_py(), low), full])
+        told = keys & _TOLD != 0
+        keys &= int(_LOW)
+        order = np.argsort(keys)
+        docs, keys, told = docs[order], keys[order], told[order]
+        starts = run_starts(keys)
         counts = np.add.reduceat(np.where(told, FREQUENT, 1), starts)
-        counts = np.repeat(np.minimum(counts, FREQUENT), np.diff(np.append(starts, len(grams))))
+        counts = np.repeat(np.minimum(counts, FREQUENT), np.diff(np.append(starts, len(keys))))
         keep = ~told & (counts > 1)
-        docs, keys = docs[keep], (counts[keep] - 1 << 60) | grams[keep]
+        docs, keys = docs[keep], (counts[keep] - 1 << 60) | keys[keep]
         order = np.argsort(docs, kind="stable")
         docs, keys = docs[order], keys[order]
-        return pa.Table.from_batches([deal(_part_of(docs, parts), docs, keys, np.zeros(len(docs), bool))])
+        return pa.Table.from_batches([pack(_part_of(docs, parts), docs, keys, _FULL, 8)])
 
     return run
 
 
 def _set_sizes(parts: int):
-    """(id, size) dealt like the output of ``_shared``, as marked entries."""
+    """(id, size) dealt like the output of ``_shared``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 ids, sizes = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-                yield deal(_part_of(ids, parts), ids, sizes, np.ones(len(ids), bool))
+                yield pack(_part_of(ids, parts), ids, sizes, _SIZES, 8)
 
     return run
 
@@ -158,12 +182,11 @@ def _with_partners(percent: int):
     """Documents that have enough n-grams in common with others: (id, size, keys)."""
 
     def run(table: pa.Table) -> pa.Table:
-        ids, values, sized = gather(table)
-        names, sizes = ids[sized], values[sized]
+        names, sizes = unpack(table, _SIZES, 8)
         order = np.argsort(names)
         names, sizes = names[order], sizes[order]
-        ids, keys = ids[~sized], values[~sized]
-        order = np.argsort(ids, kind="stable")  # keys stay in order within each document
+        ids, keys = unpack(table, _FULL, 8)
+        order = np.lexsort((keys, ids))
         ids, keys = ids[order], keys[order]
         starts = np.searchsorted(ids, names)
         counts = np.searchsorted(ids, names, side="right") - starts
@@ -263,10 +286,10 @@ def ngram_groups(
     equal = cut_lineage(equal, "ngram-equal")
 
     total = all_docs.agg(F.sum("size")).first()[0] or 0
-    parts = max(1, int(total * 7 // part_bytes))
-    postings = pairs.where("id is not null").mapInArrow(_dealt(n, parts), SCHEMA)
-    shared = postings.groupBy("part").applyInArrow(_shared(parts), SCHEMA)
-    sizes = equal.select(F.col("first").alias("id"), "size").mapInArrow(_set_sizes(parts), SCHEMA)
+    parts = int(total * 7 // part_bytes) | 1  # odd, so that a part and the low bits tell n-grams apart
+    postings = pairs.where("id is not null").mapInArrow(_dealt(n, parts), PACKED)
+    shared = postings.groupBy("part").applyInArrow(_shared(parts), PACKED)
+    sizes = equal.select(F.col("first").alias("id"), "size").mapInArrow(_set_sizes(parts), PACKED)
     near = shared.unionByName(sizes).groupBy("part").applyInArrow(_with_partners(percent), "id long, size long, keys array<long>")
     near = cut_lineage(near, "ngram-near")
 

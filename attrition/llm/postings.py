@@ -9,8 +9,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SCHEMA = "part long, ids array<long>, lengths array<int>, values array<long>"
+#: The form of ``pack``: about one byte for an id and ``width`` for a value.
+PACKED = "part long, kind int, steps binary, jumps array<long>, values binary"
+_JUMP = 255
 
 
 def deal(part: np.ndarray, ids: np.ndarray, values: np.ndarray, marked: np.ndarray) -> pa.RecordBatch:
@@ -56,3 +60,59 @@ def by_part(part: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:
 def flat(table: pa.Table, name: str) -> np.ndarray:
     """The entries of a list column, one after another."""
     return np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in table.column(name).chunks])
+
+
+def pack(part: np.ndarray, ids: np.ndarray, values: np.ndarray, kind: int, width: int) -> pa.RecordBatch:
+    """One id and the ``width`` low bytes of a value for each entry.
+
+    An id is told by its distance from the one before, in one byte where it is
+    small; so ids that are near each other should stand together.
+    """
+    order = np.argsort(part, kind="stable")
+    part, ids, values = part[order], ids[order].astype(np.int64), values[order]
+    cuts = run_starts(part)
+    distance = np.diff(ids, prepend=0)
+    distance[cuts] = ids[cuts]
+    far = (distance < 0) | (distance >= _JUMP)
+    far[cuts] = True
+    ends = np.append(cuts, len(part))
+    jumps = np.append(0, np.cumsum(far))[ends].astype(np.int32)
+    low_bytes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8)[:, :width]
+    arrays = [
+        pa.array(part[cuts].astype(np.int64)),
+        pa.array(np.full(len(cuts), kind, np.int32)),
+        _binary(ends, np.where(far, _JUMP, distance).astype(np.uint8)),
+        pa.ListArray.from_arrays(pa.array(jumps), pa.array(distance[far])),
+        _binary(ends * width, low_bytes),
+    ]
+    return pa.record_batch(arrays, ["part", "kind", "steps", "jumps", "values"])
+
+
+def unpack(table: pa.Table, kind: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """(ids, values) of the rows of one kind; the bytes left out are zero."""
+    table = table.filter(pc.equal(table.column("kind"), kind)).combine_chunks()
+    if table.num_rows == 0:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    lengths = pc.binary_length(table.column("steps")).to_numpy().astype(np.int64)
+    steps = _bytes(table, "steps")
+    distance = steps.astype(np.int64)
+    distance[steps == _JUMP] = flat(table, "jumps")
+    starts = np.cumsum(lengths) - lengths
+    ids = np.cumsum(distance)
+    ids -= np.repeat(ids[starts] - distance[starts], lengths)
+    values = np.zeros((len(ids), 8), np.uint8)
+    values[:, :width] = _bytes(table, "values").reshape(-1, width)
+    return ids, values.reshape(-1).view(np.int64)
+
+
+def _binary(ends: np.ndarray, data: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data.tobytes())])
+
+
+def _bytes(table: pa.Table, name: str) -> np.ndarray:
+    """The bytes of a binary column, one row after another."""
+    found = []
+    for chunk in table.column(name).chunks:
+        ends = np.frombuffer(chunk.buffers()[1], np.int32)[chunk.offset : chunk.offset + len(chunk) + 1]
+        found.append(np.frombuffer(chunk.buffers()[2], np.uint8)[ends[0] : ends[-1]])
+    return np.concatenate(found)
