@@ -40,10 +40,10 @@ from attrition.session import cut_lineage
 FREQUENT = 8
 _U = np.uint64
 _LOW = _U((1 << 60) - 1)
-#: Kinds of packed rows: n-grams of the row's own part, which need only their
-#: low bytes; n-grams in full; and sizes of documents.
-_OWN, _FULL, _SIZES = range(3)
-_OWN_BYTES = 5
+#: Packed rows hold n-grams of one part, which need only their low bytes, or
+#: one of these kinds: n-grams in full, and sizes of documents.
+_FULL, _SIZES = -1, -2
+_OWN_BYTES = 4
 _OWN_BITS = 8 * _OWN_BYTES
 _TOLD = 1 << 60
 
@@ -114,7 +114,7 @@ def _dealt(n: int, parts: int):
             counts = np.diff(np.append(starts, len(ordered)))
             frequent = np.zeros(len(keys), bool)
             frequent[order] = np.repeat(counts >= FREQUENT, counts)
-            yield pack(part[~frequent], docs[~frequent], keys[~frequent], _OWN, _OWN_BYTES)
+            yield pack(part[~frequent], docs[~frequent], keys[~frequent], _OWN_BYTES)
             # A frequent n-gram's documents go to a part that differs by slice;
             # the n-gram's own part gets one marked entry that tells so.
             if frequent.any():
@@ -124,8 +124,8 @@ def _dealt(n: int, parts: int):
                     np.concatenate([away.astype(np.int64), part[told]]),
                     np.concatenate([docs[frequent], np.zeros(len(told), np.int64)]),
                     np.concatenate([keys[frequent], keys[told] | _TOLD]),
-                    _FULL,
                     8,
+                    _FULL,
                 )
 
     return run
@@ -146,10 +146,11 @@ def _shared(parts: int):
     One number tells how frequent it is (2 to ``FREQUENT``), then its key."""
 
     def run(table: pa.Table) -> pa.Table:
-        docs, low = unpack(table, _OWN, _OWN_BYTES)
-        more_docs, full = unpack(table, _FULL, 8)
+        own = table.column("part")[0].as_py()
+        docs, low, _ = unpack(table, _OWN_BYTES)
+        more_docs, full, _ = unpack(table, 8, _FULL)
         docs = np.concatenate([docs, more_docs])
-        keys = np.concatenate([_key(table.column("part")[0].as_py(), low), full])
+        keys = np.concatenate([_key(own, low), full])
         told = keys & _TOLD != 0
         keys &= int(_LOW)
         order = np.argsort(keys)
@@ -158,10 +159,14 @@ def _shared(parts: int):
         counts = np.add.reduceat(np.where(told, FREQUENT, 1), starts)
         counts = np.repeat(np.minimum(counts, FREQUENT), np.diff(np.append(starts, len(keys))))
         keep = ~told & (counts > 1)
-        docs, keys = docs[keep], (counts[keep] - 1 << 60) | keys[keep]
+        docs, keys, often = docs[keep], keys[keep], counts[keep] - 1
         order = np.argsort(docs, kind="stable")
-        docs, keys = docs[order], keys[order]
-        return pa.Table.from_batches([pack(_part_of(docs, parts), docs, keys, _FULL, 8)])
+        docs, keys, often = docs[order], keys[order], often[order]
+        part, here = _part_of(docs, parts), keys == _key(own, keys)
+        short, full = often << _OWN_BITS | keys & (1 << _OWN_BITS) - 1, often << 60 | keys
+        return pa.Table.from_batches(
+            [pack(part[here], docs[here], short[here], _OWN_BYTES + 1, own), pack(part[~here], docs[~here], full[~here], 8, _FULL)]
+        )
 
     return run
 
@@ -173,7 +178,7 @@ def _set_sizes(parts: int):
         for batch in batches:
             if batch.num_rows:
                 ids, sizes = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-                yield pack(_part_of(ids, parts), ids, sizes, _SIZES, 8)
+                yield pack(_part_of(ids, parts), ids, sizes, 8, _SIZES)
 
     return run
 
@@ -182,10 +187,12 @@ def _with_partners(percent: int):
     """Documents that have enough n-grams in common with others: (id, size, keys)."""
 
     def run(table: pa.Table) -> pa.Table:
-        names, sizes = unpack(table, _SIZES, 8)
+        names, sizes, _ = unpack(table, 8, _SIZES)
         order = np.argsort(names)
         names, sizes = names[order], sizes[order]
-        ids, keys = unpack(table, _FULL, 8)
+        ids, short, origin = unpack(table, _OWN_BYTES + 1)
+        more_ids, full, _ = unpack(table, 8, _FULL)
+        ids, keys = np.concatenate([ids, more_ids]), np.concatenate([short >> _OWN_BITS << 60 | _key(origin, short), full])
         order = np.lexsort((keys, ids))
         ids, keys = ids[order], keys[order]
         starts = np.searchsorted(ids, names)

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 
 SCHEMA = "part long, ids array<long>, lengths array<int>, values array<long>"
 #: The form of ``pack``: about one byte for an id and ``width`` for a value.
-PACKED = "part long, kind int, steps binary, jumps array<long>, values binary"
+PACKED = "part long, kind long, steps binary, jumps array<long>, values binary"
 _JUMP = 255
 
 
@@ -62,11 +62,12 @@ def flat(table: pa.Table, name: str) -> np.ndarray:
     return np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in table.column(name).chunks])
 
 
-def pack(part: np.ndarray, ids: np.ndarray, values: np.ndarray, kind: int, width: int) -> pa.RecordBatch:
+def pack(part: np.ndarray, ids: np.ndarray, values: np.ndarray, width: int, kind: int | None = None) -> pa.RecordBatch:
     """One id and the ``width`` low bytes of a value for each entry.
 
     An id is told by its distance from the one before, in one byte where it is
-    small; so ids that are near each other should stand together.
+    small; so ids that are near each other should stand together.  Rows are
+    marked with ``kind``, by default with their part.
     """
     order = np.argsort(part, kind="stable")
     part, ids, values = part[order], ids[order].astype(np.int64), values[order]
@@ -80,7 +81,7 @@ def pack(part: np.ndarray, ids: np.ndarray, values: np.ndarray, kind: int, width
     low_bytes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8)[:, :width]
     arrays = [
         pa.array(part[cuts].astype(np.int64)),
-        pa.array(np.full(len(cuts), kind, np.int32)),
+        pa.array((part[cuts] if kind is None else np.full(len(cuts), kind)).astype(np.int64)),
         _binary(ends, np.where(far, _JUMP, distance).astype(np.uint8)),
         pa.ListArray.from_arrays(pa.array(jumps), pa.array(distance[far])),
         _binary(ends * width, low_bytes),
@@ -88,11 +89,13 @@ def pack(part: np.ndarray, ids: np.ndarray, values: np.ndarray, kind: int, width
     return pa.record_batch(arrays, ["part", "kind", "steps", "jumps", "values"])
 
 
-def unpack(table: pa.Table, kind: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """(ids, values) of the rows of one kind; the bytes left out are zero."""
-    table = table.filter(pc.equal(table.column("kind"), kind)).combine_chunks()
+def unpack(table: pa.Table, width: int, kind: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(ids, values, kinds) of the rows of one kind, by default of all that are
+    marked with a part; the bytes left out of the values are zero."""
+    kinds = table.column("kind")
+    table = table.filter(pc.greater_equal(kinds, 0) if kind is None else pc.equal(kinds, kind)).combine_chunks()
     if table.num_rows == 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     lengths = pc.binary_length(table.column("steps")).to_numpy().astype(np.int64)
     steps = _bytes(table, "steps")
     distance = steps.astype(np.int64)
@@ -102,7 +105,7 @@ def unpack(table: pa.Table, kind: int, width: int) -> tuple[np.ndarray, np.ndarr
     ids -= np.repeat(ids[starts] - distance[starts], lengths)
     values = np.zeros((len(ids), 8), np.uint8)
     values[:, :width] = _bytes(table, "values").reshape(-1, width)
-    return ids, values.reshape(-1).view(np.int64)
+    return ids, values.reshape(-1).view(np.int64), np.repeat(table.column("kind").to_numpy(), lengths)
 
 
 def _binary(ends: np.ndarray, data: np.ndarray) -> pa.Array:
