@@ -165,7 +165,8 @@ def roc_curve(scored: DataFrame, buckets: int = SCORE_BUCKETS) -> DataFrame:
     distinct score in descending order, where an inner point is dropped when
     the step into it equals the step out of it.  Models with one class only
     give no rows."""
-    cum = cumulative_from_top(score_counts(scored), buckets)
+    # Every branch below starts from the counts, so they are stored.
+    cum = cumulative_from_top(cut_lineage(score_counts(scored), "score-counts"), buckets)
     desc_in_bucket = Window.partitionBy("model", "bucket").orderBy(F.col("score").desc())
     cum = cum.withColumn("rn", F.row_number().over(desc_in_bucket)).withColumn(
         "next_pos", F.lead("pos").over(desc_in_bucket)

@@ -20,7 +20,7 @@ from attrition.operators.features import ChurnFrames
 from attrition.operators.windows import ChurnWindows
 from attrition.session import cut_lineage, fresh_dir
 from attrition.sources import csv_export, sinks
-from attrition.sources.tables import read_invoice_lines, read_retail_export
+from attrition.sources.tables import read_invoice_lines, read_retail_export, read_table
 from attrition.schema import FEATURE_COLUMNS
 
 
@@ -97,6 +97,31 @@ def run_etl(
     return EtlResult(path, vocab_path, start, end)
 
 
+def ingest_exports(lines: DataFrame, quarantine_path: str) -> DataFrame:
+    """Parse export lines ``(file_name, line_no, line)`` into typed invoice
+    lines, and write the rejected ones with their text and reason to
+    ``quarantine_path``.  The classified lines are stored, so each is parsed
+    once."""
+    classified = cut_lineage(csv_export.parse_export_lines(lines), "exports")
+    sinks.write_parquet(csv_export.quarantined_lines(classified), quarantine_path)
+    return csv_export.parsed_lines(classified)
+
+
+def run_etl_from_exports(lines: DataFrame, out_dir: str, **etl_options) -> EtlResult:
+    """The ETL over export lines; rejected lines go to
+    ``<out_dir>/quarantine.parquet``.  ``etl_options`` are those of
+    :func:`run_etl`."""
+    parsed = ingest_exports(lines, f"{out_dir.rstrip('/')}/quarantine.parquet")
+    return run_etl(parsed.drop("file_name", "line_no"), out_dir, **etl_options)
+
+
+def run_etl_from_csv(
+    spark: SparkSession, path: str, out_dir: str, reader_options: dict[str, str] | None = None, **etl_options
+) -> EtlResult:
+    """The ETL from a folder of CSV exports to the written features."""
+    return run_etl_from_exports(csv_export.read_export_files(spark, path, reader_options), out_dir, **etl_options)
+
+
 # --- reports that run the job into a fresh folder and read the data back ---
 
 
@@ -119,29 +144,24 @@ def etl_job_from_frame_output(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(result.data_path)
 
 
-def classified_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every export line classified and parsed, written once to the shared
-    folder: the parsed rows, the quarantine and the per-file counts are all
-    read from it, so each line is parsed exactly once."""
-    return cut_lineage(csv_export.parse_export_lines(read_retail_export(spark, data_dir)), "exports")
-
-
-def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed CSV export rows as raw invoice lines (quarantine left out)."""
-    return csv_export.parsed_lines(classified_exports(spark, data_dir)).drop("file_name", "line_no")
-
-
 def etl_job_csv_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """ETL from the raw CSV exports; returns the written rows."""
-    result = run_etl(export_lines(spark, data_dir), fresh_dir(spark, "etl-csv"))
+    result = run_etl_from_exports(read_retail_export(spark, data_dir), fresh_dir(spark, "etl-csv"))
+    return spark.read.parquet(result.data_path)
+
+
+def etl_export_history_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ETL from several years of monthly exports, whose column order changed
+    over time; returns the written rows."""
+    result = run_etl_from_exports(read_table(spark, data_dir, "export_history"), fresh_dir(spark, "etl-history"))
     return spark.read.parquet(result.data_path)
 
 
 def csv_ingest_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed invoice lines parsed from the CSV exports."""
-    return csv_export.parsed_lines(classified_exports(spark, data_dir))
+    return ingest_exports(read_retail_export(spark, data_dir), f"{fresh_dir(spark, 'ingest')}/quarantine.parquet")
 
 
 def csv_quarantine_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file: lines read, header, blank, parsed, quarantined."""
-    return csv_export.quarantine_report(classified_exports(spark, data_dir))
+    return csv_export.quarantine_report(csv_export.parse_export_lines(read_retail_export(spark, data_dir)))

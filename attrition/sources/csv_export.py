@@ -1,17 +1,19 @@
 """Reader for the shop's CSV export files.
 
 Each export file holds one calendar month of invoice lines: a header line,
-then one CSV record per line with the ten line columns.  Files arrive with
-blank lines, repeated headers, day-first or garbled values and short
+then one CSV record per line.  The header names the columns: their order may
+differ from file to file, and columns other than the ten line columns are
+ignored.  Files arrive with blank lines, repeated headers, day-first or garbled values and short
 records, so parsing is strict and line-based:
 
 * a record must match the CSV grammar (fields separated by commas; a field
-  in double quotes may hold commas and doubled quotes) and have exactly ten
-  fields;
+  in double quotes may hold commas and doubled quotes) and have as many
+  fields as the file's header;
 * the null tokens below are null in any column;
 * every non-null field must parse to its declared type (no type guessing);
 * blank lines are skipped; every other line after the header that fails a
-  rule goes to quarantine with the reason.
+  rule goes to quarantine with the reason, and so does every line of a file
+  whose header is missing or lacks one of the ten columns.
 
 Tokenising uses JVM regular expressions (``rlike`` / ``regexp_extract_all``)
 so lines are parsed inside whole-stage code generation, partition by
@@ -43,9 +45,10 @@ NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 EXPORT_LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
 
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+def read_export_files(spark: SparkSession, path: str, options: dict[str, str] | None = None) -> DataFrame:
     """Every file under ``path`` (local folder or object-store URI) as
-    ``(file_name, line_no, line)``.
+    ``(file_name, line_no, line)``.  ``options`` go to Spark's text reader
+    (``pathGlobFilter``, ``recursiveFileLookup``, ...).
 
     Lines are read with the splittable text source, so a large file is read
     by many tasks.  Each split's lines are numbered in read order (ids from
@@ -54,7 +57,7 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     row per (file, split), ordered by the split's byte offset -- is added as
     an offset.
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.options(**(options or {})).text(path).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -96,6 +99,27 @@ def _typed_fields() -> dict[str, F.Column]:
     }
 
 
+def _clean_token(t: F.Column) -> F.Column:
+    quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
+    v = F.when(quoted, F.regexp_replace(F.substring(t, 2, F.length(t) - 2), '""', '"')).otherwise(t)
+    return F.when(v.isin(NULL_TOKENS), F.lit(None).cast("string")).otherwise(v)
+
+
+def _tokens(line: F.Column) -> F.Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), F.lit(1))
+
+
+def header_positions(lines: DataFrame) -> DataFrame:
+    """Per file: ``positions`` of the ten line columns in its header (from 1)
+    and ``n_named``, the fields of the header.  Files whose header is missing
+    or lacks a column have no row."""
+    headers = lines.where(F.col("line_no") == 1).groupBy("file_name").agg(F.min("line").alias("header"))
+    named = headers.select("file_name", F.transform(_tokens(F.col("header")), _clean_token).alias("names"))
+    positions = F.array(*[F.array_position("names", F.lit(name)).cast("int") for name in LINE_COLUMNS])
+    found = named.select("file_name", positions.alias("positions"), F.size("names").alias("n_named"))
+    return found.where(F.forall("positions", lambda p: p > 0))
+
+
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Classify and parse ``(file_name, line_no, line)`` rows.
 
@@ -108,18 +132,16 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     outputs write the classified lines once and filter the stored table.
     """
     line = F.col("line")
-    tokens = lines.select(
+    # One row per file: the join strategy is left to adaptive execution.
+    tokens = lines.join(header_positions(lines), "file_name", "left").select(
         "file_name",
         "line_no",
         "line",
+        "positions",
+        "n_named",
         line.rlike(LINE_PATTERN).alias("well_formed"),
-        F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), F.lit(1)).alias("tokens"),
+        _tokens(line).alias("tokens"),
     )
-    def clean_token(t: F.Column) -> F.Column:
-        quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
-        v = F.when(quoted, F.regexp_replace(F.substring(t, 2, F.length(t) - 2), '""', '"')).otherwise(t)
-        return F.when(v.isin(NULL_TOKENS), F.lit(None).cast("string")).otherwise(v)
-
     # One higher-order transform over the token array keeps the generated
     # code small however many columns a record has.
     cleaned_tokens = tokens.select(
@@ -127,14 +149,16 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         "line_no",
         "line",
         "well_formed",
+        "n_named",
         F.size("tokens").alias("n_fields"),
-        F.transform("tokens", clean_token).alias("values"),
+        F.transform("positions", lambda p: _clean_token(F.get(F.col("tokens"), p - 1))).alias("values"),
     )
     cleaned = cleaned_tokens.select(
         "file_name",
         "line_no",
         "line",
         "well_formed",
+        "n_named",
         "n_fields",
         *[F.get(F.col("values"), i).alias(f"f{i}") for i in range(len(LINE_COLUMNS))],
     )
@@ -144,6 +168,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         "line_no",
         "line",
         "well_formed",
+        "n_named",
         "n_fields",
         *[F.col(f"f{i}").isNotNull().alias(f"has{i}") for i in range(len(LINE_COLUMNS))],
         *[typed[name].alias(name) for name in LINE_COLUMNS],
@@ -152,12 +177,13 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     bad = F.lit(None).cast("string")
     for i, name in reversed(list(enumerate(LINE_COLUMNS))):
         bad = F.when(F.col(f"has{i}") & F.col(name).isNull(), F.lit(f"bad_{name}")).otherwise(bad)
-    is_header = F.col("line_no") == 1
+    is_header = (F.col("line_no") == 1) & F.col("n_named").isNotNull()
     is_blank = F.col("line") == ""
     reason = (
         F.when(is_header | is_blank, F.lit(None))
+        .when(F.col("n_named").isNull(), F.lit("bad_header"))
         .when(~F.col("well_formed"), F.lit("malformed_quotes"))
-        .when(F.col("n_fields") != len(LINE_COLUMNS), F.lit("field_count"))
+        .when(F.col("n_fields") != F.col("n_named"), F.lit("field_count"))
         .otherwise(bad)
     )
     with_reason = values.select("*", reason.alias("reason"))

@@ -79,6 +79,24 @@ def test_read_files_round_trip(spark, tmp_path):
     assert parsed.count() == 4 + 2
 
 
+def test_columns_follow_the_header(spark):
+    """Made-up files with the columns in another order, with one more column,
+    and with a header that lacks one."""
+    names = HEADER.split(",")
+    values = LINES[1].replace('"MUG, RED"', "MUG").split(",")
+    turned = [",".join(["Till", *reversed(names)]), ",".join(["", *reversed(values)]), ",".join(reversed(values))]
+    lacking = [",".join(names[1:]), ",".join(values[1:]), ""]
+    files = {"plain": [HEADER, ",".join(values)], "turned": turned, "lacking": lacking}
+    rows = [(name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)]
+    done = csv_export.parse_export_lines(spark.createDataFrame(rows, csv_export.EXPORT_LINE_SCHEMA))
+    kinds = {(r.file_name, r.line_no): (r.kind, r.reason) for r in done.collect()}
+    assert kinds["turned", 2] == ("parsed", None) and kinds["turned", 3] == ("quarantined", "field_count")
+    assert kinds["lacking", 1] == kinds["lacking", 2] == ("quarantined", "bad_header")
+    assert kinds["lacking", 3] == ("blank", None)
+    parsed = {r.file_name: tuple(r)[2:] for r in csv_export.parsed_lines(done).collect()}
+    assert parsed["plain"] == parsed["turned"] and parsed["plain"][0] == "1"
+
+
 def test_line_numbers_survive_file_splits(spark, tmp_path):
     # Made-up lines; small split size forces several splits per file.
     folder = tmp_path / "big"

@@ -35,6 +35,29 @@ def test_etl_from_frame_equals_raw_run(spark, small_dir, tmp_path):
     assert ra == rb
 
 
+def test_etl_from_csv_folder(spark, small_dir, tmp_path):
+    """Invoice lines written as made-up monthly exports give the features of the
+    lines themselves; a broken line is set aside with its reason."""
+    lines = read_invoice_lines(spark, small_dir)
+    rows = lines.withColumn("IsCancelled", F.initcap(F.col("IsCancelled").cast("string"))).toPandas()
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    for k, (month, part) in enumerate(rows.groupby(rows["InvoiceDate"].dt.strftime("%Y%m"))):
+        part = part[list(reversed(part.columns))] if k % 2 else part
+        part.to_csv(folder / f"{month}.csv", index=False, date_format="%Y-%m-%d %H:%M:%S")
+    (folder / "broken.csv").write_text("InvoiceNo,Country\n1,Spain\n")
+    (folder / "notes.txt").write_text("left out by the reader option\n")
+    done = etl.run_etl_from_csv(spark, str(folder), str(tmp_path / "out"), {"pathGlobFilter": "*.csv"})
+    want = etl.run_etl(lines, str(tmp_path / "want"))
+    assert os.path.basename(done.data_path) == os.path.basename(want.data_path)
+    got = sorted(map(tuple, spark.read.parquet(done.data_path).collect()))
+    assert got == sorted(map(tuple, spark.read.parquet(want.data_path).collect())) and got
+    rejected = spark.read.parquet(str(tmp_path / "out" / "quarantine.parquet")).collect()
+    assert {(r.file_name, r.line, r.reason) for r in rejected} == {
+        ("broken.csv", "InvoiceNo,Country", "bad_header"), ("broken.csv", "1,Spain", "bad_header")
+    }
+
+
 def test_etl_encoded_writes_vocabulary(spark, small_dir, tmp_path):
     res = etl.run_etl(read_invoice_lines(spark, small_dir), str(tmp_path / "e"), encode=True)
     vocab = spark.read.parquet(res.encoder_path).orderBy("position").collect()
