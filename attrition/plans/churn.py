@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from attrition.operators import cleaning, daily, features, windows
+from attrition.operators import cleaning, daily, features, retention, windows
 from attrition.operators.features import ChurnFrames
 from attrition.operators.windows import ChurnWindows
 from attrition.session import cut_lineage
@@ -157,3 +157,18 @@ def customer_churn_history_report(spark: SparkSession, data_dir: str) -> DataFra
 def customer_window_trajectory_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window-over-window change per customer across the 3-month windows."""
     return features.customer_window_trajectory(churn_frames(spark, data_dir).features())
+
+
+def churn_by_country_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per window and customer country."""
+    return retention.churn_by_country(churn_frames(spark, data_dir))
+
+
+def cohort_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new customers who buy again in later months."""
+    return retention.cohort_retention(daily_table(spark, data_dir))
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature statistics per window against the training windows."""
+    return retention.feature_drift(churn_features_table(spark, data_dir))

@@ -292,3 +292,63 @@ CUSTOMER_WINDOW_TRAJECTORY_SQL = (
 FROM features
 WINDOW w AS (PARTITION BY CustomerID ORDER BY window_id)"""
 )
+
+CHURN_BY_COUNTRY_SQL = (
+    _P33
+    + """, home AS (
+  SELECT window_id, CustomerID, trim(Country, ' ') AS country FROM obs
+  QUALIFY row_number() OVER (PARTITION BY window_id, CustomerID ORDER BY InvoiceDate, trim(Country, ' ')) = 1
+)
+SELECT window_id, country, count(*) AS customers, CAST(sum(churn) AS BIGINT) AS churned, sum(churn) / count(*) AS churn_rate
+FROM features JOIN home USING (window_id, CustomerID) GROUP BY window_id, country"""
+)
+
+COHORT_RETENTION_SQL = (
+    "WITH"
+    + CLEAN_CTE
+    + ","
+    + DAILY_GROUPS_CTE
+    + ","
+    + DAILY_CTE
+    + """,
+buys AS (SELECT CustomerID, CAST(date_trunc('month', InvoiceDate) AS DATE) AS m, Total_value FROM daily WHERE Items_net > 0),
+born AS (SELECT CustomerID, min(m) AS cohort_month FROM buys GROUP BY CustomerID),
+sizes AS (SELECT cohort_month, count(*) AS customers FROM born GROUP BY cohort_month),
+grid AS (
+  SELECT cohort_month, customers,
+    unnest(range(0, date_diff('month', cohort_month, (SELECT max(m) FROM buys)) + 1)) AS month_offset
+  FROM sizes
+),
+spent AS (
+  SELECT cohort_month, date_diff('month', cohort_month, m) AS month_offset, count(DISTINCT CustomerID) AS active, sum(Total_value) AS v
+  FROM buys JOIN born USING (CustomerID) GROUP BY ALL
+)
+SELECT cohort_month, CAST(month_offset AS INTEGER) AS month_offset, customers, coalesce(active, 0) AS active,
+  coalesce(active, 0) / customers AS retention, CAST(coalesce(v, 0) AS DECIMAL(38,3)) AS total_value
+FROM grid LEFT JOIN spent USING (cohort_month, month_offset)"""
+)
+
+
+def _feature_drift_sql() -> str:
+    from attrition.schema import FEATURE_COLUMNS
+
+    wide = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in FEATURE_COLUMNS)
+    quartiles = "quantile_cont(value, 0.25), quantile_cont(value, 0.5), quantile_cont(value, 0.75)"
+    return (
+        _P33
+        + f""", wide AS (SELECT window_id, {wide} FROM features),
+long AS (SELECT * FROM wide UNPIVOT INCLUDE NULLS (value FOR feature IN ({", ".join(FEATURE_COLUMNS)}))),
+own(window_id, feature, n, mean, q1, median, q3) AS (
+  SELECT window_id, feature, count(value), avg(value), {quartiles} FROM long GROUP BY window_id, feature
+),
+train(feature, train_mean, train_q1, train_median, train_q3) AS (
+  SELECT feature, avg(value), {quartiles} FROM long
+  WHERE window_id < (SELECT max(window_id) FROM features) - 1 GROUP BY feature
+)
+SELECT window_id, feature, n, mean, q1, median, q3, train_mean, train_q1, train_median, train_q3,
+  median < train_q1 OR median > train_q3 AS drifted
+FROM own LEFT JOIN train USING (feature)"""
+    )
+
+
+FEATURE_DRIFT_SQL = _feature_drift_sql()

@@ -48,8 +48,10 @@ def refresh_features(
     obs_months: int = 3,
     label_months: int = 3,
     threshold: float = DEFAULT_THRESHOLD,
+    rebuild: bool = False,
 ) -> T.StructType:
-    """Recompute the windows affected by ``touched_days``; returns the
+    """Recompute the windows affected by ``touched_days``, or all of them with
+    ``rebuild``; returns the
     feature schema (for reading the table back)."""
     daily = read_daily(spark, state_dir)
     cal_rows = [tuple(r) for r in windows.window_calendar(daily, ChurnWindows(obs_months, label_months)).collect()]
@@ -60,7 +62,7 @@ def refresh_features(
         else set()
     )
     new = set(cal_rows)
-    moved = bool(old - new)
+    moved = rebuild or bool(old - new)
     days = set(touched_days)
     affected = [
         r[0]

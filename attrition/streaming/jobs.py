@@ -98,7 +98,7 @@ def start_features_stream(
     return writer.start()
 
 
-def merge_nightly_batch(lines: DataFrame, state_dir: str, key: str = "day") -> list:
+def merge_nightly_batch(lines: DataFrame, state_dir: str, key: str = "day", rebuild: bool = False) -> list:
     """Upsert one delivery of raw lines into the stored daily table.
 
     Lines are keyed by the calendar date they landed (``ingested_at``), so a
@@ -106,12 +106,13 @@ def merge_nightly_batch(lines: DataFrame, state_dir: str, key: str = "day") -> l
     merged rewrites the same partitions with the same content.  A night
     must be delivered whole (all its lines up to the run's cut-off).  With
     ``key="month"`` lines are keyed by landing month instead, for runs that
-    always re-deliver whole landing months (fewer, larger partitions)."""
+    always re-deliver whole landing months (fewer, larger partitions).  With ``rebuild``
+    the delivery replaces all that was stored."""
     landed = lines.withColumn(
         "landed", F.to_date("ingested_at") if key == "day" else F.trunc(F.to_date("ingested_at"), "month")
     ).drop("ingested_at")
     cleaned = clean_transactions(landed, carry=["landed"])
-    return merge_lines(cleaned, state_dir, "landed")
+    return merge_lines(cleaned, state_dir, "landed", rebuild)
 
 
 def _cutoff_path(state_dir: str) -> str:
@@ -132,7 +133,8 @@ def run_incremental(
     landing months from the previous run's cut-off onwards are re-merged
     (each whole up to the new cut-off), so a run reads the new deliveries,
     not the history.  The windows they touch are then refreshed.  Running
-    again with the same cut-off leaves the same table.
+    again with the same cut-off leaves the same table.  An earlier cut-off than
+    the previous one builds the state anew, without the lines that landed later.
     """
     spark = lines.sparkSession
     seen = lines.where(F.col("ingested_at") <= F.lit(cutoff))
@@ -140,10 +142,11 @@ def run_incremental(
     if path_exists(spark, _cutoff_path(state_dir)):
         row = spark.read.parquet(_cutoff_path(state_dir)).first()
         previous = row["cutoff"] if row else None
-    if previous is not None and previous <= cutoff:
+    back = previous is not None and previous > cutoff
+    if previous is not None and not back:
         start = F.trunc(F.to_date(F.lit(previous)), "month")
         seen = seen.where(F.trunc(F.to_date("ingested_at"), "month") >= start)
-    days = merge_nightly_batch(seen, state_dir, key="month")
-    schema = refresh_features(spark, state_dir, days, obs_months, label_months, threshold)
+    days = merge_nightly_batch(seen, state_dir, key="month", rebuild=back)
+    schema = refresh_features(spark, state_dir, days, obs_months, label_months, threshold, rebuild=back)
     spark.createDataFrame([(cutoff,)], "cutoff timestamp_ntz").write.mode("overwrite").parquet(_cutoff_path(state_dir))
     return schema

@@ -49,10 +49,11 @@ def daily_path(state_dir: str) -> str:
     return f"{state_dir.rstrip('/')}/daily"
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, *partition_cols: str) -> None:
+def _overwrite(df: DataFrame, path: str, *partition_cols: str, whole: bool = False) -> None:
+    """Replace the partitions that ``df`` has, or the ``whole`` table."""
     (
         df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
     )
@@ -65,26 +66,27 @@ def store_schema(batch_col: str, batch_type: T.DataType) -> T.StructType:
     )
 
 
-def merge_lines(batch: DataFrame, state_dir: str, batch_col: str) -> list:
+def merge_lines(batch: DataFrame, state_dir: str, batch_col: str, rebuild: bool = False) -> list:
     """Merge one batch of cleaned lines (with a ``batch_col`` column naming
     the delivery it belongs to) into the state; returns the days touched.
 
     The days touched are at most the trading days of the batch, a list
-    bounded by the date span.
+    bounded by the date span.  With ``rebuild`` the batch replaces all that
+    the state held.
     """
     spark = batch.sparkSession
     month = F.trunc(F.col("InvoiceDate"), "month")
     rows = batch.where(F.col("InvoiceDate").isNotNull()).withColumn("InvoiceMonth", month)
-    _dynamic_overwrite(rows, store_path(state_dir), "InvoiceMonth", batch_col)
+    _overwrite(rows, store_path(state_dir), "InvoiceMonth", batch_col, whole=rebuild)
     days = [r["InvoiceDate"] for r in rows.select("InvoiceDate").distinct().collect()]
-    if not days:
+    if not days and not rebuild:
         return []
     months = sorted({d.replace(day=1) for d in days})
     batch_type = batch.schema[batch_col].dataType
     store = spark.read.schema(store_schema(batch_col, batch_type)).parquet(store_path(state_dir))
     touched = store.where(F.col("InvoiceMonth").isin(months)).drop(batch_col, "InvoiceMonth")
     groups = daily_groups(touched).withColumn("InvoiceMonth", month)
-    _dynamic_overwrite(groups.select(*[f.name for f in DAILY_SCHEMA.fields]), daily_path(state_dir), "InvoiceMonth")
+    _overwrite(groups.select(*[f.name for f in DAILY_SCHEMA.fields]), daily_path(state_dir), "InvoiceMonth", whole=rebuild)
     return days
 
 

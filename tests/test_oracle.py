@@ -32,6 +32,9 @@ CASES = {
     "churn_rate_by_threshold": (churn.churn_rate_by_threshold_report, churn_sql.CHURN_RATE_BY_THRESHOLD_SQL),
     "customer_churn_history": (churn.customer_churn_history_report, churn_sql.CUSTOMER_CHURN_HISTORY_SQL),
     "customer_window_trajectory": (churn.customer_window_trajectory_report, churn_sql.CUSTOMER_WINDOW_TRAJECTORY_SQL),
+    "churn_by_country": (churn.churn_by_country_report, churn_sql.CHURN_BY_COUNTRY_SQL),
+    "cohort_retention": (churn.cohort_retention_report, churn_sql.COHORT_RETENTION_SQL),
+    "feature_drift": (churn.feature_drift_report, churn_sql.FEATURE_DRIFT_SQL),
     "roc_auc": (scores.roc_auc_report, scores_sql.ROC_AUC_SQL),
     "binary_metrics": (scores.binary_metrics_report, scores_sql.BINARY_METRICS_SQL),
     "threshold_metrics": (scores.threshold_metrics_report, scores_sql.THRESHOLD_METRICS_SQL),
