@@ -23,8 +23,10 @@ from attrition.session import cut_lineage
 
 # Number of ordered score buckets used for running sums.
 SCORE_BUCKETS = 65_536
-# Number of score bins for the binned ROC-AUC.
-AUC_BINS = 10_000
+# Number of score bins of each class for the binned ROC-AUC.
+AUC_BINS = 256
+# percentile_approx accuracy: rank error at most n / accuracy.
+AUC_ACCURACY = 10_000
 # Preferred order of the project's candidate models, used to break ties.
 MODEL_ORDER = ["logistic_regression", "random_forest", "boosted_depthwise", "boosted_leafwise"]
 
@@ -126,38 +128,32 @@ def roc_auc(scored: DataFrame, buckets: int = SCORE_BUCKETS) -> DataFrame:
     return _auc_from_counts(score_counts(scored), buckets)
 
 
-def roc_auc_binned(scored: DataFrame, bins: int = AUC_BINS, tolerance: float = 0.01) -> DataFrame:
-    """ROC-AUC per model from scores cut into ``bins`` equal-width bins of
-    [0, 1], counting pairs within a bin as ties.
+def roc_auc_binned(scored: DataFrame, bins: int = AUC_BINS) -> DataFrame:
+    """ROC-AUC per model from the scores of each class cut into ``bins`` bins of
+    equal row count, each standing for its middle score.
 
-    That shortcut is off by at most half the share of (positive, negative)
-    pairs that fall in one bin, which the same pass measures.  Models whose
-    bound exceeds ``tolerance`` (scores packed into a few bins) are
-    recomputed exactly, so every result is within ``tolerance`` of the exact
-    AUC.  The per-model bounds (one row per model) decide this on the
-    driver; the binned work is over at most ``models x bins`` rows.
+    Heavily tied scores fill whole bins, so they stay ties.  A class is misjudged by at
+    most half a bin and the rank error of the quantile sketch, wherever its
+    scores crowd, so the result is within ``1 / bins + 2 / AUC_ACCURACY`` of the
+    exact AUC.  One pass, and memory per model is bounded; null with one class.
     """
-    binned = scored.withColumn("bin", _bucket(F.col("score"), bins))
-    per_bin = binned.groupBy("model", "bin").agg(
-        F.count_if(F.col("label") == 1).alias("pos"),
-        F.count_if(F.col("label") == 0).alias("neg"),
-    )
-    # The per-bin counts (at most models x bins rows) feed both the bound
-    # check and the result, so they are stored rather than recomputed.
-    per_bin = cut_lineage(per_bin, "score-bins")
-    counts = per_bin.select("model", F.col("bin").cast("double").alias("score"), "pos", "neg")
-    auc = _auc_from_counts(counts, buckets=1)
-    bound = per_bin.groupBy("model").agg(
-        F.try_divide(
-            F.lit(0.5) * F.sum(F.col("pos") * F.col("neg")), F.sum("pos").cast("double") * F.sum("neg")
-        ).alias("bound")
+    middles = [(i + 0.5) / bins for i in range(bins)]
+
+    def bin_scores(label: int) -> F.Column:
+        return F.percentile_approx(F.when(F.col("label") == label, F.col("score")), middles, AUC_ACCURACY)
+
+    per_model = scored.groupBy("model").agg(
+        F.count_if(F.col("label") == 1).alias("positives"),
+        F.count_if(F.col("label") == 0).alias("negatives"),
+        bin_scores(1).alias("_pos"),
+        bin_scores(0).alias("_neg"),
     )
-    loose = [r["model"] for r in bound.where(F.col("bound") > F.lit(tolerance)).select("model").collect()]
-    result = auc.where(~F.col("model").isin(loose)) if loose else auc
-    if loose:
-        exact = roc_auc(scored.where(F.col("model").isin(loose)))
-        result = result.unionByName(exact)
-    return result.select("model", "positives", "negatives", "auc")
+
+    def beaten(p: F.Column) -> F.Column:
+        return F.aggregate("_neg", F.lit(0.0), lambda wins, q: wins + F.when(q < p, 1.0).when(q == p, 0.5).otherwise(0.0))
+
+    wins = F.aggregate("_pos", F.lit(0.0), lambda total, p: total + beaten(p))
+    return per_model.select("model", "positives", "negatives", (wins / F.lit(float(bins * bins))).alias("auc"))
 
 
 def roc_curve(scored: DataFrame, buckets: int = SCORE_BUCKETS) -> DataFrame:

@@ -8,16 +8,21 @@ Exact quartiles are found by refining an approximate answer (see
 when one window holds a large share of the rows; :func:`tukey_bounds_approx`
 stops after the approximate step.
 
-The fence table has one row per window and is broadcast to clip the rows.
+The fence table has one row per window.  It is stored before it is joined to
+the rows, so Spark knows its size and broadcasts it only when it is small.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add, or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrition.functions.columns import clip_to
 from attrition.schema import FEATURE_COLUMNS
+from attrition.session import cut_lineage
 
 TUKEY_FACTOR = 1.5
 # percentile_approx accuracy: rank error at most n / accuracy.
@@ -46,88 +51,66 @@ def exact_quartiles(
     probabilities: tuple[float, ...] = (0.25, 0.75),
     accuracy: int = APPROX_ACCURACY,
 ) -> DataFrame:
-    """Exact linearly interpolated quantiles of ``value`` per group, with
-    memory bounded per group.
-
-    1. ``percentile_approx`` (rank error at most ``n / accuracy``) brackets
-       each target position ``p (n - 1)`` between two values ``lo`` and
-       ``hi`` asked at ``p -/+ 3 / accuracy``, so their ranks lie at least
-       ``2 n / accuracy`` below and above it.  Groups with at most
-       ``4 * accuracy`` values are not bracketed: all their values are
-       candidates, which is already a bounded set.
-    2. One pass counts the values below ``lo`` and aggregates the values
-       inside ``[lo, hi]`` to ``(value, count)`` pairs -- at most about
-       ``4 n / accuracy`` distinct values per group, whatever the group
-       size, since they lie between two order statistics.
-    3. Running counts over those few candidates give the order statistics at
-       ``floor`` and ``ceil`` of the position, which are interpolated.
-
-    Returns ``group_cols``, ``n`` (non-null values) and one column ``q<i>``
-    per probability; with ``n = 0`` the quantiles are null.
+    """Exact linearly interpolated quantiles of ``value`` per group, by one
+    method for groups of every size.
+
+    1. ``percentile_approx`` (rank error at most ``n / accuracy``) gives a
+       narrow band ``[lo, hi]`` around each target position ``p (n - 1)``,
+       asked at ``p -/+ 3 / accuracy``.
+    2. One pass counts the distinct values inside the bands and reduces each
+       stretch between them to its count, smallest and largest value.  That
+       leaves about ``6 n / accuracy`` rows per group and probability.
+    3. Running counts over these rows give the order statistics at ``floor``
+       and ``ceil`` of the position, which are interpolated.  In a small group
+       one of them can lie just outside its band; it is then the smallest or
+       largest value of the stretch beside it.
+
+    ``probabilities`` must ascend.  Returns ``group_cols``, ``n`` (non-null
+    values) and one column ``q<i>`` per probability; with ``n = 0`` the
+    quantiles are null.
     """
     delta = 3.0 / accuracy
-    small = F.col("n") <= F.lit(4 * accuracy)
-    asks = []
-    for p in probabilities:
-        asks += [max(p - delta, 0.0), min(p + delta, 1.0)]
-    approx = long.groupBy(*group_cols).agg(
-        F.count("value").alias("n"),
-        F.percentile_approx("value", asks, accuracy).alias("_a"),
-    )
-    brackets = approx.select(
-        *group_cols,
-        "n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("qi"),
-                        (F.lit(p) * (F.col("n") - 1)).alias("pos"),
-                        F.when(small | F.lit(p - delta <= 0), F.lit(None).cast("double"))
-                        .otherwise(F.col("_a")[2 * i])
-                        .alias("lo"),
-                        F.when(small | F.lit(p + delta >= 1), F.lit(None).cast("double"))
-                        .otherwise(F.col("_a")[2 * i + 1])
-                        .alias("hi"),
-                    )
-                    for i, p in enumerate(probabilities)
-                ]
-            )
-        ).alias("b"),
-    ).select(*group_cols, "n", "b.*")
-    # Brackets: one row per group and probability (groups x probabilities),
-    # joined to the values on the group key.
-    values = long.where(F.col("value").isNotNull()).join(F.broadcast(brackets), group_cols)
-    lo, hi, v = F.col("lo"), F.col("hi"), F.col("value")
-    below = values.groupBy(*group_cols, "qi").agg(F.count_if(lo.isNotNull() & (v < lo)).alias("below"))
-    inside = (
-        values.where((lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi)))
-        .groupBy(*group_cols, "qi", "pos", "value")
-        .agg(F.count(F.lit(1)).alias("cnt"))
+    asks = [min(max(ask, 0.0), 1.0) for p in probabilities for ask in (p - delta, p + delta)]
+    # One row per group; stored, so that its real size decides how it is joined.
+    groups = cut_lineage(
+        long.groupBy(*group_cols).agg(
+            F.count("value").alias("n"), F.percentile_approx("value", asks, accuracy).alias("_band")
+        ),
+        "quantile-bands",
     )
-    w = Window.partitionBy(*group_cols, "qi").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = inside.join(below, group_cols + ["qi"]).withColumn(
-        "start", F.col("below") + F.coalesce(F.sum("cnt").over(w), F.lit(0))
+    v = F.col("value")
+    band = [(F.col("_band")[2 * i], F.col("_band")[2 * i + 1]) for i in range(len(probabilities))]
+    in_band = reduce(or_, [v.between(lo, hi) for lo, hi in band])
+    stretch = reduce(add, [(v > hi).cast("int") for _, hi in band])
+    rows = (
+        long.where(v.isNotNull())
+        .join(groups, group_cols)
+        .groupBy(*group_cols, "n", stretch.alias("_stretch"), F.when(in_band, v).alias("_value"))
+        .agg(F.count(F.lit(1)).alias("cnt"), F.min(v).alias("low"), F.max(v).alias("high"))
     )
-    k_lo, k_hi = F.floor("pos"), F.ceil("pos")
-
-    def covers(k: F.Column) -> F.Column:
-        return (F.col("start") <= k) & (k < F.col("start") + F.col("cnt"))
+    before = Window.partitionBy(*group_cols).orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("start", F.coalesce(F.sum("cnt").over(before), F.lit(0)))
+
+    def value_at(k: F.Column) -> F.Column:
+        last = F.col("start") + F.col("cnt") - 1
+        known = (
+            F.when((k == F.col("start")) | (F.col("low") == F.col("high")), F.col("low"))
+            .when(k == last, F.col("high"))
+            .otherwise(F.raise_error(F.lit("a quantile lies outside its band: lower the accuracy")).cast("double"))
+        )
+        return F.max(F.when(k.between(F.col("start"), last), known))
 
-    picked = ranked.groupBy(*group_cols, "qi").agg(
-        F.first("pos").alias("pos"),
-        F.max(F.when(covers(k_lo), F.col("value"))).alias("v_lo"),
-        F.max(F.when(covers(k_hi), F.col("value"))).alias("v_hi"),
-    )
-    q = picked.select(
-        *group_cols,
-        "qi",
-        (F.col("v_lo") + (F.col("pos") - F.floor("pos")) * (F.col("v_hi") - F.col("v_lo"))).alias("q"),
-    )
-    wide = q.groupBy(*group_cols).agg(
-        *[F.max(F.when(F.col("qi") == i, F.col("q"))).alias(f"q{i}") for i in range(len(probabilities))]
-    )
-    return approx.select(*group_cols, "n").join(wide, group_cols, "left")
+    ends = []
+    for i, p in enumerate(probabilities):
+        position = F.lit(p) * (F.col("n") - 1)
+        ends += [value_at(F.floor(position)).alias(f"_lo{i}"), value_at(F.ceil(position)).alias(f"_hi{i}")]
+    picked = rows.groupBy(*group_cols).agg(*ends)
+    quantiles = []
+    for i, p in enumerate(probabilities):
+        position = F.lit(p) * (F.col("n") - 1)
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        quantiles.append((lo + (position - F.floor(position)) * (hi - lo)).alias(f"q{i}"))
+    return groups.join(picked, group_cols, "left").select(*group_cols, "n", *quantiles)
 
 
 def tukey_bounds(
@@ -189,7 +172,7 @@ def winsorize_with(
         *[F.first(F.when(F.col("feature") == c, F.col("lower")), ignorenulls=True).alias(f"{c}__lo") for c in cols],
         *[F.first(F.when(F.col("feature") == c, F.col("upper")), ignorenulls=True).alias(f"{c}__hi") for c in cols],
     )
-    joined = df.join(F.broadcast(wide), group_col, "left")
+    joined = df.join(cut_lineage(wide, "fences"), group_col, "left")
     out = []
     for name in df.columns:
         if name in cols:

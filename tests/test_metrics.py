@@ -89,9 +89,26 @@ def test_leaderboard_ties_follow_model_order(spark):
     assert best.model == "logistic_regression"
 
 
-def test_binned_auc_falls_back_when_scores_share_bins(spark):
-    # Made-up scores packed inside one bin: the binned shortcut alone would
-    # report 0.5; the bound forces the exact computation.
+def test_binned_auc_tells_scores_apart_that_nearly_agree(spark):
+    # Made-up scores packed into a millionth: bins of equal width would report 0.5.
     rows = [("m", l, 0.70001 + s * 1e-6) for l, s in ROWS]
     df = spark.createDataFrame(rows, "model string, label int, score double")
     assert metrics.roc_auc_binned(df).first().auc == pytest.approx(0.78125)
+
+
+def test_binned_auc_is_close_where_scores_crowd(spark):
+    import numpy as np
+    import pandas as pd
+
+    rng = np.random.default_rng(2)
+    label = rng.integers(0, 2, 20_000)
+    crowded = 0.999 + 1e-6 * (rng.random(20_000) + 0.4 * label)
+    tied = np.where(rng.random(20_000) < 0.7, 0.5, np.round(rng.random(20_000) * 0.5 + 0.5 * label, 2))
+    rows = pd.concat(pd.DataFrame({"model": m, "label": label, "score": s}) for m, s in (("crowded", crowded), ("tied", tied)))
+    scored = spark.createDataFrame(rows)
+    exact = {r.model: r for r in metrics.roc_auc(scored).collect()}
+    binned = metrics.roc_auc_binned(scored).collect()
+    assert len(binned) == 2
+    for r in binned:
+        assert (r.positives, r.negatives) == (exact[r.model].positives, exact[r.model].negatives)
+        assert r.auc == pytest.approx(exact[r.model].auc, abs=0.01)

@@ -90,10 +90,28 @@ def test_exact_quartiles_with_brackets_match_numpy(spark, kind):
         vals = np.concatenate([np.zeros(n - 50), rng.random(50) * 1e6])
     rows = [(1, "x", float(v)) for v in vals] + [(1, "x", None), (2, "x", 3.0)]
     long = spark.createDataFrame(rows, "window_id int, feature string, value double")
-    # accuracy 100: groups above 400 values go through the bracketed path.
+    # accuracy 100: narrow bands in a group of this size.
     got = {r.window_id: r for r in outliers.exact_quartiles(long, ["window_id", "feature"], accuracy=100).collect()}
     q1, q3 = np.percentile(vals, [25, 75])
     assert got[1].n == n
     assert got[1].q0 == pytest.approx(q1, rel=1e-12, abs=1e-9)
     assert got[1].q1 == pytest.approx(q3, rel=1e-12, abs=1e-9)
     assert (got[2].q0, got[2].q1) == (3.0, 3.0)
+
+
+def test_exact_quartiles_at_every_group_size(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    sizes = [*range(1, 40), 1001, 60_000]
+    groups = {n: rng.permutation(n) * 1.5 for n in sizes}
+    import pandas as pd
+
+    rows = pd.DataFrame(
+        {"window_id": np.repeat(sizes, sizes), "feature": "x", "value": np.concatenate([groups[n] for n in sizes])}
+    )
+    found = outliers.exact_quartiles(spark.createDataFrame(rows), ["window_id", "feature"], (0.25, 0.5, 0.75)).collect()
+    assert len(found) == len(sizes)
+    for r in found:
+        want = np.percentile(groups[r.window_id], [25, 50, 75])
+        assert (r.q0, r.q1, r.q2) == pytest.approx(tuple(want), rel=1e-12), r.window_id
