@@ -4,12 +4,12 @@ from pyspark.sql import functions as F
 
 from attrition.operators import metrics, quality, sampling
 from attrition.schema import CHURN_FEATURE_COLUMNS, CLEAN_LINE_SCHEMA
-from attrition.sources.csv_export import parse_export_lines
+from attrition.sources.csv_export import HEADER, parse_export_lines
 
 
 def test_csv_line_with_an_empty_first_field(spark):
-    rows = [("f", 2, ",A1,Cup,2,2022-01-03 10:00:00,1.50,17850.0,Spain,False,3.00"), ("f", 3, "1,A1,Cup,2,2022-01-03 10:00:00,1.50,17850d,Spain,False,3.00")]
-    first, second = parse_export_lines(spark.createDataFrame(rows, "file_name string, line_no bigint, line string")).orderBy("line_no").collect()
+    rows = [("f", 1, HEADER), ("f", 2, ",A1,Cup,2,2022-01-03 10:00:00,1.50,17850.0,Spain,False,3.00"), ("f", 3, "1,A1,Cup,2,2022-01-03 10:00:00,1.50,17850d,Spain,False,3.00")]
+    _, first, second = parse_export_lines(spark.createDataFrame(rows, "file_name string, line_no bigint, line string")).orderBy("line_no").collect()
     assert (first["kind"], first["InvoiceNo"], first["StockCode"], first["CustomerID"]) == ("parsed", None, "A1", 17850.0)
     assert second["kind"] == "quarantined"
 
