@@ -1,14 +1,15 @@
 """Quality rules whose cutoffs keep the risk of rejecting good text under a bound.
 
 A rule rejects a document when one of its signals (share of symbols, of shouted
-words, of repeated lines, ...) is above a cutoff.  Cutoffs are chosen for each
-stratum, such as a language, from labelled documents: the lowest cutoff of a
-fixed grid for which an exact binomial test shows that the rule rejects less
-than its part of ``risk`` of the good documents.  Cutoffs are tested from the highest
-down to the first that fails, and the error ``doubt`` is divided by the number of
-such sequences (strata times signals), so with probability 1 - ``doubt`` all
-chosen rules keep their bounds at once.  A stratum with too few
-labels gets no rule and keeps its documents.
+words, of repeated lines, ...) is above a cutoff.  All rules stand in one fixed
+order, from those that hardly any good text breaks to strict ones, and each
+stratum, such as a language, uses them up to a place of its own.  That place comes
+from labelled documents: an exact binomial test must show that the rules up to it
+together reject less than ``risk`` of the good documents.  Places are tested in
+order up to the first that fails, so only the number of strata divides the error
+``doubt``: with probability 1 - ``doubt`` all strata keep the bound at once.  With
+four strata, the default bound needs 217 good documents in a stratum; one with fewer
+gets no rule and keeps its documents.
 
 Everything is made of DataFrame functions; no document leaves its row.
 """
@@ -30,7 +31,15 @@ SIGNALS = {
     "mark_share": "try_divide(n_marks, word_chars)",
     "upper_share": "try_divide(n_upper, word_chars)",
 }
-CUTOFFS = (0.01, 0.02, 0.03, 0.05, 0.08, 0.12, 0.18, 0.25, 0.35, 0.5, 0.7, 0.9)
+#: The cutoffs of each signal.  The rules' order takes the first of every signal,
+#: then the second ones, and so on.
+CUTOFFS = {
+    "repeat_share": (0.9, 0.7, 0.6, 0.5, 0.45, 0.4, 0.35, 0.3, 0.25, 0.2, 0.15, 0.12, 0.08, 0.05),
+    "line_share": (0.9, 0.7, 0.6, 0.5, 0.45, 0.4, 0.35, 0.3, 0.25, 0.2, 0.15, 0.12, 0.08, 0.05),
+    "symbol_share": (0.9, 0.7, 0.5, 0.35, 0.25, 0.18, 0.12, 0.08, 0.05, 0.03, 0.02, 0.01, 0.005, 0.002),
+    "mark_share": (0.9, 0.7, 0.5, 0.4, 0.35, 0.3, 0.25, 0.2, 0.16, 0.13, 0.1, 0.08, 0.06, 0.05),
+    "upper_share": (0.9, 0.7, 0.6, 0.5, 0.4, 0.35, 0.3, 0.25, 0.2, 0.16, 0.12, 0.1, 0.08, 0.05),
+}
 
 
 def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -106,21 +115,27 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     return F.aggregate(steps, start, add, lambda a: a["sum"])
 
 
-def choose_cutoffs(labelled: DataFrame, stratum: str, good: Column, risk: float, doubt: float) -> DataFrame:
-    """(stratum, signal, cutoff): the lowest safe cutoff of each signal in each
-    stratum of ``labelled``, which has the counts of ``text_counts``.  A higher
-    cutoff rejects no more, so all cutoffs above a safe one are safe."""
-    shares = [F.struct(F.lit(name).alias("signal"), F.coalesce(F.expr(x), F.lit(0.0)).cast("double").alias("value")) for name, x in SIGNALS.items()]
-    over = [F.sum((F.col("s.value") > c).cast("double")).alias(f"over{i}") for i, c in enumerate(CUTOFFS)]
-    counted = (
-        labelled.where(good).select(F.col(stratum).alias("stratum"), F.explode(F.array(*shares)).alias("s")).groupBy("stratum", "s.signal").agg(F.count("*").cast("double").alias("n"), *over)
-    )
-    tested = counted.select("stratum", "signal", "n", F.posexplode(F.array(*[f"over{i}" for i in range(len(CUTOFFS))])).alias("i", "k"))
-    strata = counted.select("stratum").distinct().agg(F.count("*").alias("strata"))
-    limit = risk / len(SIGNALS)
-    within = F.when(F.col("k") <= F.col("n") * limit, binomial_tail(F.col("k"), F.col("n"), limit) <= doubt / (F.col("strata") * len(SIGNALS)))
-    cutoff = F.get(F.array(*[F.lit(c) for c in CUTOFFS]), F.col("i"))
-    return tested.join(F.broadcast(strata), F.lit(True)).where(within).groupBy("stratum", "signal").agg(F.min(cutoff).alias("cutoff"))
+def first_broken(signal: str) -> Column:
+    """The place in the order of the first rule on ``signal`` that a document with
+    the counts of ``text_counts`` breaks; null if it breaks none."""
+    at, value = list(SIGNALS).index(signal), F.expr(SIGNALS[signal])
+    places = [F.when(value > cutoff, F.lit(level * len(SIGNALS) + at)) for level, cutoff in enumerate(CUTOFFS[signal])]
+    return F.coalesce(*places)
+
+
+def choose_rules(labelled: DataFrame, stratum: str, good: Column, risk: float, doubt: float) -> DataFrame:
+    """(stratum, last): the place of the last safe rule in each stratum of
+    ``labelled``, which has the counts of ``text_counts``.  More rules reject no
+    less, so all places before a safe one are safe."""
+    places = labelled.where(good).select(F.col(stratum).alias("stratum"), F.least(*map(first_broken, SIGNALS)).alias("place"))
+    counted = places.groupBy("stratum", "place").agg(F.count("*").alias("n"))
+    by_stratum = counted.groupBy("stratum").agg(F.sum("n").cast("double").alias("n"), F.collect_list(F.struct("place", "n")).alias("found"))
+    rejected = lambda last: F.aggregate("found", F.lit(0.0), lambda k, x: k + F.when(x["place"] <= last, x["n"]).otherwise(0))
+    n_rules = sum(map(len, CUTOFFS.values()))
+    tested = by_stratum.select("stratum", "n", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(n_rules - 1)), rejected)).alias("last", "k"))
+    strata = by_stratum.agg(F.count("*").alias("strata"))
+    within = F.when(F.col("k") <= F.col("n") * risk, binomial_tail(F.col("k"), F.col("n"), risk) <= doubt / F.col("strata"))
+    return tested.join(F.broadcast(strata), F.lit(True)).where(within).groupBy("stratum").agg(F.max("last").alias("last"))
 
 
 def apply_quality_rules(
@@ -145,12 +160,9 @@ def apply_quality_rules(
     counted = cut_lineage(text_counts(wanted).drop("text"), "counts")
     marks = labels.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).distinct()
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    cutoffs = choose_cutoffs(counted.where(~base).join(marks, "id"), "stratum", F.col("label") == 1, risk, doubt)
-    wide = cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("signal", "cutoff"))).alias("cutoffs"))
-    joined = counted.alias("d").join(wide.alias("c"), F.col("d.stratum").eqNullSafe(F.col("c.stratum")), "left")
-    broken = F.filter(
-        F.array(*[F.when(F.expr(x) > F.col("cutoffs")[name], F.lit(name)) for name, x in SIGNALS.items()]), lambda x: x.isNotNull()
-    )
+    rules = choose_rules(counted.where(~base).join(marks, "id"), "stratum", F.col("label") == 1, risk, doubt)
+    joined = counted.alias("d").join(rules.alias("c"), F.col("d.stratum").eqNullSafe(F.col("c.stratum")), "left")
+    broken = F.filter(F.array(*[F.when(first_broken(name) <= F.col("last"), F.lit(name)) for name in SIGNALS]), lambda x: x.isNotNull())
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return joined.select(F.col("d.id").alias(id_col), *names, base.alias("base_failed"), broken.alias("broken")).withColumn(
         "kept", ~F.col("base_failed") & (F.size("broken") == 0)

@@ -85,6 +85,15 @@ def test_quality_rules_keep_good_text_and_reject_marked_text(spark):
     assert all(r["kept"] == (r["doc_id"] % 5 > 0) for r in found) and len(found) == 4000
 
 
+def test_quality_rules_need_few_labels_in_each_language(spark):
+    rng = random.Random(6)
+    text = lambda end: " ".join(f"{rng.choice('abcdefgh')}{rng.randrange(999)}{end}" for _ in range(60))
+    rows = [(i, text("" if i % 5 else "###"), ["en", "de", "fr", None][i // 5 % 4]) for i in range(1120)]
+    labels = spark.createDataFrame([(i, int(i % 5 > 0)) for i in range(1120)], "doc_id long, quality int")
+    found = apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels).collect()
+    assert all(r["kept"] == (r["doc_id"] % 5 > 0) for r in found) and len(found) == 1120
+
+
 def test_packing_is_gapless_and_gives_the_tokenizers_ids(docs, texts):
     from tokenizers import Tokenizer
 
