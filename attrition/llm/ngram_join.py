@@ -143,7 +143,8 @@ def _part_of(ids: np.ndarray, parts: int) -> np.ndarray:
 
 def _shared(parts: int):
     """The n-grams of a part that two documents or more have, dealt by document.
-    One number tells how frequent it is (2 to ``FREQUENT``), then its key."""
+    One number tells how frequent it is (2 to ``FREQUENT``), then its key.  A
+    document whose row is repeated sends its n-grams repeatedly; they count once."""
 
     def run(table: pa.Table) -> pa.Table:
         own = table.column("part")[0].as_py()
@@ -152,13 +153,17 @@ def _shared(parts: int):
         docs = np.concatenate([docs, more_docs])
         keys = np.concatenate([_key(own, low), full])
         told = keys & _TOLD != 0
+        # What comes in full is frequent, however many documents are left of it here.
+        frequent = np.arange(len(keys)) >= len(low)
         keys &= int(_LOW)
-        order = np.argsort(keys)
-        docs, keys, told = docs[order], keys[order], told[order]
+        order = np.lexsort((told, docs, keys))
+        docs, keys, told, frequent = docs[order], keys[order], told[order], frequent[order]
+        again = np.zeros(len(keys), bool)
+        again[1:] = (keys[1:] == keys[:-1]) & (docs[1:] == docs[:-1]) & (told[1:] == told[:-1])
         starts = run_starts(keys)
-        counts = np.add.reduceat(np.where(told, FREQUENT, 1), starts)
+        counts = np.add.reduceat(np.where(frequent, FREQUENT, ~again), starts)
         counts = np.repeat(np.minimum(counts, FREQUENT), np.diff(np.append(starts, len(keys))))
-        keep = ~told & (counts > 1)
+        keep = ~told & ~again & (counts > 1)
         docs, keys, often = docs[keep], keys[keep], counts[keep] - 1
         order = np.argsort(docs, kind="stable")
         docs, keys, often = docs[order], keys[order], often[order]
@@ -195,6 +200,10 @@ def _with_partners(percent: int):
         ids, keys = np.concatenate([ids, more_ids]), np.concatenate([short >> _OWN_BITS << 60 | _key(origin, short), full])
         order = np.lexsort((keys, ids))
         ids, keys = ids[order], keys[order]
+        # A repeated row's frequent n-grams come from several parts.
+        new = np.ones(len(ids), bool)
+        new[1:] = (ids[1:] != ids[:-1]) | (keys[1:] != keys[:-1])
+        ids, keys = ids[new], keys[new]
         starts = np.searchsorted(ids, names)
         counts = np.searchsorted(ids, names, side="right") - starts
         found = np.flatnonzero(counts >= needed_overlap(sizes, percent))

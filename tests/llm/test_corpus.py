@@ -66,6 +66,15 @@ def test_ngram_groups_lose_no_link(docs, texts):
         assert found == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_repeated_rows_do_not_link_different_texts(spark):
+    # Twelve texts that share half of their n-grams; every row is in both partitions.
+    rows = [(i, " ".join([*(f"same{k}" for k in range(104)), *(f"own{i}x{k}" for k in range(100))])) for i in range(12)]
+    for some in (rows[:2], rows):
+        twice = spark.createDataFrame(spark.sparkContext.parallelize(some * 2, 2), "doc_id long, text string")
+        found = ngram_groups(twice).collect()
+        assert sorted((r["doc_id"], r["component_id"]) for r in found) == sorted([(i, i) for i, _ in some] * 2)
+
+
 def test_text_counts(docs, texts):
     for r in text_counts(docs.select("doc_id", "text")).collect():
         text = texts[r["doc_id"]] or ""
