@@ -98,8 +98,9 @@ def mix_sources(
     share: float = 1.5,
     most: float = 2.0,
     seed: int = 17,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """(id, size, source_size, target, taken) for every row.
+    """(id, size, source_size, target, taken, kept columns) for every row.
 
     ``size`` is the number of words, 0 for a null or empty text.  Sources in
     the order of their code points, null last, get ``weights`` in turn and
@@ -108,7 +109,7 @@ def mix_sources(
     counts, so it is a multiple of ``size``.  Equal input gives equal output.
     """
     sized = docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size")
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"), *keep
     )
     sized = cut_lineage(sized, "sizes")
     counts = sized.groupBy("source", "size").agg(F.count("*").alias("n"))
@@ -126,4 +127,4 @@ def mix_sources(
         .join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
     )
     taken = F.col("d.size") * (F.col("t.passes") + (F.col("d.rank") < F.col("e.extra")).cast("long"))
-    return joined.select(F.col("d.id").alias(id_col), "d.size", "t.source_size", "t.target", taken.alias("taken"))
+    return joined.select(F.col("d.id").alias(id_col), "d.size", "t.source_size", "t.target", taken.alias("taken"), *[f"d.{c}" for c in keep])

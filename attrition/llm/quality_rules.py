@@ -147,23 +147,24 @@ def apply_quality_rules(
     label_col: str = "quality",
     risk: float = 0.02,
     doubt: float = 0.05,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per row of ``docs``: the id, the counts, ``base_failed``, the
-    ``broken`` rules and ``kept``.
+    ``broken`` rules, ``kept``, and the columns of ``docs`` named in ``keep``.
 
     ``base_failed``: fewer than 50 words, or more than half of them in repeated
     runs of three; a null text fails so.  ``kept``: not failed and no rule of
     its stratum broken.  ``labels`` holds ids and a label that is 1 for good
     documents; null labels and ids are ignored.  A null stratum is a stratum.
     """
-    wanted = docs.select(F.col(id_col).alias("id"), F.col(stratum_col).alias("stratum"), F.col(text_col).alias("text"))
+    wanted = docs.select(F.col(id_col).alias("id"), F.col(stratum_col).alias("stratum"), F.col(text_col).alias("text"), *keep)
     counted = cut_lineage(text_counts(wanted).drop("text"), "counts")
     marks = labels.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).distinct()
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rules = choose_rules(counted.where(~base).join(marks, "id"), "stratum", F.col("label") == 1, risk, doubt)
-    joined = counted.alias("d").join(rules.alias("c"), F.col("d.stratum").eqNullSafe(F.col("c.stratum")), "left")
+    joined = counted.alias("d").join(F.broadcast(rules).alias("c"), F.col("d.stratum").eqNullSafe(F.col("c.stratum")), "left")
     broken = F.filter(F.array(*[F.when(first_broken(name) <= F.col("last"), F.lit(name)) for name in SIGNALS]), lambda x: x.isNotNull())
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return joined.select(F.col("d.id").alias(id_col), *names, base.alias("base_failed"), broken.alias("broken")).withColumn(
+    return joined.select(F.col("d.id").alias(id_col), *names, base.alias("base_failed"), broken.alias("broken"), *keep).withColumn(
         "kept", ~F.col("base_failed") & (F.size("broken") == 0)
-    ).select(id_col, *names, "base_failed", "kept", "broken")
+    ).select(id_col, *names, "base_failed", "kept", "broken", *keep)

@@ -4,7 +4,8 @@
 group of near copies, masks credentials, mixes the sources to their target sizes,
 and packs the result into sequences.  Each step takes the session, the documents
 left by the one before, and the data folder.  All but the last return the columns
-of ``documents``.
+of ``documents``.  Ids may be null or repeated: each step's choice belongs to a row,
+not to an id.
 """
 
 from __future__ import annotations
@@ -21,16 +22,26 @@ from attrition.session import cut_lineage
 from attrition.sources.tables import read_table
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row, ``_row``.  They are written,
+    so that every later read finds the same numbers."""
+    return cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def reject_poor_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    verdicts = apply_quality_rules(docs, read_table(spark, data_dir, "labels"))
-    return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi")
+    rows = docs.withColumn("_document", F.struct(*docs.columns))
+    verdicts = apply_quality_rules(rows, read_table(spark, data_dir, "labels"), keep=("_document",))
+    return verdicts.where("kept").select("_document.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of similar texts."""
-    groups = ngram_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    rows = _numbered(docs)
+    groups = ngram_groups(rows, id_col="_row").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = groups.groupBy("component_id").agg(first.alias("_row")).select("_row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,8 +51,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the mix takes, as many times as it takes them."""
-    taken = mix_sources(docs).where("taken > 0").select("doc_id", F.expr("taken div size").cast("int").alias("_times"))
-    chosen = docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+    rows = _numbered(docs).withColumn("_id", F.coalesce("doc_id", "_row"))
+    taken = mix_sources(rows, id_col="_id", keep=("_row",)).where("taken > 0").select("_row", F.expr("taken div size").cast("int").alias("_times"))
+    chosen = rows.join(taken, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
     return chosen.select(*docs.columns)
 
 
