@@ -21,12 +21,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(?P<skip>script|style|noscript|template|head|title|svg|iframe|select|button|textarea)\b[^>]*>.*?(?:</(?P=skip)\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<(?P<skip>script|style|noscript|template|title|iframe|textarea)\b[^>]*>.*?(?:</(?P=skip)\s*>|\Z)"""
+    r"""|<(?P<closed>svg|select|button)\b[^>]*>(?:(?!<(?P=closed)\b).)*?</(?P=closed)\s*>"""
     r"""|<(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^>"']++|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""",
     re.DOTALL | re.IGNORECASE,
 )
 #: Tags inside a line of text; all others end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+#: Tags whose text is not shown as such.  Where the end tag is missing, the next of ``BLOCKS`` ends them.
+CONTROLS = frozenset("svg select button".split())
+BLOCKS = frozenset(
+    """address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3
+    h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody td th tr ul""".split()
+)
 #: Tags that hold other blocks, and so are followed until their end tag.
 HOLDERS = frozenset("article aside div dl fieldset figure footer form header li main nav ol section table td ul".split())
 #: Tags and words of ``class``, ``id`` and ``role`` that say a block is not the article.
@@ -125,7 +132,7 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     parts: list[tuple[str, bool]] = []
     holders: list[tuple[str, int]] = []
-    at, link = 0, False
+    at, link, hidden = 0, False, False
 
     def close() -> None:
         texts = [(html.unescape(t), a) for t, a in parts]
@@ -136,12 +143,16 @@ def blocks(page: str) -> list[Block]:
         parts.clear()
 
     for tag in _TAG.finditer(page):
-        if tag.start() > at:
+        if tag.start() > at and not hidden:
             parts.append((page[at : tag.start()], link))
         at = tag.end()
         name = (tag["name"] or "").lower()
         if name == "a":
             link = not tag["end"]
+        if name in CONTROLS:
+            hidden = not tag["end"] and not tag["rest"].endswith("/")
+        elif name in BLOCKS:
+            hidden = False
         if not name or name in INLINE:
             continue
         close()
@@ -153,7 +164,7 @@ def blocks(page: str) -> list[Block]:
                 if holders[k][0] == name:
                     del holders[k:]
                     break
-    if at < len(page):
+    if at < len(page) and not hidden:
         parts.append((page[at:], link))
     close()
     return found

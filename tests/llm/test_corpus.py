@@ -147,6 +147,13 @@ def test_secrets_by_pattern_and_by_randomness():
     assert credentials.find_secrets(None, model) == []
 
 
+def test_main_text_of_pages_with_missing_end_tags():
+    tree, article = main_text.block_tree(), "<article><h1>Title</h1><p>One two three.</p></article>"
+    for before in ("<head><title>T</title><body>", "<head><meta charset=utf-8><title>T</title>", "<button>Buy", "<select><option>One<option>Two", "<button><div>Buy</div></button>"):
+        assert main_text.article_text(before + article, tree) == "Title One two three."
+    assert main_text.article_text("<script>let x = 1;" + article, tree) == ""
+
+
 def test_main_text_leaves_out_what_surrounds_the_article():
     page = """<html><body class="has-sidebar"><nav><a href=1>Home</a></nav><div class="cookie-notice">We use cookies</div><article>
     <h1>Title &amp; more</h1><p>One <b>bo</b>ld.<br>Two</p><div class="ad">Buy</div><form>Mail</form></article><section id="comments"><p>Nice!</p></section></body></html>"""
