@@ -4,7 +4,8 @@ Patterns catch assigned passwords and keys, cloud access keys and long hex
 strings.  Other credentials have no fixed form, but their characters follow one
 another at random.  Two character Markov models, one of random strings and one
 of ordinary identifiers, are trained from labelled samples; a long token whose
-log-likelihood ratio is above the cutoff counts as a secret.
+log-likelihood ratio is above the cutoff counts as a secret.  Where ordinary text
+is joined to a secret, as in addresses, the most random stretch is judged by itself.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ _KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]+")
 _LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+_PART = re.compile(r"[A-Za-z0-9+]{20,}")
+_JOINTS = "/=_-"
 
 #: Words that ordinary identifiers are made of, in code, addresses and prose.
 WORDS = """
@@ -90,6 +93,30 @@ class RandomnessModel:
         mixed = any(c.isdigit() for c in text) and any(c.isalpha() for c in text)
         return mixed and self.score(text) > self.cutoff
 
+    def random_parts(self, text: str) -> list[tuple[int, int]]:
+        """(start, end) of the random strings in ``text``: all of it, or else parts
+        between joints, or the stretch with the highest sum of log-likelihood
+        ratios, widened to the next joints; then the same before and after it."""
+        if len(text) < 20:
+            return []
+        if self.is_random(text):
+            return [(0, len(text))]
+        found = next((m.span() for m in _PART.finditer(text) if self.is_random(m.group())), None)
+        if not found:
+            codes = self._codes(text)
+            sums = np.append(0, np.cumsum(self.ratio[codes[:-1], codes[1:]]))
+            end = int(np.argmax(sums - np.minimum.accumulate(sums)))
+            start = int(np.argmin(sums[: end + 1]))
+            while start > 0 and text[start - 1] not in _JOINTS:
+                start -= 1
+            while end < len(text) and text[end] not in _JOINTS:
+                end += 1
+            if end - start < 20 or end - start == len(text) or not self.is_random(text[start:end]):
+                return []
+            found = start, end
+        start, end = found
+        return [*self.random_parts(text[:start]), found, *((a + end, b + end) for a, b in self.random_parts(text[end:]))]
+
 
 @lru_cache(maxsize=4)
 def _trained(samples: tuple[tuple[str, bool], ...] | None) -> RandomnessModel:
@@ -110,8 +137,11 @@ def find_secrets(text: str | None, model: RandomnessModel) -> list[tuple[int, in
             start, end = run.span()
             own = [(m.start(), m.end(), "access") for m in _ACCESS.finditer(text, start, end) if m.end() - m.start() >= 20]
             own += [(m.start(), m.end(), "hex") for m in _HEX.finditer(text, start, end) if m.end() - m.start() >= 24]
-            covered = own or any(a < end and start < b for a, b, _ in found)
-            found += own if covered else [(start, end, "random")] * model.is_random(run.group())
+            found += own
+            at = start
+            for a, b in [*sorted((a, b) for a, b, _ in found if a < end and start < b), (end, end)]:
+                found += [(at + x, at + y, "random") for x, y in model.random_parts(text[at:a])]
+                at = max(at, b)
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

@@ -147,6 +147,18 @@ def test_secrets_by_pattern_and_by_randomness():
     assert credentials.find_secrets(None, model) == []
 
 
+def test_secrets_joined_to_ordinary_text():
+    model = credentials.RandomnessModel(credentials.labelled_samples())
+    # Made up for the test.
+    key, cloud = "Zq8Rk2Lw9Xv4Tn7Bd1Ym5Hc3", "AKIA" + "Q7W2" * 4
+    for text in (f"com/user/account/session/{key}", f"{key}/settings/profile/picture", f"{cloud}/{key}", f"session_owner={key}=account-settings-page/{key}"):
+        found = credentials.find_secrets(text, model)
+        covered = {i for a, b, _ in found for i in range(a, b)}
+        assert all(covered >= set(range(i, i + len(key))) for i in range(len(text)) if text.startswith(key, i))
+    path = "com/user/account/session/"
+    assert credentials.find_secrets(path + key, model) == [(len(path), len(path + key), "random")]
+
+
 def test_main_text_of_pages_with_missing_end_tags():
     tree, article = main_text.block_tree(), "<article><h1>Title</h1><p>One two three.</p></article>"
     for before in ("<head><title>T</title><body>", "<head><meta charset=utf-8><title>T</title>", "<button>Buy", "<select><option>One<option>Two", "<button><div>Buy</div></button>"):
