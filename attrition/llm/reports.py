@@ -2,7 +2,8 @@
 
 Each function takes the session and the folder that holds ``documents``,
 ``labels``, ``pages`` and ``embeddings`` as ``<name>.parquet``, and returns one
-row for each row of its table (packing: for each piece of a document).
+row for each row of its table (packing: for each piece of a document; source
+divergence: for each ranked source or term).
 """
 
 from __future__ import annotations
@@ -18,8 +19,11 @@ from attrition.llm.ngram_join import ngram_groups
 from attrition.llm.packing import pack_documents
 from attrition.llm.quality_rules import apply_quality_rules
 from attrition.llm.site_quality import score_with_sites
+from attrition.llm.source_divergence import source_divergence
+from attrition.llm.token_files import read_token_files, write_token_files
 from attrition.llm.url_filter import filter_urls
 from attrition.llm.vector_index import link_vectors
+from attrition.session import fresh_dir
 from attrition.sources.tables import read_table
 
 
@@ -66,3 +70,18 @@ def document_site_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return ngram_groups(read_table(spark, data_dir, "documents"))
+
+
+def source_word_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's distance from the other sources of its language, and the words
+    it uses more than they do."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, as read back from
+    newly written token files in the shared work folder."""
+    path = fresh_dir(spark, "token-files")
+    write_token_files(read_table(spark, data_dir, "documents"), path)
+    n_tokens = F.expr("octet_length(tokens) div 4")
+    return read_token_files(spark, path).select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))

@@ -1,7 +1,8 @@
 """Words of many texts at once: numpy hashing over Arrow string columns.
 
 A word is a run of characters other than the ASCII white space characters
-(0x20, 0x09-0x0D); the letters A-Z count as a-z.  Words are represented by
+(0x20, 0x09-0x0D), or of any other set of bytes that the caller names; the letters
+A-Z count as a-z unless the caller tells them apart.  Words are represented by
 64-bit hashes, so that a whole column is handled without a Python object for
 each word.
 """
@@ -23,13 +24,14 @@ _BASE = 0x9E3779B97F4A7C15
 _U = np.uint64
 
 
-def _letter_codes() -> np.ndarray:
+def _letter_codes(fold: bool) -> np.ndarray:
     codes = np.random.default_rng(20240601).integers(1, 2**63, 256, dtype=np.uint64) | _U(1)
-    codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
+    if fold:
+        codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
     return codes
 
 
-_CODES = _letter_codes()
+_CODES = {fold: _letter_codes(fold) for fold in (True, False)}
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
 _powers: dict[str, np.ndarray] = {}
@@ -54,24 +56,27 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 class Words(NamedTuple):
     """``hashes`` of all words in order; text i has words first[i] to first[i+1].
-    ``ends`` are the places after each word in ``data``."""
+    ``starts`` and ``ends`` are the places of each word in ``data``."""
 
     hashes: np.ndarray
     first: np.ndarray
     ends: np.ndarray
     data: np.ndarray
+    starts: np.ndarray
 
 
-def words(texts: pa.Array) -> Words:
-    """All words of a string column.  Null and empty texts have none."""
+def words(texts: pa.Array, fold: bool = True, breaks: np.ndarray = _WHITE) -> Words:
+    """All words of a string column.  Null and empty texts have none.  ``breaks``
+    marks the bytes that part words; without ``fold``, A-Z differ from a-z."""
     texts = pc.fill_null(texts, "")
     offsets = np.frombuffer(texts.buffers()[1], np.int64 if pa.types.is_large_string(texts.type) else np.int32)
     offsets = offsets[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     if len(texts) == 0 or offsets[-1] == offsets[0]:
-        return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint8))
+        none = np.zeros(0, np.int64)
+        return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64), none, np.zeros(0, np.uint8), none)
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
-    white = _WHITE[data]
+    white = breaks[data]
     before, after = np.empty(len(data), bool), np.empty(len(data), bool)
     before[0], before[1:] = True, white[:-1]
     after[-1], after[:-1] = True, white[1:]
@@ -79,10 +84,10 @@ def words(texts: pa.Array) -> Words:
     before[inner] = True
     after[inner - 1] = True
     starts, ends = np.flatnonzero(~white & before), np.flatnonzero(~white & after) + 1
-    return Words(_hashes(data, starts, ends), np.searchsorted(starts, offsets), ends, data)
+    return Words(_hashes(data, starts, ends, _CODES[fold]), np.searchsorted(starts, offsets), ends, data, starts)
 
 
-def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> np.ndarray:
     out, i = np.empty(len(starts), np.uint64), 0
     while i < len(starts):
         base = starts[i]
@@ -90,7 +95,7 @@ def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
         up, down = _power_tables(max(_SPAN, int(ends[j - 1] - base)))
         piece = data[base : ends[j - 1]]
         sums = np.zeros(len(piece) + 1, np.uint64)
-        np.cumsum(_CODES[piece] * up[: len(piece)], out=sums[1:])
+        np.cumsum(codes[piece] * up[: len(piece)], out=sums[1:])
         out[i:j] = (sums[ends[i:j] - base] - sums[starts[i:j] - base]) * down[starts[i:j] - base]
         i = j
     return mix(out)
