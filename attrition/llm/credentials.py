@@ -30,6 +30,9 @@ _HEX = re.compile(r"[0-9a-f]+")
 _LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 _PART = re.compile(r"[A-Za-z0-9+]{20,}")
 _JOINTS = "/=_-"
+_JOINT = re.compile(f"[{_JOINTS}]")
+#: Characters between two random parts that are searched at a time.
+_GAP = 4096
 
 #: Words that ordinary identifiers are made of, in code, addresses and prose.
 WORDS = """
@@ -94,28 +97,49 @@ class RandomnessModel:
         return mixed and self.score(text) > self.cutoff
 
     def random_parts(self, text: str) -> list[tuple[int, int]]:
-        """(start, end) of the random strings in ``text``: all of it, or else parts
-        between joints, or the stretch with the highest sum of log-likelihood
-        ratios, widened to the next joints; then the same before and after it."""
+        """(start, end) of the random strings in ``text``, in order: all of it, or else
+        the random parts between joints, and random stretches between those."""
         if len(text) < 20:
             return []
         if self.is_random(text):
             return [(0, len(text))]
-        found = next((m.span() for m in _PART.finditer(text) if self.is_random(m.group())), None)
-        if not found:
-            codes = self._codes(text)
+        parts = [m.span() for m in _PART.finditer(text) if self.is_random(m.group())]
+        found, at = list(parts), 0
+        for start, end in [*parts, (len(text), len(text))]:
+            # Long gaps are searched in pieces that end at a joint.
+            while at < start:
+                joint = _JOINT.search(text, min(at + _GAP, start), start)
+                stop = joint.end() if joint else start
+                found += [(at + a, at + b) for a, b in self._stretches(text[at:stop])]
+                at = stop
+            at = end
+        return sorted(found)
+
+    def _stretches(self, text: str) -> list[tuple[int, int]]:
+        """Random strings that go over joints: the stretch with the highest sum of
+        log-likelihood ratios, widened to the next joints, then the same before and
+        after it."""
+        found, left = [], [(0, len(text))]
+        while left:
+            low, high = left.pop()
+            if high - low < 20:
+                continue
+            if self.is_random(text[low:high]):
+                found.append((low, high))
+                continue
+            codes = self._codes(text[low:high])
             sums = np.append(0, np.cumsum(self.ratio[codes[:-1], codes[1:]]))
             end = int(np.argmax(sums - np.minimum.accumulate(sums)))
-            start = int(np.argmin(sums[: end + 1]))
-            while start > 0 and text[start - 1] not in _JOINTS:
+            start = low + int(np.argmin(sums[: end + 1]))
+            end += low
+            while start > low and text[start - 1] not in _JOINTS:
                 start -= 1
-            while end < len(text) and text[end] not in _JOINTS:
+            while end < high and text[end] not in _JOINTS:
                 end += 1
-            if end - start < 20 or end - start == len(text) or not self.is_random(text[start:end]):
-                return []
-            found = start, end
-        start, end = found
-        return [*self.random_parts(text[:start]), found, *((a + end, b + end) for a, b in self.random_parts(text[end:]))]
+            if 20 <= end - start < high - low and self.is_random(text[start:end]):
+                found.append((start, end))
+                left += [(low, start), (end, high)]
+        return found
 
 
 @lru_cache(maxsize=4)
@@ -133,13 +157,19 @@ def find_secrets(text: str | None, model: RandomnessModel) -> list[tuple[int, in
     if any(k in lower for k in _KEYWORDS):
         found += [(m.start(), m.end(), "assign") for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     if max(map(len, text.split()), default=0) >= 20:
+        assigned, passed = list(found), 0
         for run in _LONG.finditer(text):
             start, end = run.span()
+            while passed < len(assigned) and assigned[passed][1] <= start:
+                passed += 1
+            here = passed
+            while here < len(assigned) and assigned[here][0] < end:
+                here += 1
             own = [(m.start(), m.end(), "access") for m in _ACCESS.finditer(text, start, end) if m.end() - m.start() >= 20]
             own += [(m.start(), m.end(), "hex") for m in _HEX.finditer(text, start, end) if m.end() - m.start() >= 24]
             found += own
             at = start
-            for a, b in [*sorted((a, b) for a, b, _ in found if a < end and start < b), (end, end)]:
+            for a, b in [*sorted((a, b) for a, b, _ in assigned[passed:here] + own), (end, end)]:
                 found += [(at + x, at + y, "random") for x, y in model.random_parts(text[at:a])]
                 at = max(at, b)
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
