@@ -47,21 +47,33 @@ def _encoding(ranks: bytes):
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs}, special_tokens=SPECIAL)
 
 
+@lru_cache(maxsize=2)
+def _plain_tokenizer(definition: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(definition)
+
+
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
     """(start, length) of the pieces of a document with ``length`` ids."""
     first = length % capacity or capacity
     return [(0, min(first, length))] + [(s, capacity) for s in range(first, length, capacity)]
 
 
-def _pieces(ranks: bytes, capacity: int, end_id: int, with_ids: bool):
+def _pieces(ranks: bytes, definition: str, capacity: int, end_id: int, with_ids: bool):
+    def encoded(text: str) -> np.ndarray:
+        try:
+            return _encoding(ranks).encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # its splitting gives up on a million blanks in a row
+            return np.array(_plain_tokenizer(definition).encode(text, add_special_tokens=False).ids)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 rows: list[tuple] = []
                 for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+                    ids = np.append(encoded(text or ""), end_id).astype("<u4")
                     for k, (start, length) in enumerate(cut(len(ids), capacity)):
                         own = ids[start : start + length]
                         rows.append((doc, k, start, length, zlib.crc32(own.tobytes()), *([own.astype(np.int32)] if with_ids else [])))
@@ -82,13 +94,17 @@ def document_pieces(
     A null or empty text is the end mark alone.  ``ids_crc32`` is the checksum
     of the ids as little-endian 32-bit numbers.  The vocabulary is read once,
     where this is called (``byte_bpe_50k.tiktoken`` in ``tokenizer_dir``, by
-    default the folder named by TOKENIZER_DIR), and travels with the tasks.
+    default the folder named by TOKENIZER_DIR), and travels with the tasks;
+    ``byte_bpe_50k.json`` has the same one for texts that need the slower library.
     """
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as f:
         ranks = f.read()
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
     schema = "id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(_pieces(ranks, capacity, end_id, with_ids), schema)
+    return texts.mapInArrow(_pieces(ranks, definition, capacity, end_id, with_ids), schema)
 
 
 class Slot(NamedTuple):
@@ -190,18 +206,24 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[Slot]:
 
 def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with an ``id``, a ``piece``
-    number and a ``length`` of 1 to ``capacity``.  Sequences have no gaps.
-    An empty table stays empty."""
+    number and a ``length`` of 1 to ``capacity``.  Sequences have no gaps.  Full
+    pieces are sequences of their own, with negative numbers.  An empty table
+    stays empty."""
+    full = pieces.where(F.col("length") == capacity)
+    full = full.select(*pieces.columns, (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    pieces = pieces.where(F.col("length") < capacity)
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     slots = plan_sequences(counts, capacity)
     schema = "slot_length long, slot_rank long, slot_n long, sequence_id long, offset long"
     spark = pieces.sparkSession
     table = spark.createDataFrame([tuple(s) for s in slots], schema)
-    ranked = ranks_within(pieces, ["length"], [F.xxhash64("id", "piece"), F.col("id"), F.col("piece")], "rank")
+    parts = 64 + max(counts.values(), default=0) // 1_000_000
+    ranked = ranks_within(pieces, ["length"], [F.xxhash64("id", "piece"), F.col("id"), F.col("piece")], "rank", parts)
     inside = (F.col("length") == F.col("slot_length")) & (F.col("rank") >= F.col("slot_rank")) & (F.col("rank") < F.col("slot_rank") + F.col("slot_n"))
-    return ranked.join(table, inside).select(
+    packed = ranked.join(table, inside).select(
         *pieces.columns, (F.col("sequence_id") + F.col("rank") - F.col("slot_rank")).alias("sequence_id"), "offset"
     )
+    return packed.unionByName(full)
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, id_col: str = "doc_id", text_col: str = "text", capacity: int = 1024, end_id: int = 2, with_ids: bool = False) -> DataFrame:
