@@ -20,10 +20,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: A tag that isn't closed before the next one begins is text, so that no search goes far.
 _TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(?P<skip>script|style|noscript|template|title|iframe|textarea)\b[^>]*>.*?(?:</(?P=skip)\s*>|\Z)"""
-    r"""|<(?P<closed>svg|select|button)\b[^>]*>(?:(?!<(?P=closed)\b).)*?</(?P=closed)\s*>"""
-    r"""|<(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^>"']++|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""",
+    r"""<!--.*?(?:-->|\Z)|<(?P<skip>script|style|noscript|template|title|iframe|textarea)\b[^<>]*>.*?(?:</(?P=skip)\s*>|\Z)"""
+    r"""|<(?P<closed>svg|select|button)\b[^<>]*>(?:(?!<(?P=closed)\b).)*?</(?P=closed)\s*>"""
+    r"""|<(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^<>"']++|<(?![a-zA-Z/!?])|"[^"]*"|'[^']*')*+)>|<[!?][^<>]*>""",
     re.DOTALL | re.IGNORECASE,
 )
 #: Tags inside a line of text; all others end a block.
