@@ -42,44 +42,65 @@ _BLOCKS = pa.schema(
 _U = np.uint64
 
 
-class _KnownWords(dict):
-    """Token ids by word, for tokenizers that drop white space: there a text's ids
-    are those of its words.  Forgets all words when there are too many."""
-
-    def __init__(self, tokenizer, most: int = 500_000):
-        super().__init__()
-        self.tokenizer, self.most = tokenizer, most
-
-    def __missing__(self, word: bytes) -> list[int]:
-        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        if len(self) >= self.most:
-            self.clear()
-        if len(word) <= 100:
-            self[word] = ids
-        return ids
-
-
 @lru_cache(maxsize=2)
 def _tokenizer(definition: str):
+    # A task has one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     return Tokenizer.from_str(definition)
 
 
+def _encode_words(definition: str, words: list[bytes], dtype: str) -> list[bytes]:
+    """The ids of each word, as bytes; a thousand words are encoded as one text."""
+    found: list[bytes] = []
+    for at in range(0, len(words), 1000):
+        part = [w.decode("utf-8", "replace") for w in words[at : at + 1000]]
+        encoding = _tokenizer(definition).encode(part, is_pretokenized=True, add_special_tokens=False)
+        data = np.array(encoding.ids, dtype).tobytes()
+        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(part))
+        ends = (np.append(0, np.cumsum(sizes)) * np.dtype(dtype).itemsize).tolist()
+        found += [data[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+    return found
+
+
+def _encode_texts(definition: str, texts: list[bytes], dtype: str) -> list[bytes]:
+    found = _tokenizer(definition).encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)
+    return [np.array(e.ids, dtype).tobytes() for e in found]
+
+
+class _KnownWords:
+    """Encodes equal words once, for tokenizers that drop white space: there a text's
+    ids are those of its words.  Forgets all words when there would be too many."""
+
+    def __init__(self, definition: str, dtype: str, most: int = 600_000):
+        self.definition, self.dtype, self.most = definition, dtype, most
+        self.ids: dict[bytes, bytes] = {}
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        # bytes.split parts words at the ASCII white space characters only.
+        split = [t.split() for t in texts]
+        words = set(chain.from_iterable(split))
+        if len(self.ids) + len(words) > self.most:
+            self.ids.clear()
+        new = list(words - self.ids.keys())
+        self.ids.update(zip(new, _encode_words(self.definition, new, self.dtype), strict=True))
+        return [b"".join(map(self.ids.__getitem__, own)) for own in split]
+
+
+@lru_cache(maxsize=1)
+def _known_words(definition: str, dtype: str) -> _KnownWords:
+    """Kept by a worker from one task to the next."""
+    return _KnownWords(definition, dtype)
+
+
 def _encoded(definition: str, end_id: int, by_word: bool, dtype: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition)
-        known = _KnownWords(tokenizer)
+        end = np.array([end_id], dtype).tobytes()
         for batch in text_slices(batches, 4 << 20):
-            texts = batch.column(1).cast(pa.binary()).to_pylist()
-            if by_word:
-                # bytes.split parts words at the ASCII white space characters only.
-                ids = [chain.from_iterable(map(known.__getitem__, (t or b"").split())) for t in texts]
-            else:
-                found = tokenizer.encode_batch_fast([(t or b"").decode("utf-8", "replace") for t in texts], add_special_tokens=False)
-                ids = [e.ids for e in found]
-            rows = [np.fromiter(chain(own, (end_id,)), dtype).tobytes() for own in ids]
-            yield pa.record_batch([batch.column(0), pa.array(rows, pa.binary())], ["id", "tokens"])
+            texts = [t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()]
+            ids = _known_words(definition, dtype).encode(texts) if by_word else _encode_texts(definition, texts, dtype)
+            yield pa.record_batch([batch.column(0), pa.array([own + end for own in ids], pa.binary())], ["id", "tokens"])
 
     return run
 
