@@ -13,9 +13,8 @@ seed 42:
 * ``boosted_depthwise`` -- gradient-boosted trees on log-loss, 100 rounds,
   depth 6, learning rate 0.3, grown level by level.
 * ``boosted_leafwise`` -- gradient-boosted trees on log-loss, 100 rounds,
-  learning rate 0.1, at least 20 rows per leaf, 255 bins.  MLlib grows trees
-  level by level only, so the 31-leaf limit is met with depth 4 (at most 16
-  leaves) instead of best-first growth.
+  learning rate 0.1, at most 31 leaves grown best leaf first, at least 20 rows
+  per leaf, 255 bins (``attrition.operators.leafwise``).
 
 Training is distributed by MLlib over the cached input vectors; scores are
 the class-1 entry of MLlib's probability vector.
@@ -37,6 +36,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from attrition.operators.leafwise import LeafwiseBoostingClassifier, LeafwiseBoostingModel
+
 SEED = 42
 
 CANDIDATES = ["logistic_regression", "random_forest", "boosted_depthwise", "boosted_leafwise"]
@@ -45,7 +46,7 @@ MODEL_CLASSES = {
     "logistic_regression": LogisticRegressionModel,
     "random_forest": RandomForestClassificationModel,
     "boosted_depthwise": GBTClassificationModel,
-    "boosted_leafwise": GBTClassificationModel,
+    "boosted_leafwise": LeafwiseBoostingModel,
 }
 
 
@@ -91,17 +92,7 @@ def _boosted_depthwise(n_train: int):
 
 
 def _boosted_leafwise(n_train: int):
-    return GBTClassifier(
-        featuresCol="fv",
-        labelCol="label",
-        lossType="logistic",
-        maxIter=100,
-        maxDepth=4,
-        stepSize=0.1,
-        minInstancesPerNode=20,
-        maxBins=255,
-        seed=SEED,
-    )
+    return LeafwiseBoostingClassifier(featuresCol="fv", labelCol="label", maxIter=100, maxLeaves=31, stepSize=0.1, minInstancesPerNode=20, maxBins=255)
 
 
 ESTIMATORS: dict[str, Callable[[int], object]] = {
