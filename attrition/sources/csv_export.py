@@ -33,11 +33,13 @@ NULL_TOKENS = ["", "NA", "N/A", "NULL", "null", "NaN", "nan", "None", "<NA>", "#
 
 HEADER = ",".join(LINE_COLUMNS)
 
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-LINE_PATTERN = rf"^{_FIELD}(?:,{_FIELD})*$"
+# Every repetition is possessive: the JVM matches those in a loop, while others
+# recurse once for each character and overflow the stack on long fields.
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
+LINE_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+$"
 # Applied to the line with a comma put before it, so that an empty first field
 # is found like any other.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,"]*)'
+FIELD_PATTERN = rf",({_FIELD})"
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
 
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -47,7 +49,7 @@ EXPORT_LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
 def read_export_files(spark: SparkSession, path: str, options: dict[str, str] | None = None) -> DataFrame:
     """Every file under ``path`` (local folder or object-store URI) as
-    ``(file_name, line_no, line)``.  ``options`` go to Spark's text reader
+    ``(file_path, file_name, line_no, line)``.  ``options`` go to Spark's text reader
     (``pathGlobFilter``, ``recursiveFileLookup``, ...).
 
     Lines are read with the splittable text source, so a large file is read
@@ -72,6 +74,7 @@ def read_export_files(spark: SparkSession, path: str, options: dict[str, str] |
     # One row per file split: small for ordinary folders, but it grows with
     # the input, so the join strategy is left to adaptive execution.
     return raw.join(offsets, ["_path", "_block"]).select(
+        F.col("_path").alias("file_path"),
         "file_name",
         (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("long").alias("line_no"),
         "line",
@@ -109,19 +112,25 @@ def _tokens(line: F.Column) -> F.Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), F.lit(1))
 
 
+def _with_path(lines: DataFrame) -> DataFrame:
+    """Files are told apart by their path, or by their name where no path is given."""
+    return lines if "file_path" in lines.columns else lines.withColumn("file_path", F.col("file_name"))
+
+
 def header_positions(lines: DataFrame) -> DataFrame:
-    """Per file: ``positions`` of the ten line columns in its header (from 1)
+    """Per file (``file_path``): ``positions`` of the ten line columns in its header (from 1)
     and ``n_named``, the fields of the header.  Files whose header is missing
     or lacks a column have no row."""
-    headers = lines.where(F.col("line_no") == 1).groupBy("file_name").agg(F.min("line").alias("header"))
-    named = headers.select("file_name", F.transform(_tokens(F.col("header")), _clean_token).alias("names"))
+    headers = lines.where(F.col("line_no") == 1).groupBy("file_path").agg(F.min("line").alias("header"))
+    named = headers.select("file_path", F.transform(_tokens(F.col("header")), _clean_token).alias("names"))
     positions = F.array(*[F.array_position("names", F.lit(name)).cast("int") for name in LINE_COLUMNS])
-    found = named.select("file_name", positions.alias("positions"), F.size("names").alias("n_named"))
+    found = named.select("file_path", positions.alias("positions"), F.size("names").alias("n_named"))
     return found.where(F.forall("positions", lambda p: p > 0))
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
-    """Classify and parse ``(file_name, line_no, line)`` rows.
+    """Classify and parse ``(file_name, line_no, line)`` rows, with the ``file_path``
+    where files of equal names may occur.
 
     Returns every input row with ``kind`` (``header``, ``blank``, ``parsed``
     or ``quarantined``), ``reason`` for quarantined lines, and the ten typed
@@ -132,8 +141,10 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     outputs write the classified lines once and filter the stored table.
     """
     line = F.col("line")
+    lines = _with_path(lines)
     # One row per file: the join strategy is left to adaptive execution.
-    tokens = lines.join(header_positions(lines), "file_name", "left").select(
+    tokens = lines.join(header_positions(lines), "file_path", "left").select(
+        "file_path",
         "file_name",
         "line_no",
         "line",
@@ -145,6 +156,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     # One higher-order transform over the token array keeps the generated
     # code small however many columns a record has.
     cleaned_tokens = tokens.select(
+        "file_path",
         "file_name",
         "line_no",
         "line",
@@ -154,6 +166,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         F.transform("positions", lambda p: _clean_token(F.get(F.col("tokens"), p - 1))).alias("values"),
     )
     cleaned = cleaned_tokens.select(
+        "file_path",
         "file_name",
         "line_no",
         "line",
@@ -164,6 +177,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     )
     typed = _typed_fields()
     values = cleaned.select(
+        "file_path",
         "file_name",
         "line_no",
         "line",
@@ -194,7 +208,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         .otherwise(F.lit("quarantined"))
     )
     return with_reason.select(
-        "file_name", "line_no", "line", kind.alias("kind"), "reason", *LINE_COLUMNS
+        "file_path", "file_name", "line_no", "line", kind.alias("kind"), "reason", *LINE_COLUMNS
     )
 
 
@@ -204,17 +218,17 @@ def parsed_lines(classified: DataFrame) -> DataFrame:
 
 
 def quarantined_lines(classified: DataFrame) -> DataFrame:
-    """Rejected lines with their text and the reason."""
-    return classified.where(F.col("kind") == "quarantined").select("file_name", "line_no", "line", "reason")
+    """Rejected lines with their file, text and the reason."""
+    return classified.where(F.col("kind") == "quarantined").select("file_path", "file_name", "line_no", "line", "reason")
 
 
 def quarantine_report(classified: DataFrame) -> DataFrame:
     """Per file: lines read, header, blank, parsed and quarantined lines."""
     k = F.col("kind")
-    return classified.groupBy("file_name").agg(
+    return classified.groupBy("file_path", "file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(k == "header").alias("header"),
         F.count_if(k == "blank").alias("blank"),
         F.count_if(k == "parsed").alias("parsed"),
         F.count_if(k == "quarantined").alias("quarantined"),
-    )
+    ).drop("file_path")

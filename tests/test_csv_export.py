@@ -4,6 +4,7 @@ broken ones."""
 import datetime as dt
 from decimal import Decimal
 
+from attrition.session import cut_lineage
 from attrition.sources import csv_export
 
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country,IsCancelled,TotalPrice"
@@ -117,3 +118,25 @@ def test_line_numbers_survive_file_splits(spark, tmp_path):
     assert rows[("a.csv", 1)] == LINES[0]
     assert all(rows[("a.csv", i + 2)] == lines[i] for i in range(4000))
     assert all(rows[("b.csv", i + 2)] == lines[i] for i in range(50))
+
+
+def test_very_long_quoted_fields(spark):
+    """Made-up lines: a megabyte of text, and one of doubled quotes."""
+    long = {1: "word, " * 180_000, 2: '"' * 500_000, 3: 'x"' * 300_000}
+    lines = [f'{i},A,"{text.replace(chr(34), chr(34) * 2)}",1,2023-10-07 09:00:00,1.00,1.0,UK,False,1.00' for i, text in long.items()]
+    rows = [("f.csv", i + 1, line) for i, line in enumerate([HEADER, *lines])]
+    classified = cut_lineage(csv_export.parse_export_lines(spark.createDataFrame(rows, csv_export.EXPORT_LINE_SCHEMA)))
+    parsed = csv_export.parsed_lines(classified)
+    assert {int(r.InvoiceNo): r.Description for r in parsed.collect()} == long
+
+
+def test_files_of_equal_names_keep_their_own_columns(spark, tmp_path):
+    names, values = HEADER.split(","), "7,STOCK,x,1,2023-10-07 09:00:00,1.00,1.0,UK,False,1.00".split(",")
+    for folder, turn in (("a", 1), ("b", -1)):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "march.csv").write_text(f"{','.join(names[::turn])}\n{','.join(values[::turn])}\n,\n")
+    lines = csv_export.read_export_files(spark, str(tmp_path), {"recursiveFileLookup": "true"})
+    done = csv_export.parse_export_lines(lines)
+    assert [(r.InvoiceNo, r.StockCode) for r in csv_export.parsed_lines(done).collect()] == [("7", "STOCK")] * 2
+    assert csv_export.quarantined_lines(done).select("file_path").distinct().count() == 2
+    assert csv_export.quarantine_report(done).count() == 2
