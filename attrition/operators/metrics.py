@@ -8,10 +8,9 @@ candidate.
 Ranking metrics (exact ROC-AUC and the ROC curve) need running counts over
 scores in order.  Instead of a global sort in one task, scores are first
 aggregated to one row per distinct ``(model, score)``, then cut into ordered
-score buckets: running sums are taken inside each ``(model, bucket)``
-partition, and the totals of higher buckets (a table of at most
-``models x buckets`` rows) are added as offsets.  Work is spread over
-``models x buckets`` partitions and no task holds more than one bucket.
+buckets of about equal row count, wherever the scores crowd: running sums are
+taken inside each ``(model, bucket)``, and the totals of higher buckets (one row
+for each model and bucket) are added as offsets.  No task holds more than one bucket.
 """
 
 from __future__ import annotations
@@ -21,8 +20,6 @@ from pyspark.sql import functions as F
 
 from attrition.session import cut_lineage
 
-# Number of ordered score buckets used for running sums.
-SCORE_BUCKETS = 65_536
 # Number of score bins of each class for the binned ROC-AUC.
 AUC_BINS = 256
 # percentile_approx accuracy: rank error at most n / accuracy.
@@ -55,13 +52,6 @@ def predictions(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
     return scored.withColumn("prediction", (F.col("score") > F.lit(threshold)).cast("int"))
 
 
-def _bucket(score: F.Column, buckets: int) -> F.Column:
-    # Any non-decreasing map of the score is correct; scores outside [0, 1]
-    # land in the edge buckets.
-    b = F.floor(score * F.lit(buckets))
-    return F.least(F.greatest(b, F.lit(0)), F.lit(buckets - 1)).cast("int")
-
-
 def score_counts(scored: DataFrame) -> DataFrame:
     """One row per (model, distinct score): positives and negatives."""
     return scored.groupBy("model", "score").agg(
@@ -70,10 +60,18 @@ def score_counts(scored: DataFrame) -> DataFrame:
     )
 
 
-def cumulative_from_top(counts: DataFrame, buckets: int = SCORE_BUCKETS) -> DataFrame:
+def in_score_ranges(counts: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Store ``counts`` with a ``bucket``: ranges of about equal row count, by default
+    as many as a shuffle has partitions, with higher numbers for higher scores."""
+    by = ["model", F.col("score").desc()]
+    ranged = counts.repartitionByRange(buckets, *by) if buckets else counts.repartitionByRange(*by)
+    return cut_lineage(ranged.withColumn("bucket", -F.spark_partition_id()), "score-counts")
+
+
+def cumulative_from_top(counts: DataFrame, buckets: int | None = None) -> DataFrame:
     """Add ``tp`` and ``fp``: positives and negatives with score >= this
     score, per model, plus ``P`` and ``N`` (model totals) and ``bucket``."""
-    c = counts.withColumn("bucket", _bucket(F.col("score"), buckets))
+    c = in_score_ranges(counts, buckets)
     within = Window.partitionBy("model", "bucket").orderBy(F.col("score").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -104,7 +102,7 @@ def cumulative_from_top(counts: DataFrame, buckets: int = SCORE_BUCKETS) -> Data
     )
 
 
-def _auc_from_counts(counts: DataFrame, buckets: int) -> DataFrame:
+def _auc_from_counts(counts: DataFrame, buckets: int | None) -> DataFrame:
     cum = cumulative_from_top(counts, buckets)
     # For each distinct score: pos * (negatives strictly below + half the tied negatives).
     pairs = F.col("pos") * (F.col("N") - F.col("fp") + F.col("neg") * F.lit(0.5))
@@ -123,7 +121,7 @@ def _auc_from_counts(counts: DataFrame, buckets: int) -> DataFrame:
     )
 
 
-def roc_auc(scored: DataFrame, buckets: int = SCORE_BUCKETS) -> DataFrame:
+def roc_auc(scored: DataFrame, buckets: int | None = None) -> DataFrame:
     """Exact ROC-AUC per model (ties earn half credit); null with one class."""
     return _auc_from_counts(score_counts(scored), buckets)
 
@@ -156,13 +154,12 @@ def roc_auc_binned(scored: DataFrame, bins: int = AUC_BINS) -> DataFrame:
     return per_model.select("model", "positives", "negatives", (wins / F.lit(float(bins * bins))).alias("auc"))
 
 
-def roc_curve(scored: DataFrame, buckets: int = SCORE_BUCKETS) -> DataFrame:
+def roc_curve(scored: DataFrame, buckets: int | None = None) -> DataFrame:
     """ROC points per model: a start point (0, 0), then one point per
     distinct score in descending order, where an inner point is dropped when
     the step into it equals the step out of it.  Models with one class only
     give no rows."""
-    # Every branch below starts from the counts, so they are stored.
-    cum = cumulative_from_top(cut_lineage(score_counts(scored), "score-counts"), buckets)
+    cum = cumulative_from_top(score_counts(scored), buckets)
     desc_in_bucket = Window.partitionBy("model", "bucket").orderBy(F.col("score").desc())
     cum = cum.withColumn("rn", F.row_number().over(desc_in_bucket)).withColumn(
         "next_pos", F.lead("pos").over(desc_in_bucket)

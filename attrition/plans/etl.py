@@ -19,7 +19,7 @@ from attrition.operators import cleaning, daily, features, outliers, prepare, qu
 from attrition.operators.features import ChurnFrames
 from attrition.operators.windows import ChurnWindows
 from attrition.session import cut_lineage, fresh_dir
-from attrition.sources import csv_export, sinks
+from attrition.sources import csv_export, shop_exports, sinks
 from attrition.sources.tables import read_invoice_lines, read_retail_export, read_table
 from attrition.schema import FEATURE_COLUMNS
 
@@ -162,6 +162,17 @@ def csv_ingest_output(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_exports(read_retail_export(spark, data_dir), f"{fresh_dir(spark, 'ingest')}/quarantine.parquet")
 
 
+#: Shops that don't write commas and decimal points.
+SHOP_FORMATS = {"south": shop_exports.ExportFormat(";", ","), "east": shop_exports.ExportFormat("\t", ".")}
+
+
+def shop_exports_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed invoice lines of several shops' exports, in which a record may span
+    several text lines."""
+    lines = read_table(spark, data_dir, "shop_exports")
+    return shop_exports.ingest_shop_exports(lines, SHOP_FORMATS, f"{fresh_dir(spark, 'shops')}/quarantine.parquet")
+
+
 def csv_quarantine_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file: lines read, header, blank, parsed, quarantined."""
     return csv_export.quarantine_report(csv_export.parse_export_lines(read_retail_export(spark, data_dir)))

@@ -8,6 +8,9 @@ from attrition.sources.csv_export import FIELD_PATTERN, LINE_PATTERN, NULL_TOKEN
 
 _NULLS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
 
+# DuckDB's expressions know no possessive repetition, and need none.
+_LINE, _FIELD = (p.replace("*+", "*") for p in (LINE_PATTERN, FIELD_PATTERN))
+
 
 def _sql_str(s: str) -> str:
     return "'" + s.replace("'", "''") + "'"
@@ -25,8 +28,8 @@ _UNQUOTED = ",\n    ".join(
 CLASSIFIED_CTE = f"""
 src AS (
   SELECT file_name, line_no, line,
-    regexp_full_match(line, {_sql_str(LINE_PATTERN)}) AS well_formed,
-    regexp_extract_all(',' || line, {_sql_str(FIELD_PATTERN)}, 1) AS toks
+    regexp_full_match(line, {_sql_str(_LINE)}) AS well_formed,
+    regexp_extract_all(',' || line, {_sql_str(_FIELD)}, 1) AS toks
   FROM retail_export
 ),
 unq AS (SELECT file_name, line_no, line, well_formed, len(toks) AS n_fields, {_UNQUOTED} FROM src),

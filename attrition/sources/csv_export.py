@@ -102,6 +102,18 @@ def _typed_fields() -> dict[str, F.Column]:
     }
 
 
+def typed_fields(cleaned: DataFrame, keep: list[str]) -> DataFrame:
+    """The ten typed columns of the texts ``f0..f9``, the columns to ``keep``, and
+    ``bad``: ``bad_<column>`` for the first text that does not parse, if any."""
+    typed = _typed_fields()
+    present = [F.col(f"f{i}").isNotNull().alias(f"has{i}") for i in range(len(LINE_COLUMNS))]
+    values = cleaned.select(*keep, *present, *[typed[name].alias(name) for name in LINE_COLUMNS])
+    bad = F.lit(None).cast("string")
+    for i, name in reversed(list(enumerate(LINE_COLUMNS))):
+        bad = F.when(F.col(f"has{i}") & F.col(name).isNull(), F.lit(f"bad_{name}")).otherwise(bad)
+    return values.select(*keep, *LINE_COLUMNS, bad.alias("bad"))
+
+
 def _clean_token(t: F.Column) -> F.Column:
     quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
     v = F.when(quoted, F.regexp_replace(F.substring(t, 2, F.length(t) - 2), '""', '"')).otherwise(t)
@@ -175,22 +187,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         "n_fields",
         *[F.get(F.col("values"), i).alias(f"f{i}") for i in range(len(LINE_COLUMNS))],
     )
-    typed = _typed_fields()
-    values = cleaned.select(
-        "file_path",
-        "file_name",
-        "line_no",
-        "line",
-        "well_formed",
-        "n_named",
-        "n_fields",
-        *[F.col(f"f{i}").isNotNull().alias(f"has{i}") for i in range(len(LINE_COLUMNS))],
-        *[typed[name].alias(name) for name in LINE_COLUMNS],
-    )
-    # First column whose non-null text does not parse, if any.
-    bad = F.lit(None).cast("string")
-    for i, name in reversed(list(enumerate(LINE_COLUMNS))):
-        bad = F.when(F.col(f"has{i}") & F.col(name).isNull(), F.lit(f"bad_{name}")).otherwise(bad)
+    values = typed_fields(cleaned, ["file_path", "file_name", "line_no", "line", "well_formed", "n_named", "n_fields"])
     is_header = (F.col("line_no") == 1) & F.col("n_named").isNotNull()
     is_blank = F.col("line") == ""
     reason = (
@@ -198,7 +195,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("n_named").isNull(), F.lit("bad_header"))
         .when(~F.col("well_formed"), F.lit("malformed_quotes"))
         .when(F.col("n_fields") != F.col("n_named"), F.lit("field_count"))
-        .otherwise(bad)
+        .otherwise(F.col("bad"))
     )
     with_reason = values.select("*", reason.alias("reason"))
     kind = (

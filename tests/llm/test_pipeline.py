@@ -35,3 +35,13 @@ def test_mix_counts_each_row_once(spark, docs, rows):
     mixed = corpus_pipeline.mix_to_targets(spark, docs, "")
     # One source gets one and a half times its words, and all rows have equally many.
     assert mixed.columns == docs.columns and mixed.count() == 1.5 * len(rows)
+
+
+def test_all_stages_in_order(spark, small_dir, tmp_path):
+    placed = corpus_pipeline.run(spark, small_dir)
+    sequences = placed.groupBy("sequence_id").agg({"length": "sum", "offset": "max"}).collect()
+    assert sequences and max(r["sum(length)"] for r in sequences) <= 1024
+    documents = spark.read.parquet(f"{small_dir}/documents.parquet")
+    ids = {r["doc_id"] for r in documents.select("doc_id").collect()}
+    kept = {r["doc_id"] for r in placed.select("doc_id").distinct().collect()}
+    assert kept < ids and len(kept) > len(ids) / 3

@@ -112,3 +112,14 @@ def test_binned_auc_is_close_where_scores_crowd(spark):
     for r in binned:
         assert (r.positives, r.negatives) == (exact[r.model].positives, exact[r.model].negatives)
         assert r.auc == pytest.approx(exact[r.model].auc, abs=0.01)
+
+
+def test_crowded_scores_spread_over_ranges(spark):
+    """Scores that differ by less than a billionth, just below 1."""
+    rows = spark.range(20_000).selectExpr("'m' AS model", "int(id % 3 = 0 OR id > 15000) AS label", "1 - double(id) / 1e14 AS score")
+    ranges = metrics.in_score_ranges(metrics.score_counts(rows), 16).groupBy("bucket").count().collect()
+    assert len(ranges) == 16 and max(r["count"] for r in ranges) < 3 * 20_000 / 16
+    whole, cut = (metrics.roc_auc(rows, n).first() for n in (1, 16))
+    assert whole == cut
+    curve = lambda n: sorted(map(tuple, metrics.roc_curve(rows, n).collect()), key=lambda r: r[1])
+    assert curve(1) == curve(16)
