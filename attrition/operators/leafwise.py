@@ -259,6 +259,7 @@ class LeafwiseBoostingClassifier(Estimator):
 
     ``minInstancesPerNode`` rows stay on both sides of every split.  The first score
     is the log-odds of the training labels; with one class only, no tree is grown.
+    ``maxIter=0`` gives every row the share of 1 among the training labels.
     """
 
     @keyword_only
@@ -278,7 +279,7 @@ class LeafwiseBoostingClassifier(Estimator):
             raise ValueError("no training rows")
         odds = (whole["ones"] + 1e-9) / (whole["n"] - whole["ones"] + 1e-9)
         base = Tree(np.array([-1]), np.zeros(1), np.array([-1]), np.array([float(np.log(odds))]))
-        if not 0 < whole["ones"] < whole["n"]:
+        if not self.rounds or not 0 < whole["ones"] < whole["n"]:
             return LeafwiseBoostingModel([base], self.features_col)
 
         shares = [float(s) for s in np.arange(1, self.max_bins) / self.max_bins]

@@ -13,10 +13,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrition.operators import metrics, models, prepare
+from attrition.operators.leafwise import LeafwiseBoostingClassifier
 from attrition.plans import etl
 from attrition.plans.scores import metrics_document, write_metrics_json
 from attrition.session import cut_lineage, fresh_dir
@@ -271,3 +273,28 @@ def split_artifacts_report(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks.write_parquet(inputs.vocab.to_frame(spark), encoder_path)
     rows.append(("encoder", len(inputs.vocab.categories), encoder_path))
     return spark.createDataFrame(rows, "artifact string, rows bigint, path string")
+
+
+def train_feature_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classifiers of the caller's choice, trained on the features that the ETL stored:
+    validation AUC of each, and which one was kept.  ``base_rate`` gives every customer
+    the same chance, as a floor for the others."""
+    stored = etl.run_etl(read_invoice_lines(spark, data_dir), fresh_dir(spark, "feature-table")).data_path
+    inputs = inputs_from_features(spark.read.parquet(stored))
+    candidates = {
+        "logistic_regression": None,
+        "decision_tree": DecisionTreeClassifier(featuresCol="fv", labelCol="label", maxDepth=5, seed=models.SEED),
+        "base_rate": LeafwiseBoostingClassifier(featuresCol="fv", labelCol="label", maxIter=0),
+    }
+    result = train_and_choose(spark, inputs, fresh_dir(spark, "chosen-model"), candidates)
+    rows = {r["split"]: r["count"] for r in inputs.vectors.groupBy("split").count().collect()}
+    order = spark.createDataFrame(list(zip(candidates, range(len(candidates)), strict=True)), "model string, position int")
+    auc = result.comparison.select("model", "validation_auc", "chosen")
+    return order.join(auc, "model", "left").select(
+        "model",
+        "position",
+        F.lit(rows.get("train", 0)).cast("long").alias("train_rows"),
+        F.lit(rows.get("validation", 0)).cast("long").alias("validation_rows"),
+        "validation_auc",
+        (F.col("validation_auc").isNotNull() & F.coalesce("chosen", F.lit(False))).alias("best"),
+    )

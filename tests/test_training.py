@@ -58,3 +58,13 @@ def test_a_short_history_is_named_as_the_reason(spark):
     short = spark.createDataFrame(feature_rows(2), CHURN_FEATURE_COLUMNS)
     with pytest.raises(ValueError, match="three windows"):
         training.all_scores(training.inputs_from_features(short), ["logistic_regression"])
+
+
+def test_classifiers_on_a_stored_feature_table(spark, small_dir):
+    report = {r["model"]: r for r in training.train_feature_table_report(spark, small_dir).collect()}
+    assert sorted(report, key=lambda m: report[m]["position"]) == ["logistic_regression", "decision_tree", "base_rate"]
+    assert report["base_rate"]["validation_auc"] in (0.5, None)
+    known = [r for r in report.values() if r["validation_auc"] is not None]
+    best = min(known, key=lambda r: (-r["validation_auc"], r["position"]), default=None)
+    assert [r["model"] for r in report.values() if r["best"]] == ([best["model"]] if best else [])
+    assert all(r["train_rows"] > 0 for r in report.values())
