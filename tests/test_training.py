@@ -68,3 +68,25 @@ def test_classifiers_on_a_stored_feature_table(spark, small_dir):
     best = min(known, key=lambda r: (-r["validation_auc"], r["position"]), default=None)
     assert [r["model"] for r in report.values() if r["best"]] == ([best["model"]] if best else [])
     assert all(r["train_rows"] > 0 for r in report.values())
+
+
+def test_a_saved_model_is_evaluated_on_the_test_split(spark, small_dir, tmp_path):
+    inputs = training.model_inputs(spark, small_dir)
+    result = training.train_and_choose(spark, inputs, str(tmp_path / "out"), ["logistic_regression"])
+    found = training.evaluate_saved_model(spark, result.chosen, result.model_path, inputs.vectors, str(tmp_path / "metrics.json"))
+    auc = found["auc"].first()["auc"]
+    assert auc == pytest.approx(result.comparison.first()["test_auc"])
+    assert json.loads((tmp_path / "metrics.json").read_text())["roc_auc"] == pytest.approx(auc)
+    test_rows = inputs.vectors.where("split = 'test'").count()
+    assert found["scored"].count() == test_rows
+    assert found["confusion"].agg(F.sum("rows")).first()[0] == test_rows
+
+
+def test_split_artifacts_read_back(spark, small_dir):
+    written = {r["artifact"]: r for r in training.split_artifacts_report(spark, small_dir).collect()}
+    assert set(written) == {"train", "validation", "test", "scaler", "encoder"}
+    for name, r in written.items():
+        stored = spark.read.parquet(r["path"])
+        assert stored.count() == r["rows"] > 0
+        if name in ("train", "validation", "test"):
+            assert [s["split"] for s in stored.select("split").distinct().collect()] == [name]
