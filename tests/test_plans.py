@@ -1,7 +1,9 @@
 """Physical plan checks: no Python in the hot path, pushed-down filters and
 pruned scans, broadcast only of calendar-sized tables."""
 
-from attrition.plans import churn, scores
+from attrition.operators import metrics
+from attrition.plans import churn
+from attrition.sources.tables import read_churn_scores
 
 
 def _plan(df):
@@ -21,7 +23,8 @@ def test_clean_scan_is_pruned_and_filtered(spark, small_dir):
 
 
 def test_score_scan_pushes_split_filter(spark, small_dir):
-    plan = _plan(scores.roc_auc_report(spark, small_dir))
+    # The ranking metrics store these counts, so the scan stands in their plan.
+    plan = _plan(metrics.score_counts(metrics.scored_rows(read_churn_scores(spark, small_dir))))
     assert "EqualTo(split,test)" in plan
 
 
