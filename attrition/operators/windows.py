@@ -76,6 +76,21 @@ def calendar_from_bounds(bounds: DataFrame, windows: ChurnWindows) -> DataFrame:
     return cal.where(F.col("churn_end") <= F.col("d1")).select(*CALENDAR_COLUMNS)
 
 
+def next_window(last: DataFrame, windows: ChurnWindows) -> DataFrame:
+    """The window after the one in ``last``, by the calendar's own rule, whether or not
+    its label months are over."""
+    o, c = int(windows.obs_months), int(windows.label_months)
+    start = F.add_months("obs_ini", o)
+    label_start = F.add_months(start, o)
+    return last.select(
+        (F.col("window_id") + 1).alias("window_id"),
+        start.alias("obs_ini"),
+        F.date_sub(label_start, 1).alias("obs_end"),
+        label_start.alias("churn_ini"),
+        F.date_sub(F.add_months(label_start, c), 1).alias("churn_end"),
+    )
+
+
 def day_bounds(daily: DataFrame) -> DataFrame:
     return daily.agg(F.min("InvoiceDate").alias("d0"), F.max("InvoiceDate").alias("d1"))
 

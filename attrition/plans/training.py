@@ -40,15 +40,21 @@ class ModelInputs:
     period: tuple[str | None, str | None]
 
 
-def inputs_from_features(features: DataFrame, period: tuple[str | None, str | None] = (None, None)) -> ModelInputs:
+def inputs_from_features(
+    features: DataFrame,
+    period: tuple[str | None, str | None] = (None, None),
+    target: int | None = None,
+    numeric: list[str] | None = None,
+) -> ModelInputs:
     """Clipped churn features -> time split -> vocabulary and scaler fitted on
-    the training split -> vectors."""
-    split = cut_lineage(prepare.temporal_split(features), "split")
+    the training split -> vectors.  ``target`` is the test window, by default the last
+    one; ``numeric`` names the numeric features to use, by default all."""
+    split = cut_lineage(prepare.temporal_split(features, target), "split")
     vocab = prepare.fit_one_hot(split.where(F.col("split") == "train"))
     encoded = prepare.apply_one_hot(split, vocab)
-    scaler = prepare.fit_scaler(encoded.where(F.col("split") == "train"), vocab)
-    scaled = prepare.apply_scaler(encoded, vocab, scaler)
-    vectors = cut_lineage(prepare.feature_vectors(scaled), "vectors")
+    scaler = prepare.fit_scaler(encoded.where(F.col("split") == "train"), vocab, numeric)
+    scaled = prepare.apply_scaler(encoded, vocab, scaler, numeric)
+    vectors = cut_lineage(prepare.feature_vectors(scaled, numeric), "vectors")
     return ModelInputs(models.with_vector(vectors), vocab, scaler, scaled, period)
 
 
@@ -214,11 +220,18 @@ def evaluation_job_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def best_on_validation(inputs: ModelInputs, candidates: Candidates | None = None) -> tuple[str | None, object]:
+    """Name and model of the fitted candidate that ranks the validation rows best;
+    two nulls where they have one class only."""
+    candidates = models.CANDIDATES if candidates is None else candidates
+    scores, fitted = all_scores(inputs, candidates)
+    row = metrics.best_model(scores.where(F.col("split") == "validation"), list(candidates)).first()
+    return (row["model"], fitted[row["model"]]) if row else (None, None)
+
+
 def chosen_model(spark: SparkSession, data_dir: str):
     inputs = model_inputs(spark, data_dir)
-    scores, fitted = all_scores(inputs, models.CANDIDATES)
-    row = metrics.best_model(scores.where(F.col("split") == "validation")).first()
-    return (row["model"], fitted[row["model"]], inputs) if row else (None, None, inputs)
+    return (*best_on_validation(inputs), inputs)
 
 
 def score_probabilities_report(spark: SparkSession, data_dir: str) -> DataFrame:
