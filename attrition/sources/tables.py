@@ -35,10 +35,22 @@ def read_retail_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "retail_export")
 
 
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system for ``path`` and the path as its object, so the same calls
+    work for local folders and object stores."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through Hadoop's FileSystem API, so it works
-    for local folders and object stores alike."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether ``path`` exists."""
+    fs, jpath = file_system(spark, path)
     return bool(fs.exists(jpath))
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of the first partition column of a table, from its folder names alone;
+    none if the table does not exist."""
+    fs, jpath = file_system(spark, path)
+    names = [f.getPath().getName() for f in fs.listStatus(jpath)] if fs.exists(jpath) else []
+    return [n.removeprefix(f"{column}=") for n in names if n.startswith(f"{column}=")]

@@ -53,7 +53,7 @@ def refresh_features(
     """Recompute the windows affected by ``touched_days``, or all of them with
     ``rebuild``; returns the
     feature schema (for reading the table back)."""
-    daily = read_daily(spark, state_dir)
+    daily = cut_lineage(read_daily(spark, state_dir), "daily")
     cal_rows = [tuple(r) for r in windows.window_calendar(daily, ChurnWindows(obs_months, label_months)).collect()]
     calendar = windows.literal_frame(spark, cal_rows, CALENDAR_SCHEMA)
     old = (

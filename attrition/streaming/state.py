@@ -2,21 +2,21 @@
 
 Two Parquet tables under a state folder carry the state:
 
-* the **line store** -- every cleaned line, partitioned by the month of its
-  ``InvoiceDate`` and by the batch that delivered it.  A batch is written with dynamic
-  partition overwrite, so writing the same batch again (a replay after a
-  failure, or a rerun of a nightly load) replaces exactly its own
-  partitions: merging is idempotent.
-* the **daily table** -- the daily groups (net-zero groups included, so a
-  group that becomes zero and later non-zero again is tracked), partitioned
-  by month.  After a batch, only the months the batch touched are
-  recomputed from the line store and rewritten; distinct invoice and
-  product counts are therefore over all lines of the day, whenever they
-  arrived.  Month partitions keep the file count small while late lines
-  (up to a quarter late) touch only a few of them.
-
-Readers see the daily rollup through :func:`read_daily`, which drops
-net-zero groups.
+* the **part store** -- each delivery's lines summed per customer, day, country,
+  invoice and product, partitioned by month and by the delivery.  Sums and distinct
+  counts of a day follow from the parts of all its deliveries.  A delivery is written
+  with dynamic partition overwrite, so merging it again (a replay after a failure, or a
+  rerun of a nightly load) replaces exactly its own parts and adds nothing twice.
+* the **daily table** -- a log of upserts.  A merge counts afresh only the customer-days
+  that its delivery touches, over everything that arrived for them, and adds
+  their new totals under its run number.  The latest run of a key holds.  A key whose
+  totals become zero is stored as such, so that it disappears and can return.
+
+A merge shuffles and writes what its delivery touches, however long the history is.
+The log has at most one row for each part that was delivered.
+
+Readers see the daily rollup through :func:`read_daily`, which takes the latest
+totals of each key and drops net-zero ones.
 """
 
 from __future__ import annotations
@@ -26,8 +26,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attrition.operators.daily import daily_groups
-from attrition.schema import CLEAN_LINE_SCHEMA, DAILY_COLUMNS
-from attrition.sources.tables import path_exists
+from attrition.schema import DAILY_COLUMNS, DAILY_KEY, DAILY_MEASURES
+from attrition.session import cut_lineage
+from attrition.sources.tables import partition_values, path_exists
+
+PART_SCHEMA = T.StructType(
+    [
+        T.StructField("CustomerID", T.StringType()),
+        T.StructField("InvoiceDate", T.DateType()),
+        T.StructField("Country", T.StringType()),
+        T.StructField("InvoiceNo", T.StringType()),
+        T.StructField("StockCode", T.StringType()),
+        T.StructField("Quantity", T.LongType()),
+        T.StructField("TotalPrice", T.DecimalType(28, 3)),
+    ]
+)
 
 DAILY_SCHEMA = T.StructType(
     [
@@ -36,34 +49,34 @@ DAILY_SCHEMA = T.StructType(
         *[T.StructField(c, T.LongType()) for c in DAILY_COLUMNS[3:10]],
         *[T.StructField(c, T.DecimalType(28, 3)) for c in DAILY_COLUMNS[10:]],
         T.StructField("InvoiceDate", T.DateType()),
-        T.StructField("InvoiceMonth", T.DateType()),
+        T.StructField("run", T.LongType()),
     ]
 )
 
 
 def store_path(state_dir: str) -> str:
-    return f"{state_dir.rstrip('/')}/lines"
+    return f"{state_dir.rstrip('/')}/parts"
 
 
 def daily_path(state_dir: str) -> str:
     return f"{state_dir.rstrip('/')}/daily"
 
 
-def _overwrite(df: DataFrame, path: str, *partition_cols: str, whole: bool = False) -> None:
-    """Replace the partitions that ``df`` has, or the ``whole`` table."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if whole else "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
+def store_schema(batch_col: str, batch_type: T.DataType) -> T.StructType:
+    return T.StructType(
+        PART_SCHEMA.fields + [T.StructField("InvoiceMonth", T.DateType()), T.StructField(batch_col, batch_type)]
     )
 
 
-def store_schema(batch_col: str, batch_type: T.DataType) -> T.StructType:
-    return T.StructType(
-        CLEAN_LINE_SCHEMA.fields
-        + [T.StructField("InvoiceMonth", T.DateType()), T.StructField(batch_col, batch_type)]
+def line_parts(lines: DataFrame, batch_col: str) -> DataFrame:
+    """Lines summed per key, invoice and product.  Positive and negative amounts stay
+    apart, so the daily totals of the parts are those of the lines."""
+    items = [f.name for f in PART_SCHEMA.fields[:5]]
+    signs = [F.signum("Quantity").alias("_units"), F.signum("TotalPrice").alias("_money")]
+    sums = lines.dropna(subset=DAILY_KEY).groupBy(*items, batch_col, *signs).agg(
+        F.sum("Quantity").alias("Quantity"), F.sum("TotalPrice").cast("decimal(28,3)").alias("TotalPrice")
     )
+    return sums.drop("_units", "_money").withColumn("InvoiceMonth", F.trunc("InvoiceDate", "month"))
 
 
 def merge_lines(batch: DataFrame, state_dir: str, batch_col: str, rebuild: bool = False) -> list:
@@ -75,18 +88,34 @@ def merge_lines(batch: DataFrame, state_dir: str, batch_col: str, rebuild: bool
     the state held.
     """
     spark = batch.sparkSession
-    month = F.trunc(F.col("InvoiceDate"), "month")
-    rows = batch.where(F.col("InvoiceDate").isNotNull()).withColumn("InvoiceMonth", month)
-    _overwrite(rows, store_path(state_dir), "InvoiceMonth", batch_col, whole=rebuild)
-    days = [r["InvoiceDate"] for r in rows.select("InvoiceDate").distinct().collect()]
+    parts = cut_lineage(line_parts(batch, batch_col), "parts")
+    days = [r["InvoiceDate"] for r in parts.select("InvoiceDate").distinct().collect()]
     if not days and not rebuild:
         return []
     months = sorted({d.replace(day=1) for d in days})
-    batch_type = batch.schema[batch_col].dataType
-    store = spark.read.schema(store_schema(batch_col, batch_type)).parquet(store_path(state_dir))
-    touched = store.where(F.col("InvoiceMonth").isin(months)).drop(batch_col, "InvoiceMonth")
-    groups = daily_groups(touched).withColumn("InvoiceMonth", month)
-    _overwrite(groups.select(*[f.name for f in DAILY_SCHEMA.fields]), daily_path(state_dir), "InvoiceMonth", whole=rebuild)
+    schema = store_schema(batch_col, batch.schema[batch_col].dataType)
+    keys = parts.select(*DAILY_KEY)
+    if path_exists(spark, store_path(state_dir)) and not rebuild:
+        # A corrected delivery may have lost keys that it had before.
+        deliveries = [r[0] for r in parts.select(batch_col).distinct().collect()]
+        before = spark.read.schema(schema).parquet(store_path(state_dir))
+        keys = keys.unionByName(before.where(F.col("InvoiceMonth").isin(months) & F.col(batch_col).isin(deliveries)).select(*DAILY_KEY))
+    # Stored, so that Spark knows how many keys there are and broadcasts them only if few.
+    touched = cut_lineage(keys.distinct(), "touched")
+    (
+        parts.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static" if rebuild else "dynamic")
+        .partitionBy("InvoiceMonth", batch_col)
+        .parquet(store_path(state_dir))
+    )
+    store = spark.read.schema(schema).parquet(store_path(state_dir)).where(F.col("InvoiceMonth").isin(months))
+    arrived = store.select(*[f.name for f in PART_SCHEMA.fields]).join(touched, DAILY_KEY, "left_semi")
+    # An empty part for each key gives those that lost all their lines totals of zero.
+    nothing = touched.selectExpr(*DAILY_KEY, "string(null) InvoiceNo", "string(null) StockCode", "0L Quantity", "cast(0 as decimal(28,3)) TotalPrice")
+    totals = daily_groups(arrived.unionByName(nothing))
+    run = 1 + max(map(int, partition_values(spark, daily_path(state_dir), "run")), default=0)
+    rows = totals.withColumn("run", F.lit(run)).select(*[F.col(f.name).cast(f.dataType) for f in DAILY_SCHEMA.fields])
+    rows.write.mode("overwrite" if rebuild else "append").partitionBy("run").parquet(daily_path(state_dir))
     return days
 
 
@@ -95,9 +124,6 @@ def read_daily(spark: SparkSession, state_dir: str) -> DataFrame:
     path = daily_path(state_dir)
     if not path_exists(spark, path):
         return spark.createDataFrame([], DAILY_SCHEMA).select(*DAILY_COLUMNS)
-    return (
-        spark.read.schema(DAILY_SCHEMA)
-        .parquet(path)
-        .where((F.col("Items_net") != 0) & (F.col("Total_value") != 0))
-        .select(*DAILY_COLUMNS)
-    )
+    upserts = spark.read.schema(DAILY_SCHEMA).parquet(path)
+    latest = upserts.groupBy(*DAILY_KEY).agg(*[F.max_by(c, "run").alias(c) for c in DAILY_MEASURES])
+    return latest.where((F.col("Items_net") != 0) & (F.col("Total_value") != 0)).select(*DAILY_COLUMNS)
