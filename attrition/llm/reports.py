@@ -28,14 +28,17 @@ from attrition.sources.tables import read_table
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-likelihood of every whole document, with a baseline from word counts."""
     return score_documents(read_table(spark, data_dir, "documents"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word and symbol counts of every document, and whether the quality rules keep it."""
     return apply_quality_rules(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document stands in the training sequences."""
     return pack_documents(read_table(spark, data_dir, "documents"))
 
 
@@ -49,26 +52,32 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
     return extract_main_text(read_table(spark, data_dir, "pages"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes to bring its source to its target."""
     return mix_sources(read_table(spark, data_dir, "documents"))
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked by its address, and by which rule."""
     return filter_urls(read_table(spark, data_dir, "pages"))
 
 
 def vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of nearly equal vectors of one label, and the one kept of each."""
     return link_vectors(read_table(spark, data_dir, "embeddings"))
 
 
 def document_site_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that a document is good, given its text, its site and its section."""
     return score_with_sites(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share most of their five-word runs."""
     return ngram_groups(read_table(spark, data_dir, "documents"))
 
 
