@@ -38,14 +38,15 @@ def stratified_sample_fraction(
 ) -> DataFrame:
     """Keep each line of a month with ``m`` lines with probability
     ``min(1, n / m)``: one grouped count per month (one row per month,
-    broadcast) and a narrow filter, with no per-month sort."""
+    broadcast) and a narrow filter, with no per-month sort.  Lines without a date
+    count as one month."""
     cols = clean.columns
     with_month = clean.withColumn(SAMPLE_MONTH, F.trunc(F.col(date_col), "month"))
     drawn = with_month.withColumn("_u", F.rand(seed))
-    sizes = with_month.groupBy(SAMPLE_MONTH).agg(F.count(F.lit(1)).alias("_m"))
+    sizes = with_month.groupBy(F.col(SAMPLE_MONTH).alias("_month")).agg(F.count(F.lit(1)).alias("_m"))
     p = F.least(F.lit(1.0), F.lit(float(n)) / F.col("_m"))
     return (
-        drawn.join(F.broadcast(sizes), SAMPLE_MONTH)
+        drawn.join(F.broadcast(sizes), F.col(SAMPLE_MONTH).eqNullSafe(F.col("_month")))
         .where(F.col("_u") < p)
         .select(*cols, SAMPLE_MONTH)
     )

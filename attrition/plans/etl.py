@@ -47,17 +47,6 @@ def feature_stages(
     return d, feats, clipped
 
 
-def clipped_features(
-    clean: DataFrame,
-    obs_months: int = 3,
-    label_months: int = 3,
-    threshold: float = features.DEFAULT_THRESHOLD,
-    clip_columns: list[str] | None = None,
-) -> DataFrame:
-    """Cleaned lines -> daily rollup -> churn features -> winsorized."""
-    return feature_stages(clean, obs_months, label_months, threshold, clip_columns)[2]
-
-
 def run_etl(
     lines: DataFrame,
     out_dir: str,

@@ -46,3 +46,10 @@ def test_fraction_sample_bound(spark):
     for m, k in sizes.items():
         assert abs(per.get(m, 0) - min(k, 100)) <= 4 * 100 ** 0.5
     assert per[2] == sizes[2]  # small months are kept whole
+
+
+def test_both_samples_keep_lines_without_a_date(spark):
+    df = lines(spark).unionByName(spark.createDataFrame([("x", None, 1), ("y", None, 2)], "InvoiceNo string, InvoiceDate date, Quantity int"))
+    for draw in (sampling.stratified_sample, sampling.stratified_sample_fraction):
+        undated = draw(df, n=100).where("InvoiceDate is null").collect()
+        assert sorted(tuple(r) for r in undated) == [("x", None, 1, None), ("y", None, 2, None)]
