@@ -393,7 +393,7 @@ def calibration_table(scored: DataFrame, bins: int = 10) -> DataFrame:
     of [0, 1] (a score of 1 falls in the top bin); per non-empty bin the row
     count, mean score, observed churn rate and their gap.  A well-calibrated
     model has observed rates close to its mean scores."""
-    b = _bucket(F.col("score"), bins)
+    b = F.least(F.greatest(F.floor(F.col("score") * F.lit(bins)), F.lit(0)), F.lit(bins - 1))
     return (
         scored.withColumn("bin", b)
         .groupBy("model", "bin")
