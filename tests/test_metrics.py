@@ -123,3 +123,14 @@ def test_crowded_scores_spread_over_ranges(spark):
     assert whole == cut
     curve = lambda n: sorted(map(tuple, metrics.roc_curve(rows, n).collect()), key=lambda r: r[1])
     assert curve(1) == curve(16)
+
+
+def test_calibration_bins_by_hand(spark):
+    rows = [(0, 0.02), (1, 0.08), (1, 0.5), (1, 0.95), (0, 1.0)]
+    df = spark.createDataFrame([("m", l, s) for l, s in rows], "model string, label int, score double")
+    got = {r.bin: (r.rows, r.mean_score, r.churn_rate, r.gap) for r in metrics.calibration_table(df).collect()}
+    assert got == {
+        0: (2, pytest.approx(0.05), 0.5, pytest.approx(0.45)),
+        5: (1, 0.5, 1.0, 0.5),
+        9: (2, pytest.approx(0.975), 0.5, pytest.approx(-0.475)),
+    }
