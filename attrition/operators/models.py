@@ -9,7 +9,8 @@ seed 42:
   gives the same optimum; ``standardization=False`` keeps the penalty on the
   (already scaled) inputs.
 * ``random_forest`` -- 100 Gini trees on bootstrap samples, square root of
-  the feature count tried per split, depth limited only by MLlib's maximum.
+  the feature count tried per split, grown without a depth limit
+  (``attrition.operators.forest``).
 * ``boosted_depthwise`` -- gradient-boosted trees on log-loss, 100 rounds,
   depth 6, learning rate 0.3, grown level by level.
 * ``boosted_leafwise`` -- gradient-boosted trees on log-loss, 100 rounds,
@@ -29,13 +30,12 @@ from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
     LogisticRegressionModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from attrition.operators.forest import GrownForestClassifier, GrownForestModel
 from attrition.operators.leafwise import LeafwiseBoostingClassifier, LeafwiseBoostingModel
 
 SEED = 42
@@ -44,7 +44,7 @@ CANDIDATES = ["logistic_regression", "random_forest", "boosted_depthwise", "boos
 
 MODEL_CLASSES = {
     "logistic_regression": LogisticRegressionModel,
-    "random_forest": RandomForestClassificationModel,
+    "random_forest": GrownForestModel,
     "boosted_depthwise": GBTClassificationModel,
     "boosted_leafwise": LeafwiseBoostingModel,
 }
@@ -64,18 +64,7 @@ def _logistic(n_train: int):
 
 
 def _random_forest(n_train: int):
-    return RandomForestClassifier(
-        featuresCol="fv",
-        labelCol="label",
-        numTrees=100,
-        impurity="gini",
-        featureSubsetStrategy="sqrt",
-        maxDepth=30,
-        bootstrap=True,
-        subsamplingRate=1.0,
-        maxBins=64,
-        seed=SEED,
-    )
+    return GrownForestClassifier(featuresCol="fv", labelCol="label", numTrees=100, maxBins=64, seed=SEED)
 
 
 def _boosted_depthwise(n_train: int):
