@@ -16,6 +16,16 @@ def _signed_sum(col: str, cond: str | None) -> F.Column:
     return F.sum(F.when(test, c).otherwise(F.lit(0)))
 
 
+def in_even_parts(lines: DataFrame, key: list[str]) -> DataFrame:
+    """The same lines, dealt by ``key`` into partitions of Spark's advisory size, which
+    splits those that are larger.
+
+    A well-packed file gives one task many millions of lines.  Grouped where
+    they are read, nearly each of them would take its place in that task's memory.
+    """
+    return lines.hint("rebalance", *key)
+
+
 def daily_groups(clean: DataFrame, key: list[str] | None = None) -> DataFrame:
     """All daily groups with their totals, before the net-zero filter.
 
@@ -27,7 +37,8 @@ def daily_groups(clean: DataFrame, key: list[str] | None = None) -> DataFrame:
     a very busy customer-day over many tasks.
     """
     key = DAILY_KEY if key is None else key
-    rows = clean.dropna(subset=key)
+    measured = ["InvoiceNo", "StockCode", "Quantity", "TotalPrice"]
+    rows = in_even_parts(clean.dropna(subset=key).select(*key, *measured), key)
     return rows.groupBy(*key).agg(
         F.expr("count(DISTINCT InvoiceNo) FILTER (WHERE NOT startswith(InvoiceNo, 'C'))").alias("Invoices"),
         F.expr("count(DISTINCT InvoiceNo) FILTER (WHERE startswith(InvoiceNo, 'C'))").alias("Invoices_canceled"),

@@ -42,3 +42,9 @@ def test_daily_rollup_expands_into_three_groups_only(spark, small_dir):
     # "Expand [[p1], [p2], [p3]], [output]": three projections (sums,
     # invoices, products) give three "], [" separators in all.
     assert expand[0].count("], [") == 3
+
+
+def test_lines_are_dealt_into_even_parts_before_they_are_grouped(spark, small_dir):
+    plan = _plan(churn.daily_rollup_report(spark, small_dir))
+    before_grouping = plan[plan.rindex("HashAggregate") :]
+    assert "REBALANCE_PARTITIONS_BY_COL" in before_grouping
