@@ -1,12 +1,13 @@
 """Stored state for continuous and incremental runs.
 
-Two Parquet tables under a state folder carry the state:
+Three Parquet tables under a state folder carry the state:
 
 * the **part store** -- each delivery's lines summed per customer, day, country,
-  invoice and product, partitioned by month and by the delivery.  Sums and distinct
-  counts of a day follow from the parts of all its deliveries.  A delivery is written
-  with dynamic partition overwrite, so merging it again (a replay after a failure, or a
-  rerun of a nightly load) replaces exactly its own parts and adds nothing twice.
+  invoice and product, partitioned by the run that merged them and by month.  Sums and
+  distinct counts of a day follow from the parts of all its deliveries.
+* the **deliveries** -- which run merged each delivery.  Only the parts of its latest run
+  hold, so merging a delivery again (a replay after a failure, or a rerun of a nightly
+  load) replaces exactly its own parts and adds nothing twice.
 * the **daily table** -- a log of upserts.  A merge counts afresh only the customer-days
   that its delivery touches, over everything that arrived for them, and adds
   their new totals under its run number.  The latest run of a key holds.  A key whose
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from attrition.operators.daily import daily_groups
+from attrition.operators.daily import daily_groups, in_even_parts
 from attrition.schema import DAILY_COLUMNS, DAILY_KEY, DAILY_MEASURES
 from attrition.session import cut_lineage
 from attrition.sources.tables import partition_values, path_exists
@@ -62,10 +63,24 @@ def daily_path(state_dir: str) -> str:
     return f"{state_dir.rstrip('/')}/daily"
 
 
-def store_schema(batch_col: str, batch_type: T.DataType) -> T.StructType:
-    return T.StructType(
-        PART_SCHEMA.fields + [T.StructField("InvoiceMonth", T.DateType()), T.StructField(batch_col, batch_type)]
-    )
+def deliveries_path(state_dir: str) -> str:
+    return f"{state_dir.rstrip('/')}/deliveries"
+
+
+def latest_runs(spark: SparkSession, state_dir: str, delivery: T.StructField) -> DataFrame:
+    """The run that last merged each delivery: (``delivery``, run)."""
+    schema = T.StructType([delivery, T.StructField("run", T.LongType())])
+    merged = spark.read.schema(schema).parquet(deliveries_path(state_dir))
+    return merged.groupBy(delivery.name).agg(F.max("run").alias("run"))
+
+
+def current_parts(spark: SparkSession, state_dir: str, delivery: T.StructField) -> DataFrame:
+    """The stored parts of every delivery, as its latest run left them."""
+    schema = T.StructType([*PART_SCHEMA.fields, delivery, T.StructField("run", T.LongType()), T.StructField("InvoiceMonth", T.DateType())])
+    store = spark.read.schema(schema).parquet(store_path(state_dir))
+    latest = latest_runs(spark, state_dir, delivery)
+    same = store[delivery.name].eqNullSafe(latest[delivery.name]) & (store["run"] == latest["run"])
+    return store.join(latest, same, "left_semi")
 
 
 def line_parts(lines: DataFrame, batch_col: str) -> DataFrame:
@@ -88,34 +103,39 @@ def merge_lines(batch: DataFrame, state_dir: str, batch_col: str, rebuild: bool
     the state held.
     """
     spark = batch.sparkSession
+    delivery = T.StructField(batch_col, batch.schema[batch_col].dataType)
     parts = cut_lineage(line_parts(batch, batch_col), "parts")
-    days = [r["InvoiceDate"] for r in parts.select("InvoiceDate").distinct().collect()]
-    if not days and not rebuild:
+    delivered = cut_lineage(parts.select(batch_col).distinct(), "delivered")
+    if delivered.isEmpty() and not rebuild:
         return []
-    months = sorted({d.replace(day=1) for d in days})
-    schema = store_schema(batch_col, batch.schema[batch_col].dataType)
+    runs = [*partition_values(spark, store_path(state_dir), "run"), *partition_values(spark, daily_path(state_dir), "run")]
+    run = 1 + max(map(int, runs), default=0)
     keys = parts.select(*DAILY_KEY)
-    if path_exists(spark, store_path(state_dir)) and not rebuild:
-        # A corrected delivery may have lost keys that it had before.
-        deliveries = [r[0] for r in parts.select(batch_col).distinct().collect()]
-        before = spark.read.schema(schema).parquet(store_path(state_dir))
-        keys = keys.unionByName(before.where(F.col("InvoiceMonth").isin(months) & F.col(batch_col).isin(deliveries)).select(*DAILY_KEY))
+    if path_exists(spark, deliveries_path(state_dir)) and not rebuild:
+        latest = latest_runs(spark, state_dir, delivery)
+        again = latest.join(delivered, latest[batch_col].eqNullSafe(delivered[batch_col]), "left_semi")
+        before = [r["run"] for r in again.select("run").distinct().collect()]
+        if before:
+            # A corrected delivery may have lost keys that it had before.
+            held = current_parts(spark, state_dir, delivery).where(F.col("run").isin(before))
+            keys = keys.unionByName(held.join(delivered, held[batch_col].eqNullSafe(delivered[batch_col]), "left_semi").select(*DAILY_KEY))
     # Stored, so that Spark knows how many keys there are and broadcasts them only if few.
     touched = cut_lineage(keys.distinct(), "touched")
-    (
-        parts.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if rebuild else "dynamic")
-        .partitionBy("InvoiceMonth", batch_col)
-        .parquet(store_path(state_dir))
-    )
-    store = spark.read.schema(schema).parquet(store_path(state_dir)).where(F.col("InvoiceMonth").isin(months))
+    days = [r["InvoiceDate"] for r in touched.select("InvoiceDate").distinct().collect()]
+    months = sorted({d.replace(day=1) for d in days})
+    mode = "overwrite" if rebuild else "append"
+    # Dealt by month, or each task would write a small file to each month's folder.
+    by_month = in_even_parts(parts, ["InvoiceMonth"]).withColumn("run", F.lit(run))
+    by_month.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("run", "InvoiceMonth").parquet(store_path(state_dir))
+    # From here on the new parts hold.
+    delivered.withColumn("run", F.lit(run).cast("long")).coalesce(1).write.mode(mode).parquet(deliveries_path(state_dir))
+    store = current_parts(spark, state_dir, delivery).where(F.col("InvoiceMonth").isin(months))
     arrived = store.select(*[f.name for f in PART_SCHEMA.fields]).join(touched, DAILY_KEY, "left_semi")
     # An empty part for each key gives those that lost all their lines totals of zero.
     nothing = touched.selectExpr(*DAILY_KEY, "string(null) InvoiceNo", "string(null) StockCode", "0L Quantity", "cast(0 as decimal(28,3)) TotalPrice")
     totals = daily_groups(arrived.unionByName(nothing))
-    run = 1 + max(map(int, partition_values(spark, daily_path(state_dir), "run")), default=0)
     rows = totals.withColumn("run", F.lit(run)).select(*[F.col(f.name).cast(f.dataType) for f in DAILY_SCHEMA.fields])
-    rows.write.mode("overwrite" if rebuild else "append").partitionBy("run").parquet(daily_path(state_dir))
+    rows.write.mode(mode).partitionBy("run").parquet(daily_path(state_dir))
     return days
 
 

@@ -1,9 +1,11 @@
 """Merging deliveries into the stored daily table."""
 
 import datetime as dt
+from functools import reduce
 
 import golden
 import oracle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attrition.operators import cleaning, daily
@@ -54,6 +56,22 @@ def test_merging_a_night_again_changes_nothing_and_a_corrected_one_replaces_it(s
     assert not oracle.compare(oracle.rows_of_spark(read_daily(spark, state)), expected(spark, [corrected, *NIGHTS[1:]]))
 
 
+def test_a_corrected_night_may_lose_a_whole_month(spark, tmp_path):
+    state = str(tmp_path / "state")
+    for i in (0, 1):
+        jobs.merge_nightly_batch(landed(spark, NIGHTS[i], i + 1), state)
+    corrected = [r for r in NIGHTS[0] if r[0] != "3"]  # the only purchase of February
+    days = jobs.merge_nightly_batch(landed(spark, corrected, 1), state)
+    assert dt.date(2020, 2, 1) in days
+    assert not oracle.compare(oracle.rows_of_spark(read_daily(spark, state)), expected(spark, [corrected, NIGHTS[1]]))
+
+
+def test_many_nights_merged_at_once_are_stored_in_few_files(spark, tmp_path):
+    nights = [landed(spark, [line(str(n), "A", 1)], n) for n in range(1, 16)]
+    jobs.merge_nightly_batch(reduce(DataFrame.unionByName, nights), str(tmp_path))
+    assert len(list((tmp_path / "parts").rglob("*.parquet"))) == 1
+
+
 def test_a_night_without_lines(spark, tmp_path):
     state = str(tmp_path / "state")
     assert jobs.merge_nightly_batch(landed(spark, NIGHTS[0], 1).limit(0), state) == []
