@@ -87,8 +87,9 @@ def line_parts(lines: DataFrame, batch_col: str) -> DataFrame:
     """Lines summed per key, invoice and product.  Positive and negative amounts stay
     apart, so the daily totals of the parts are those of the lines."""
     items = [f.name for f in PART_SCHEMA.fields[:5]]
+    lines = in_even_parts(lines.dropna(subset=DAILY_KEY).select(*items, batch_col, "Quantity", "TotalPrice"), DAILY_KEY)
     signs = [F.signum("Quantity").alias("_units"), F.signum("TotalPrice").alias("_money")]
-    sums = lines.dropna(subset=DAILY_KEY).groupBy(*items, batch_col, *signs).agg(
+    sums = lines.groupBy(*items, batch_col, *signs).agg(
         F.sum("Quantity").alias("Quantity"), F.sum("TotalPrice").cast("decimal(28,3)").alias("TotalPrice")
     )
     return sums.drop("_units", "_money").withColumn("InvoiceMonth", F.trunc("InvoiceDate", "month"))

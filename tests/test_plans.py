@@ -1,9 +1,12 @@
 """Physical plan checks: no Python in the hot path, pushed-down filters and
 pruned scans, broadcast only of calendar-sized tables."""
 
+from pyspark.sql import functions as F
+
 from attrition.operators import metrics
 from attrition.plans import churn
 from attrition.sources.tables import read_churn_scores
+from attrition.streaming.state import line_parts
 
 
 def _plan(df):
@@ -48,3 +51,9 @@ def test_lines_are_dealt_into_even_parts_before_they_are_grouped(spark, small_di
     plan = _plan(churn.daily_rollup_report(spark, small_dir))
     before_grouping = plan[plan.rindex("HashAggregate") :]
     assert "REBALANCE_PARTITIONS_BY_COL" in before_grouping
+
+
+def test_delivered_lines_are_dealt_into_even_parts_before_they_are_summed(spark, small_dir):
+    lines = churn.clean_transactions_report(spark, small_dir).withColumn("delivery", F.lit(1))
+    plan = _plan(line_parts(lines, "delivery"))
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan[plan.rindex("HashAggregate") :]
