@@ -12,7 +12,9 @@ scores.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,10 +99,15 @@ def train_boosted_leafwise_report(spark: SparkSession, data_dir: str) -> DataFra
 
 def all_scores(inputs: ModelInputs, candidates: Candidates) -> tuple[DataFrame, dict]:
     """Fit every candidate; its validation and test scores in one table
-    ``(model, split, CustomerID, window_id, label, score)``."""
+    ``(model, split, CustomerID, window_id, label, score)``.
+
+    The candidates are fitted side by side, since most of their many Spark jobs are too
+    short to keep a cluster busy."""
     train = inputs.vectors.where(F.col("split") == "train")
     given = candidates if isinstance(candidates, dict) else dict.fromkeys(candidates)
-    fitted = {name: models.fit(name, train, estimator) for name, estimator in given.items()}
+    fit = inheritable_thread_target(train.sparkSession)(lambda candidate: models.fit(candidate[0], train, candidate[1]))
+    with ThreadPool(max(len(given), 1)) as pool:
+        fitted = dict(zip(given, pool.map(fit, given.items(), chunksize=1), strict=True))
     parts = [scored_split_rows(m, inputs).withColumn("model", F.lit(name)) for name, m in fitted.items()]
     out = parts[0]
     for p in parts[1:]:

@@ -1,5 +1,6 @@
 import json
 import random
+from threading import Barrier
 
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -54,6 +55,24 @@ def test_each_job_fits_its_own_model_and_a_saved_one_scores_alike(spark, stored)
     assert scores[0] == scores[1]
 
 
+class Meeting:
+    """A classifier whose fit ends only while another one is being fitted."""
+
+    def __init__(self, barrier):
+        self.barrier = barrier
+
+    def fit(self, train):
+        self.barrier.wait(60)
+        return DecisionTreeClassifier(featuresCol="fv", labelCol="label", maxDepth=1).fit(train)
+
+
+def test_candidates_are_fitted_side_by_side(stored):
+    both = Barrier(2)
+    scores, fitted = training.all_scores(training.inputs_from_features(stored), {"a": Meeting(both), "b": Meeting(both)})
+    assert list(fitted) == ["a", "b"]
+    assert {r["model"] for r in scores.select("model").distinct().collect()} == {"a", "b"}
+
+
 def test_a_short_history_is_named_as_the_reason(spark):
     short = spark.createDataFrame(feature_rows(2), CHURN_FEATURE_COLUMNS)
     with pytest.raises(ValueError, match="three windows"):
