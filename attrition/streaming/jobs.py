@@ -103,10 +103,10 @@ def merge_nightly_batch(lines: DataFrame, state_dir: str, key: str = "day", rebu
 
     Lines are keyed by the calendar date they landed (``ingested_at``), so a
     delivery may hold one night or several; re-merging a night already
-    merged rewrites the same partitions with the same content.  A night
+    merged replaces its lines with the same content.  A night
     must be delivered whole (all its lines up to the run's cut-off).  With
     ``key="month"`` lines are keyed by landing month instead, for runs that
-    always re-deliver whole landing months (fewer, larger partitions).  With ``rebuild``
+    always re-deliver whole landing months (fewer, larger deliveries).  With ``rebuild``
     the delivery replaces all that was stored."""
     landed = lines.withColumn(
         "landed", F.to_date("ingested_at") if key == "day" else F.trunc(F.to_date("ingested_at"), "month")
