@@ -4,38 +4,41 @@ A tree starts as one leaf, and the leaf whose split lowers the log-loss most is
 next, until there are ``maxLeaves`` leaves.  Such trees are deep where it pays and
 shallow elsewhere; MLlib's own boosted trees grow level by level.
 
-Features are cut into at most ``maxBins`` bins of equal row count.  Each pass over the
-training rows sums the slopes and curvatures of the loss by leaf, feature and bin,
-inside the tasks first and then between them, so the driver sees only as many sums as
-leaves, features and bins allow, whatever the number of rows.  One pass serves all
-leaves that may be split next.  Once a leaf has no more than ``LOCAL_ROWS`` rows, they
-are brought to one task, which grows all that can come of the leaf.
+Features are cut into at most ``maxBins`` bins of equal row count.  The binned training
+rows stay in the executors' memory, in even parts, each with its scores so far.  Each pass
+over them sums the slopes and curvatures of the loss by leaf, feature and bin inside the
+tasks, so the driver sees only as many sums as parts, leaves and bins allow.  One pass
+serves all leaves that may be split next.  Of two sibling leaves only the smaller is
+summed; the other has what is left of their parent's sums.  Few rows are one part, and its
+task makes all passes for a tree by itself.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import keyword_only
+from pyspark import RDD, StorageLevel, keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from attrition.session import cut_lineage
+from attrition.session import shared_dir
 
-#: Trees whose scores are worked out anew in each pass; then they are stored with the rows.
+#: After so many trees the scored rows are stored, so that a lost executor costs little.
 STORED_EVERY = 10
-#: A leaf with so many rows or fewer is grown on in one task.
+#: So many rows or fewer are one part, whose task grows whole trees; more are spread over all cores.
 LOCAL_ROWS = 100_000
-_BINNED = "bins binary, label double, score double"
-_GROWN = "root long, node long, feature long, cut long, low long, gain double, low_sums array<double>, sums array<double>"
+#: A part has about so many rows at most.
+PART_ROWS = 1_000_000
+#: With more parts than this, their sums are added up on the executors first.
+SUMMED_PARTS = 64
 
 
 class Tree(NamedTuple):
@@ -122,15 +125,6 @@ class _Growing:
                     heapq.heappush(heap, (-self.splits[child].gain, child))
         return chosen, unknown
 
-    def graft(self, node: int, nodes: pd.DataFrame, min_rows: int) -> None:
-        """Add what a task has grown from ``node``."""
-        number = {0: node}
-        for own in nodes.sort_values("node").itertuples():
-            split = Split(own.gain, own.feature, own.cut, np.array(own.low_sums)) if own.low > 0 else None
-            self.learn(number[own.node], split, np.array(own.sums), min_rows)
-            if split:
-                number |= {own.low: self.low[number[own.node]], own.low + 1: self.low[number[own.node]] + 1}
-
     def pruned(self, chosen: list[int], rate: float) -> Tree:
         """The tree with only the chosen splits; leaves step against the slope."""
         number, order = {0: 0}, [0]
@@ -146,112 +140,84 @@ class _Growing:
         return Tree(pick(self.feature, -1), pick(self.cut, 0), low, np.where(inner, 0.0, value))
 
 
-def _histogram(bins: np.ndarray, weights: list[np.ndarray], max_bins: int, slot: np.ndarray | int = 0, slots: int = 1) -> np.ndarray:
-    """Sums of each weight by slot, feature and bin."""
-    features = bins.shape[1]
-    place = ((np.reshape(slot, (-1, 1)) * features + np.arange(features)) * max_bins + bins).ravel()
-    return np.stack([np.bincount(place, np.repeat(w, features), slots * features * max_bins) for w in weights], axis=1)
-
+class Part(NamedTuple):
+    """Training rows that one task works on."""
 
-def grow_in_memory(bins: np.ndarray, slope: np.ndarray, curve: np.ndarray, max_leaves: int, min_rows: int, max_bins: int) -> _Growing:
-    """Every split that a best-first tree of ``max_leaves`` leaves may use."""
-    growing, unknown, members = _Growing(), [0], {0: np.arange(len(bins))}
-    while unknown:
-        for node in unknown:
-            rows = members.pop(node)
-            sums = _histogram(bins[rows], [slope[rows], curve[rows], np.ones(len(rows))], max_bins).reshape(-1, max_bins, 3)
-            split = best_split(sums, min_rows)
-            growing.learn(node, split, sums[0].sum(axis=0), min_rows)
-            if split:
-                high = bins[rows, split.feature] > split.cut
-                members[growing.low[node]], members[growing.low[node] + 1] = rows[~high], rows[high]
-        unknown = growing.chosen(max_leaves)[1]
-    return growing
+    bins: np.ndarray
+    label: np.ndarray
+    score: np.ndarray
 
 
 def _binned(cuts: list[np.ndarray]):
+    """Each batch of rows as one row of packed bins and labels."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 rows = batch.column(0).flatten().to_numpy().reshape(-1, len(cuts))
                 bins = np.stack([np.searchsorted(c, rows[:, i]) for i, c in enumerate(cuts)], axis=1).astype(np.uint8)
-                labels = batch.column(1)
-                yield pa.record_batch([pa.array([b.tobytes() for b in bins], pa.binary()), labels, pa.array(np.zeros(batch.num_rows))], ["bins", "label", "score"])
+                labels = batch.column(1).to_numpy().astype(np.uint8)
+                yield pa.record_batch([pa.array([bins.tobytes()], pa.binary()), pa.array([labels.tobytes()], pa.binary())], ["bins", "labels"])
 
     return run
 
 
-def _scored(trees: list[Tree], batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    bins = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
-    return bins, batch.column(2).to_numpy() + sum(t.value[t.leaves(bins)] for t in trees)
-
-
-def _stored(trees: list[Tree]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield pa.record_batch([batch.column(0), batch.column(1), pa.array(_scored(trees, batch)[1])], ["bins", "label", "score"])
+def _part(features: int, base: float):
+    def run(batches: Iterator[Row]) -> Iterator[Part]:
+        packed = list(batches)
+        if packed:
+            bins, labels = (np.frombuffer(b"".join(column), np.uint8) for column in zip(*packed, strict=True))
+            yield Part(bins.reshape(-1, features), labels, np.full(len(labels), base))
 
     return run
 
 
-def _slopes(trees: list[Tree], growing: Tree, nodes: list[int], batch: pa.RecordBatch):
-    """Of the rows in ``nodes``: which of these, bins, slope and curvature of the loss."""
-    slot = np.full(len(growing.feature), -1)
-    slot[nodes] = np.arange(len(nodes))
-    bins, score = _scored(trees, batch)
-    own = slot[growing.leaves(bins)]
-    here = own >= 0
-    chance = 1 / (1 + np.exp(-score[here]))
-    return own[here], bins[here], chance - batch.column(1).to_numpy()[here], chance * (1 - chance)
-
-
-def _sums(trees: list[Tree], growing: Tree, nodes: list[int], features: int, max_bins: int):
-    """Slope, curvature and rows of a partition for each node, feature and bin."""
+def _boosted(tree: Tree):
+    return lambda part: part._replace(score=part.score + tree.value[tree.leaves(part.bins)])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(nodes) * features * max_bins, 3))
-        for batch in batches:
-            if batch.num_rows:
-                own, bins, slope, curve = _slopes(trees, growing, nodes, batch)
-                sums += _histogram(bins, [slope, curve, np.ones(len(own))], max_bins, own, len(nodes))
-        used = np.flatnonzero(sums[:, 2])
-        yield pa.record_batch([pa.array(used), *(pa.array(s) for s in sums[used].T)], ["place", "slope", "curve", "n"])
-
-    return run
 
+def _sums(growing: Tree, nodes: list[int], first_bin: np.ndarray, all_bins: int):
+    """Slope, curvature and rows of a part for each of the ``nodes`` and each bin, where
+    the bins of all features are numbered through."""
 
-def _rows_of(trees: list[Tree], growing: Tree, nodes: list[int]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                own, bins, slope, curve = _slopes(trees, growing, nodes, batch)
-                columns = [pa.array(np.array(nodes)[own]), pa.array([b.tobytes() for b in bins], pa.binary()), pa.array(slope), pa.array(curve)]
-                yield pa.record_batch(columns, ["root", "bins", "slope", "curve"])
+    def run(part: Part) -> np.ndarray:
+        slot = np.full(len(growing.feature), -1)
+        slot[nodes] = np.arange(len(nodes))
+        own = slot[growing.leaves(part.bins)]
+        here = np.flatnonzero(own >= 0)
+        chance = 1 / (1 + np.exp(-part.score[here]))
+        place = (own[here, None] * all_bins + first_bin + part.bins[here]).ravel()
+        size, repeated = len(nodes) * all_bins, lambda weight: np.repeat(weight, len(first_bin))
+        slope, curve = repeated(chance - part.label[here]), repeated(chance * (1 - chance))
+        sums = [np.bincount(place, slope, size), np.bincount(place, curve, size), np.bincount(place, minlength=size)]
+        return np.stack(sums, axis=1).reshape(len(nodes), all_bins, 3)
 
     return run
 
 
-def _grown(max_leaves: int, min_rows: int, max_bins: int):
-    def run(rows: pa.Table) -> pa.Table:
-        bins = np.frombuffer(b"".join(rows.column("bins").to_pylist()), np.uint8).reshape(rows.num_rows, -1)
-        found = grow_in_memory(bins, rows.column("slope").to_numpy(), rows.column("curve").to_numpy(), max_leaves, min_rows, max_bins)
-        nodes = sorted(found.splits)
-        split = [found.splits[n] or Split(0.0, -1, 0, np.zeros(3)) for n in nodes]
-        return pa.table(
-            {
-                "root": [rows.column("root")[0].as_py()] * len(nodes),
-                "node": nodes,
-                "feature": [s.feature for s in split],
-                "cut": [s.cut for s in split],
-                "low": [found.low[n] for n in nodes],
-                "gain": [s.gain for s in split],
-                "low_sums": [s.low.tolist() for s in split],
-                "sums": [found.sums[n].tolist() for n in nodes],
-            }
-        )
-
-    return run
+def grow(sums_of: Callable[..., np.ndarray], sizes: np.ndarray, max_leaves: int, min_rows: int, rate: float) -> Tree | None:
+    """The next tree, or None where no split helps.  ``sums_of`` gives what ``_sums`` finds
+    over all rows; ``sizes`` are the numbers of bins by feature."""
+    first_bin, all_bins = np.cumsum(sizes) - sizes, int(sizes.sum())
+    feature = np.repeat(np.arange(len(sizes)), sizes)
+    by_feature = (feature, np.arange(all_bins) - first_bin[feature])
+    growing, unknown, chosen = _Growing(), [0], []
+    known: dict[int, np.ndarray] = {}
+    while unknown:
+        # Siblings have an odd number and the next one.
+        pairs = [(n, n + 1) for n in unknown if n % 2 and n + 1 in unknown]
+        rest = dict(sorted(pair, key=lambda n: -growing.sums[n][2]) for pair in pairs)
+        summed = [n for n in unknown if n not in rest]
+        known |= zip(summed, sums_of(growing.tree(), summed, first_bin, all_bins), strict=True)
+        for larger, smaller in rest.items():
+            left = known[growing.low.index(min(larger, smaller))] - known[smaller]
+            known[larger] = np.where(left[:, 2:] > 0, left, 0.0)
+        for node in unknown:
+            own = np.zeros((len(sizes), sizes.max(), 3))
+            own[by_feature] = known[node]
+            growing.learn(node, best_split(own, min_rows), own[0].sum(axis=0), min_rows)
+        chosen, unknown = growing.chosen(max_leaves)
+    return growing.pruned(chosen, rate) if chosen else None
 
 
 class LeafwiseBoostingClassifier(Estimator):
@@ -285,44 +251,38 @@ class LeafwiseBoostingClassifier(Estimator):
         shares = [float(s) for s in np.arange(1, self.max_bins) / self.max_bins]
         quantiles = rows.agg(*(F.percentile_approx(F.col("x")[i], shares, 10_000).alias(f"q{i}") for i in range(whole["features"]))).first()
         cuts = [np.unique(np.array(q)) for q in quantiles]
-        stored = cut_lineage(rows.mapInArrow(_binned(cuts), _BINNED), "binned")
-        trees, recent = [base], [base]
+        spark = dataset.sparkSession
+        parts = 1 if whole["n"] <= LOCAL_ROWS else max(spark.sparkContext.defaultParallelism, whole["n"] // PART_ROWS)
+        packed = rows.repartition(parts).mapInArrow(_binned(cuts), "bins binary, labels binary")
+        shared_dir(spark)  # where checkpoints go
+        before, scored = None, packed.rdd.mapPartitions(_part(len(cuts), float(base.value[0])))
+        trees = [base]
         while len(trees) <= self.rounds:
-            tree = self._grow(stored, recent, len(cuts), whole["n"])
+            scored.persist(StorageLevel.MEMORY_AND_DISK)
+            if len(trees) % STORED_EVERY == 1:
+                scored.checkpoint()
+            tree = self._grow(scored, np.array([len(c) + 1 for c in cuts]))
+            if before:
+                before.unpersist()
             if tree is None:
                 break
             trees.append(tree)
-            recent.append(tree)
-            if len(recent) >= STORED_EVERY and len(trees) <= self.rounds:
-                stored, recent = cut_lineage(stored.mapInArrow(_stored(recent), _BINNED), "boosted"), []
+            before, scored = scored, scored.map(_boosted(tree))
+        for kept in (before, scored):
+            if kept and kept.is_cached:
+                kept.unpersist()
         # From bins back to the features' own values.
         value = lambda f, c: cuts[f][min(c, len(cuts[f]) - 1)] if f >= 0 else 0.0
         own = lambda t: t._replace(cut=np.array([value(f, int(c)) for f, c in zip(t.feature, t.cut, strict=True)], float))
         return LeafwiseBoostingModel([own(t) for t in trees], self.features_col)
 
-    def _grow(self, rows: DataFrame, trees: list[Tree], features: int, n_rows: int) -> Tree | None:
-        growing, unknown, chosen = _Growing(), [0], []
-        growing.sums[0] = np.array([0.0, 0.0, n_rows])
-        while unknown:
-            small = [n for n in unknown if growing.sums[n][2] <= LOCAL_ROWS]
-            large = [n for n in unknown if growing.sums[n][2] > LOCAL_ROWS]
-            tree = growing.tree()
-            if large:
-                found = rows.mapInArrow(_sums(trees, tree, large, features, self.max_bins), "place long, slope double, curve double, n double")
-                # At most one row for each leaf, feature and bin.
-                table = found.groupBy("place").agg(*(F.sum(c).alias(c) for c in ("slope", "curve", "n"))).toArrow()
-                sums = np.zeros((len(large) * features * self.max_bins, 3))
-                sums[table["place"].to_numpy()] = np.stack([table[c].to_numpy() for c in ("slope", "curve", "n")], axis=1)
-                for node, own in zip(large, sums.reshape(len(large), features, self.max_bins, 3), strict=True):
-                    growing.learn(node, best_split(own, self.min_rows), own[0].sum(axis=0), self.min_rows)
-            if small:
-                own_rows = rows.mapInArrow(_rows_of(trees, tree, small), "root long, bins binary, slope double, curve double")
-                # At most two rows for each leaf that a whole tree may have, for each root.
-                grown = own_rows.groupBy("root").applyInArrow(_grown(self.max_leaves, self.min_rows, self.max_bins), _GROWN).toPandas()
-                for node, nodes in grown.groupby("root"):
-                    growing.graft(node, nodes, self.min_rows)
-            chosen, unknown = growing.chosen(self.max_leaves)
-        return growing.pruned(chosen, self.rate) if chosen else None
+    def _grow(self, rows: RDD, sizes: np.ndarray) -> Tree | None:
+        settings = sizes, self.max_leaves, self.min_rows, self.rate
+        if rows.getNumPartitions() == 1:
+            # Read to its end, unlike by first(), so that Spark keeps the Python worker for the next tree.
+            return rows.map(lambda part: grow(lambda *asked: _sums(*asked)(part), *settings)).collect()[0]
+        depth = 1 if rows.getNumPartitions() <= SUMMED_PARTS else 2
+        return grow(lambda *asked: rows.map(_sums(*asked)).treeReduce(np.add, depth), *settings)
 
 
 class LeafwiseBoostingModel(Model, MLWritable, MLReadable):

@@ -80,3 +80,18 @@ def test_one_class_gives_a_constant(data):
     assert len(model.trees) == 1 and {round(p, 6) for _, p in scores(model, df)} == {1.0}
     with pytest.raises(ValueError):
         LeafwiseBoostingClassifier(featuresCol="fv").fit(df.limit(0))
+
+
+def test_a_tree_of_few_rows_takes_one_job(data):
+    _, _, df = data
+    spark = df.sparkSession
+
+    def jobs(trees):
+        spark.sparkContext.setJobGroup(f"{trees} trees", "")
+        LeafwiseBoostingClassifier(featuresCol="fv", maxIter=trees).fit(df)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{trees} trees"))
+
+    try:
+        assert jobs(7) - jobs(2) == 5
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
