@@ -10,16 +10,20 @@ late) or a revised window has no rows left, the whole table is rewritten.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attrition.operators import windows
 from attrition.operators.features import DEFAULT_THRESHOLD, ChurnFrames
 from attrition.operators.windows import CALENDAR_COLUMNS, ChurnWindows
-from attrition.schema import CHURN_FEATURE_COLUMNS
+from attrition.schema import CHURN_FEATURE_COLUMNS, DAILY_COLUMNS
 from attrition.session import cut_lineage
 from attrition.sources.tables import path_exists
-from attrition.streaming.state import read_daily
+from attrition.streaming.state import DAILY_SCHEMA, read_daily
 
 CALENDAR_SCHEMA = T.StructType(
     [T.StructField("window_id", T.IntegerType())] + [T.StructField(c, T.DateType()) for c in CALENDAR_COLUMNS[1:]]
@@ -41,6 +45,25 @@ def read_features(spark: SparkSession, state_dir: str, schema: T.StructType) ->
     return spark.read.schema(schema).parquet(path).select(*CHURN_FEATURE_COLUMNS)
 
 
+def window_features(daily: DataFrame, calendar: list[tuple], threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Features of the windows in ``calendar``.  Only the days of these windows are taken
+    from ``daily``, so revising a few windows costs the same however long the history is."""
+    spark = daily.sparkSession
+    needed = reduce(or_, [F.col("InvoiceDate").between(r[1], r[4]) for r in calendar], F.lit(False))
+    rows = cut_lineage(daily.where(needed), "daily") if calendar else daily.limit(0)
+    return ChurnFrames(rows, windows.literal_frame(spark, calendar, CALENDAR_SCHEMA), threshold).features()
+
+
+def features_schema(spark: SparkSession) -> T.StructType:
+    """Schema of the stored feature table, without reading any data."""
+    daily = spark.createDataFrame([], DAILY_SCHEMA).select(*DAILY_COLUMNS)
+    return window_features(daily, []).schema
+
+
+def _rewrite(features: DataFrame, state_dir: str) -> None:
+    features.write.mode("overwrite").partitionBy("window_id").parquet(features_path(state_dir))
+
+
 def refresh_features(
     spark: SparkSession,
     state_dir: str,
@@ -53,9 +76,8 @@ def refresh_features(
     """Recompute the windows affected by ``touched_days``, or all of them with
     ``rebuild``; returns the
     feature schema (for reading the table back)."""
-    daily = cut_lineage(read_daily(spark, state_dir), "daily")
+    daily = read_daily(spark, state_dir)
     cal_rows = [tuple(r) for r in windows.window_calendar(daily, ChurnWindows(obs_months, label_months)).collect()]
-    calendar = windows.literal_frame(spark, cal_rows, CALENDAR_SCHEMA)
     old = (
         {tuple(r) for r in spark.read.schema(CALENDAR_SCHEMA).parquet(calendar_path(state_dir)).collect()}
         if path_exists(spark, calendar_path(state_dir))
@@ -64,31 +86,18 @@ def refresh_features(
     new = set(cal_rows)
     moved = rebuild or bool(old - new)
     days = set(touched_days)
-    affected = [
-        r[0]
-        for r in cal_rows
-        if moved or r not in old or any(r[1] <= d <= r[4] for d in days)
-    ]
-    has_table = path_exists(spark, features_path(state_dir))
-    schema = ChurnFrames(daily, calendar, threshold).features().schema
-    if moved or not has_table:
+    affected = [r for r in cal_rows if moved or r not in old or any(r[1] <= d <= r[4] for d in days)]
+    if moved or not path_exists(spark, features_path(state_dir)):
         # The calendar moved (or nothing is stored yet): rewrite every window.
-        ChurnFrames(daily, calendar, threshold).features().write.mode("overwrite").partitionBy("window_id").parquet(
-            features_path(state_dir)
-        )
+        _rewrite(window_features(daily, cal_rows, threshold), state_dir)
     elif affected:
-        rows = [r for r in cal_rows if r[0] in set(affected)]
-        part = cut_lineage(
-            ChurnFrames(daily, windows.literal_frame(spark, rows, CALENDAR_SCHEMA), threshold).features(), "revised"
-        )
+        part = cut_lineage(window_features(daily, affected, threshold), "revised")
         present = {r["window_id"] for r in part.select("window_id").distinct().collect()}
-        emptied = (set(affected) - present) & {r[0] for r in old}
+        emptied = ({r[0] for r in affected} - present) & {r[0] for r in old}
         if emptied:
             # A stored window lost all its rows: dynamic overwrite cannot
             # remove a partition, so the table is rewritten whole.
-            ChurnFrames(daily, calendar, threshold).features().write.mode("overwrite").partitionBy(
-                "window_id"
-            ).parquet(features_path(state_dir))
+            _rewrite(window_features(daily, cal_rows, threshold), state_dir)
         else:
             (
                 part.write.mode("overwrite")
@@ -97,4 +106,4 @@ def refresh_features(
                 .parquet(features_path(state_dir))
             )
     spark.createDataFrame(cal_rows, CALENDAR_SCHEMA).write.mode("overwrite").parquet(calendar_path(state_dir))
-    return schema
+    return features_schema(spark)

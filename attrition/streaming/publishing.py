@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from attrition.operators.daily import in_even_parts
 from attrition.schema import FEATURE_KEY, LABEL_COLUMN
 from attrition.session import fresh_dir
-from attrition.sources.tables import read_invoice_lines
+from attrition.sources.tables import partition_values, read_invoice_lines
 from attrition.sources.versions import VersionedTable, version_changes
 from attrition.streaming.features import read_features, refresh_features
 from attrition.streaming.jobs import merge_nightly_batch
@@ -22,16 +23,16 @@ def publish_landed_months(lines: DataFrame, state_dir: str, table: VersionedTabl
     skipped, and a run that stopped half-way is repeated.
     """
     spark = lines.sparkSession
-    landed = F.trunc("ingested_at", "month")
-    months = lines.where(F.col("ingested_at").isNotNull()).select(landed.alias("month"), F.add_months(landed, 1).alias("cutoff")).distinct()
-    published = {v.label for v in table.versions()}
-    for month, cutoff in sorted(tuple(r) for r in months.collect()):
-        if str(cutoff) in published:
-            continue
-        of_month = (F.col("ingested_at") >= F.lit(month)) & (F.col("ingested_at") < F.lit(cutoff))
-        days = merge_nightly_batch(lines.where(of_month), state_dir, key="month")
-        schema = refresh_features(spark, state_dir, days)
-        table.publish(read_features(spark, state_dir, schema), str(cutoff))
+    cutoff = F.add_months(F.trunc("ingested_at", "month"), 1)
+    published = [v.label for v in table.versions()]
+    waiting = lines.where(F.col("ingested_at").isNotNull()).withColumn("cutoff", cutoff).where(~F.col("cutoff").cast("string").isin(published))
+    # Stored by month, or every run would read all lines to find its own.
+    landed = fresh_dir(spark, "landed")
+    in_even_parts(waiting, ["cutoff"]).write.partitionBy("cutoff").parquet(landed)
+    for label in sorted(partition_values(spark, landed, "cutoff")):
+        month = spark.read.schema(lines.schema).parquet(f"{landed}/cutoff={label}")
+        schema = refresh_features(spark, state_dir, merge_nightly_batch(month, state_dir, key="month"))
+        table.publish(read_features(spark, state_dir, schema), label)
 
 
 def publish_feature_versions_report(spark: SparkSession, data_dir: str) -> DataFrame:
